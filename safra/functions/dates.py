@@ -22,14 +22,14 @@ ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def clean_date_text(text: Column) -> Column:
     """Date text to a date: trimmed, first matching shape that names a real day, else null."""
     t = unicode_trim(text)
-    parsed = [F.when(t.rlike(shape), F.try_to_date(t, F.lit(fmt))) for shape, fmt in DATE_FORMATS]
+    parsed = [F.when(t.rlike(shape), F.try_to_date(t, fmt)) for shape, fmt in DATE_FORMATS]
     return F.when(text.isNotNull() & (text != ""), F.coalesce(*parsed))
 
 
 def iso_date_text(text: Column) -> Column:
     """Trimmed text that is exactly an ISO ``yyyy-mm-dd`` real day, as a date."""
     t = unicode_trim(text)
-    return F.when(t.rlike(ISO_DATE), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def month_start(d: Column) -> Column:

@@ -33,7 +33,7 @@ def clean_price_text(text: Column) -> Column:
 
 def json_type(variant: Column, path: str) -> Column:
     """Type name of a JSON value inside a variant ('STRING', 'BIGINT', 'VOID', ...)."""
-    return F.schema_of_variant(F.variant_get(variant, path))
+    return F.schema_of_variant(F.variant_get(variant, path, "variant"))
 
 
 def json_string(variant: Column, path: str) -> Column:

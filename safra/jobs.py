@@ -268,3 +268,143 @@ def coerce_types(spark, base_dir):
 
 def quarantine_raw_records(spark, base_dir):
     return cleaning.quarantine_raw_records(_raw(spark, base_dir))
+
+
+# ---- snapshots, curated files and the warehouse ------------------------------------------------
+
+# Run stamp and load time of the writing jobs (parameters; fixed so reruns compare equal).
+RUN_STAMP = "20270101_000000"
+LOAD_TIME = dt.datetime(2027, 1, 1, 0, 0, 0)
+
+
+def _snaps(spark, base_dir):
+    return tables.processed_snapshots(spark, base_dir)
+
+
+def read_latest_snapshot(spark, base_dir):
+    from safra.sources.snapshots import latest_snapshot
+    return latest_snapshot(_snaps(spark, base_dir))
+
+
+def snapshot_diff(spark, base_dir):
+    from safra.operators.warehouse import snapshot_diff as diff
+    return diff(_snaps(spark, base_dir))
+
+
+def union_batches(spark, base_dir):
+    from safra.operators.warehouse import union_batches as union
+    return union(_q(spark, base_dir), _snaps(spark, base_dir))
+
+
+def format_report(spark, base_dir):
+    from safra.operators.reports import format_summary
+    return format_summary(aggregates.price_summary(_snaps(spark, base_dir)))
+
+
+def read_first_available(spark, base_dir):
+    from safra.sources.first_available import read_first_available as first
+    return first(spark, base_dir)
+
+
+def write_snapshot(spark, base_dir, snapshot_id: str = RUN_STAMP):
+    from safra.session import new_run_dir
+    from safra.sources.snapshots import read_snapshot, write_snapshot as publish
+    root = new_run_dir(spark, "write_snapshot")
+    clean = cleaning.clean_quotes(_raw(spark, base_dir)).drop("file_name", "file_pos")
+    if not publish(clean, root, snapshot_id):
+        return spark.createDataFrame([], "snapshot_id string, " + _SNAPSHOT_DDL)
+    return read_snapshot(spark, root, snapshot_id)
+
+
+_SNAPSHOT_DDL = ("product string, region string, ref_date date, price decimal(12,2), unit string, "
+                 "collected_at timestamp_ntz")
+
+
+def write_summary_csv(spark, base_dir):
+    from safra.session import new_run_dir
+    from safra.sources.summary_csv import read_summary_csv as read_back, write_summary_csv as write
+    path = new_run_dir(spark, "write_summary_csv") + "/price_summary"
+    write(aggregates.price_summary(_snaps(spark, base_dir)), path)
+    return read_back(spark, path)
+
+
+def read_summary_csv(spark, base_dir):
+    return write_summary_csv(spark, base_dir)
+
+
+def write_partitioned_lake(spark, base_dir):
+    from safra.session import new_run_dir
+    from safra.sources.lake import lake_partition_counts, write_partitioned_lake as write
+    path = new_run_dir(spark, "write_partitioned_lake") + "/quotes_lake"
+    write(_q(spark, base_dir), path)
+    return lake_partition_counts(spark, path)
+
+
+def raw_to_curated(spark, base_dir, snapshot_id: str = RUN_STAMP):
+    from safra.plans.curation import raw_to_curated as run
+    from safra.session import new_run_dir
+    return run(_raw(spark, base_dir), new_run_dir(spark, "raw_to_curated"), snapshot_id)
+
+
+def _seeded_warehouse(spark, base_dir, job):
+    from safra.session import new_run_dir
+    from safra.sources.warehouse import Warehouse
+    return Warehouse(spark, new_run_dir(spark, job)).seed({
+        "quotes": _q(spark, base_dir), "commodity_dim": tables.commodity_dim(spark, base_dir),
+        "region_dim": tables.region_dim(spark, base_dir)})
+
+
+def append_new_quotes(spark, base_dir):
+    from safra.plans.warehouse_load import append_quotes
+    from safra.sources.snapshots import latest_snapshot
+    w = _seeded_warehouse(spark, base_dir, "append_new_quotes")
+    return append_quotes(w, latest_snapshot(_snaps(spark, base_dir)))
+
+
+def build_product_dim(spark, base_dir):
+    from safra.operators.warehouse import build_product_dim as build
+    return build(_snaps(spark, base_dir), tables.commodity_dim(spark, base_dir))
+
+
+def build_region_dim(spark, base_dir):
+    from safra.operators.warehouse import build_region_dim as build
+    return build(_snaps(spark, base_dir), tables.region_dim(spark, base_dir))
+
+
+def build_price_fact(spark, base_dir, source: str = "boletim", loaded_at=LOAD_TIME):
+    from safra.operators.warehouse import build_product_dim as products, build_region_dim as regions, price_fact
+    from safra.sources.snapshots import latest_snapshot
+    snaps = _snaps(spark, base_dir)
+    pdim = products(snaps, tables.commodity_dim(spark, base_dir))
+    rdim = regions(snaps, tables.region_dim(spark, base_dir))
+    return price_fact(latest_snapshot(snaps), pdim, rdim, source, loaded_at)
+
+
+def refresh_fact_and_summary(spark, base_dir, updated_at=LOAD_TIME):
+    from safra.plans.warehouse_load import extend_dimensions, refresh_fact_and_summary as refresh
+    from safra.sources.snapshots import latest_snapshot
+    w = _seeded_warehouse(spark, base_dir, "refresh_fact_and_summary")
+    snapshot = latest_snapshot(_snaps(spark, base_dir))
+    extend_dimensions(w, snapshot)
+    return refresh(w, snapshot, loaded_at=updated_at, updated_at=updated_at)
+
+
+def load_warehouse(spark, base_dir, loaded_at=LOAD_TIME):
+    from safra.plans.warehouse_load import load_warehouse as load
+    w = _seeded_warehouse(spark, base_dir, "load_warehouse")
+    return load(w, _snaps(spark, base_dir), loaded_at=loaded_at)
+
+
+def check_constraints(spark, base_dir):
+    from safra.operators.warehouse import check_constraints as check
+    from safra.session import new_run_dir
+    path = new_run_dir(spark, "check_constraints") + "/constraint_violations"
+    check(_q(spark, base_dir), tables.commodity_dim(spark, base_dir),
+          tables.region_dim(spark, base_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def end_to_end_refresh(spark, base_dir, snapshot_id: str = RUN_STAMP, loaded_at=LOAD_TIME):
+    from safra.plans.end_to_end import end_to_end_refresh as run
+    w = _seeded_warehouse(spark, base_dir, "end_to_end_refresh")
+    return run(_raw(spark, base_dir), w, snapshot_id, loaded_at)
