@@ -408,3 +408,68 @@ def end_to_end_refresh(spark, base_dir, snapshot_id: str = RUN_STAMP, loaded_at=
     from safra.plans.end_to_end import end_to_end_refresh as run
     w = _seeded_warehouse(spark, base_dir, "end_to_end_refresh")
     return run(_raw(spark, base_dir), w, snapshot_id, loaded_at)
+
+
+# ---- crawled pages -----------------------------------------------------------------------------
+
+def _pages(spark, base_dir):
+    return tables.fetched_pages(spark, base_dir)
+
+
+def decode_pages(spark, base_dir):
+    from safra.sources.pages import decode_pages as decode
+    return decode(_pages(spark, base_dir))
+
+
+def discover_links(spark, base_dir):
+    from safra.operators import pages
+    return pages.discover_links(pages.page_elements(_pages(spark, base_dir))).drop("fetched_at")
+
+
+def route_links(spark, base_dir):
+    from safra.operators import pages
+    return pages.route_links(pages.discover_links(pages.page_elements(_pages(spark, base_dir))))
+
+
+def select_price_tables(spark, base_dir):
+    from safra.operators import pages
+    elements = pages.page_elements(_pages(spark, base_dir))
+    routes = pages.route_links(pages.discover_links(elements))
+    return pages.select_price_tables(elements, routes).drop("t")
+
+
+def expand_table_headers(spark, base_dir):
+    from safra.operators import pages
+    return pages.expand_table_headers(pages.page_elements(_pages(spark, base_dir)))
+
+
+def extract_price_rows(spark, base_dir):
+    from safra.operators import pages
+    elements = pages.page_elements(_pages(spark, base_dir))
+    routes = pages.route_links(pages.discover_links(elements))
+    return pages.extract_price_rows(pages.select_price_tables(elements, routes))
+
+
+def pages_to_raw(spark, base_dir, run_at=LOAD_TIME):
+    from safra.plans.scraping import pages_to_raw as run
+    from safra.session import new_run_dir
+    rows, _ = run(_pages(spark, base_dir), new_run_dir(spark, "pages_to_raw"), run_at)
+    return rows
+
+
+def write_raw_json(spark, base_dir, run_at=LOAD_TIME):
+    from safra.plans.scraping import pages_to_raw as run
+    from safra.session import new_run_dir
+    from safra.sources.raw_json import read_landed_records
+    _, path = run(_pages(spark, base_dir), new_run_dir(spark, "write_raw_json"), run_at)
+    return read_landed_records(spark, path)
+
+
+def unfetched_links(spark, base_dir):
+    from safra.operators import pages
+    return pages.unfetched_links(_pages(spark, base_dir))
+
+
+def latest_page_versions(spark, base_dir):
+    from safra.operators import pages
+    return pages.latest_page_versions(_pages(spark, base_dir))

@@ -81,3 +81,19 @@ def read_landed_json_dir(spark: SparkSession, path: str) -> DataFrame:
         if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], "file_name string, file_pos int, record string")
         raise
+
+
+def read_landed_records(spark: SparkSession, path: str) -> DataFrame:
+    """Records landed by the scraper, read back with the product and run of their data set."""
+    from safra.sources.files import path_exists
+    cols = ("product string, run_id string, produto string, regiao string, data_referencia string, "
+            "preco double, unidade string, data_coleta string")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], cols)
+    landed = parse_records(read_landed_files(spark, path)).filter("is_object")
+    return landed.select(
+        F.regexp_extract("_path", r"/product=([^/]+)/", 1).alias("product"),
+        F.regexp_extract("_path", r"/run_id=([^/]+)/", 1).alias("run_id"),
+        *[field(k).alias(k) for k in ("produto", "regiao", "data_referencia")],
+        json_number(F.col("v"), "$.preco").alias("preco"),
+        field("unidade").alias("unidade"), field("data_coleta").alias("data_coleta"))
