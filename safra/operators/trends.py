@@ -22,7 +22,14 @@ TREND_ORIGIN_YEAR = 2019
 
 def monthly_price_change(quotes: DataFrame) -> DataFrame:
     """Monthly mean per product with the previous observed month's mean and the percent change."""
-    monthly = monthly_average(quotes)
+    return changes_from_monthly(monthly_average(quotes))
+
+
+def changes_from_monthly(monthly: DataFrame) -> DataFrame:
+    """Add the previous observed month's mean and the exact percent change to monthly means.
+
+    The window runs over products x months, never over individual quotes.
+    """
     w = Window.partitionBy("product").orderBy("month")
     with_prev = monthly.withColumn("prev_avg_price", F.lag("avg_price").over(w))
     return with_prev.select("product", "month", "avg_price", "n_quotes", "prev_avg_price",
