@@ -473,3 +473,18 @@ def unfetched_links(spark, base_dir):
 def latest_page_versions(spark, base_dir):
     from safra.operators import pages
     return pages.latest_page_versions(_pages(spark, base_dir))
+
+
+# ---- report jobs -------------------------------------------------------------------------------
+
+def dashboard_views(spark, base_dir):
+    from safra.plans.reporting import dashboard_views as run
+    from safra.session import new_run_dir
+    return run(_q(spark, base_dir), new_run_dir(spark, "dashboard_views"))
+
+
+def exploratory_report(spark, base_dir):
+    from safra.plans.reporting import exploratory_report as run
+    from safra.session import new_run_dir
+    from safra.sources.first_available import read_first_available as first
+    return run(first(spark, base_dir), new_run_dir(spark, "exploratory_report"))

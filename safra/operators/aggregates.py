@@ -116,3 +116,64 @@ def approx_regional_median(quotes: DataFrame, accuracy: int = 1000) -> DataFrame
     return base.groupBy("product", "region").agg(
         F.count(F.lit(1)).alias("n_quotes"),
         F.percentile_approx("price", 0.5, accuracy).cast("decimal(12,2)").alias("median_price"))
+
+
+# Expected results as DuckDB SQL over the same tables, for tests of the aggregates above.
+# Means of money are exact: integer cents, rounded half away from zero once.
+MONTHLY_AVERAGE_SQL = """
+SELECT product, CAST(date_trunc('month', ref_date) AS DATE) AS month,
+       CAST(sign(sum(price)) * CAST((2 * abs(CAST(sum(price) * 100 AS HUGEINT)) + count(*))
+            // (2 * count(*)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(12,2)) AS avg_price,
+       count(*) AS n_quotes
+FROM quotes WHERE price > 0 AND ref_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+PRODUCT_ACTIVITY_SQL = """
+SELECT product, count(*) AS n_quotes, count(DISTINCT region) AS n_regions,
+       CAST(sign(sum(price)) * CAST((2 * abs(CAST(sum(price) * 100 AS HUGEINT)) + count(*))
+            // (2 * count(*)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(12,2)) AS avg_price,
+       min(price) AS min_price, max(price) AS max_price
+FROM quotes
+WHERE ref_date >= DATE '2026-12-31' - INTERVAL 1 YEAR AND price > 0
+GROUP BY product
+"""
+
+TOP_PRODUCTS_SQL = PRODUCT_ACTIVITY_SQL.rstrip() + "\nORDER BY n_quotes DESC, product ASC LIMIT 5\n"
+
+PRODUCT_SIGMA_SQL = """
+SELECT product, count(*) AS n_quotes, avg(CAST(price AS DOUBLE)) AS mean_price,
+       stddev_samp(CAST(price AS DOUBLE)) AS sd_price
+FROM quotes WHERE price > 0 GROUP BY product
+"""
+
+DESCRIBE_PRICES_SQL = """
+SELECT product, count(*) AS n_quotes, avg(CAST(price AS DOUBLE)) AS mean_price,
+       quantile_cont(CAST(price AS DOUBLE), 0.5) AS median_price,
+       stddev_samp(CAST(price AS DOUBLE)) AS sd_price,
+       min(CAST(price AS DOUBLE)) AS min_price, max(CAST(price AS DOUBLE)) AS max_price
+FROM quotes WHERE price > 0 GROUP BY product
+"""
+
+PRICE_SUMMARY_SQL = """
+SELECT product, region,
+       CAST(sign(sum(price)) * CAST((2 * abs(CAST(sum(price) * 100 AS HUGEINT)) + count(*))
+            // (2 * count(*)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(12,2)) AS avg_price,
+       min(price) AS min_price, max(price) AS max_price, count(*) AS n_quotes
+FROM processed_snapshots
+WHERE snapshot_id = (SELECT max(snapshot_id) FROM processed_snapshots)
+  AND product IS NOT NULL AND region IS NOT NULL
+GROUP BY product, region
+"""
+
+HEADLINE_METRICS_SQL = """
+SELECT count(*) AS n_rows, count(DISTINCT product) AS n_products, count(DISTINCT region) AS n_regions,
+       avg(CAST(price AS DOUBLE)) AS mean_price
+FROM quotes
+"""
+
+PRICE_VS_VOLUME_SQL = """
+SELECT product, region, count(*) AS n_quotes, avg(CAST(price AS DOUBLE)) AS mean_price
+FROM quotes WHERE price > 0 AND product IS NOT NULL AND region IS NOT NULL
+GROUP BY product, region
+"""

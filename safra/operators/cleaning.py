@@ -137,3 +137,137 @@ def quarantine_raw_records(raw: DataFrame) -> DataFrame:
               .when(product.isNull() | (unicode_trim(product) == ""), F.lit(MISSING_PRODUCT)))
     return parsed.withColumn("reason", reason).filter(F.col("reason").isNotNull()) \
         .select("file_name", "file_pos", "record", "reason")
+
+
+# Expected results as DuckDB SQL over raw_quotes, for tests of the cleaning steps above.
+# Leading/trailing Unicode white space, as a regular-expression class.
+_WS = r"[\s\x{000B}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+_PARSED_SQL = r"""
+WITH objects AS (
+  SELECT file_name, file_pos, record FROM raw_quotes
+  WHERE CASE WHEN json_valid(record) THEN json_type(record) = 'OBJECT' ELSE false END),
+fields AS (
+  SELECT file_name, file_pos, record,
+         CASE WHEN json_type(record, '$.produto') = 'VARCHAR' THEN json_extract_string(record, '$.produto') END AS produto,
+         CASE WHEN json_type(record, '$.regiao') = 'VARCHAR' THEN json_extract_string(record, '$.regiao') END AS regiao,
+         CASE WHEN json_type(record, '$.data_referencia') = 'VARCHAR'
+              THEN json_extract_string(record, '$.data_referencia') END AS data_referencia,
+         CASE WHEN json_type(record, '$.unidade') = 'VARCHAR' THEN json_extract_string(record, '$.unidade') END AS unidade,
+         CASE WHEN json_type(record, '$.data_coleta') = 'VARCHAR'
+              THEN json_extract_string(record, '$.data_coleta') END AS data_coleta,
+         json_type(record, '$.preco') AS preco_type, json_extract_string(record, '$.preco') AS preco_raw
+  FROM objects),
+prices AS (
+  SELECT *, regexp_replace(preco_raw, '[^0-9.,]', '', 'g') AS kept FROM fields),
+normalised AS (
+  SELECT *, CASE WHEN contains(kept, '.') AND contains(kept, ',') THEN replace(replace(kept, '.', ''), ',', '.')
+                 WHEN contains(kept, ',') THEN replace(kept, ',', '.') ELSE kept END AS plain,
+            regexp_replace(data_referencia, '^WS+|WS+$', '', 'g') AS dt
+  FROM prices),
+cleaned AS (
+  SELECT file_name, file_pos, record, unidade AS unit,
+         CASE WHEN produto IS NULL OR produto = '' THEN NULL
+              ELSE lower(regexp_replace(produto, '^WS+|WS+$', '', 'g')) END AS product,
+         CASE WHEN regiao IS NULL OR regiao = '' THEN NULL
+              ELSE replace(replace(replace(upper(regexp_replace(regiao, '^WS+|WS+$', '', 'g')),
+                   'Ã£', 'Ã'), 'Ã©', 'É'), 'Ã§', 'Ç') END AS region,
+         CASE WHEN regexp_full_match(dt, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                THEN TRY_CAST(split_part(dt, '/', 3) || '-' || lpad(split_part(dt, '/', 2), 2, '0') || '-'
+                              || lpad(split_part(dt, '/', 1), 2, '0') AS DATE)
+              WHEN regexp_full_match(dt, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                THEN TRY_CAST(split_part(dt, '-', 1) || '-' || lpad(split_part(dt, '-', 2), 2, '0') || '-'
+                              || lpad(split_part(dt, '-', 3), 2, '0') AS DATE)
+              WHEN regexp_full_match(dt, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}')
+                THEN TRY_CAST(split_part(dt, '-', 3) || '-' || lpad(split_part(dt, '-', 2), 2, '0') || '-'
+                              || lpad(split_part(dt, '-', 1), 2, '0') AS DATE)
+              WHEN regexp_full_match(dt, '[0-9]{1,2}/[0-9]{4}')
+                THEN TRY_CAST(split_part(dt, '/', 2) || '-' || lpad(split_part(dt, '/', 1), 2, '0') || '-01' AS DATE)
+         END AS ref_date,
+         CASE WHEN preco_type IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN TRY_CAST(preco_raw AS DECIMAL(12,2))
+              WHEN preco_type = 'VARCHAR' AND regexp_full_match(plain, '[0-9]+\.?[0-9]*|\.[0-9]+')
+                THEN TRY_CAST(plain AS DECIMAL(12,2)) END AS price,
+         TRY_CAST(data_coleta AS TIMESTAMP) AS collected_at,
+         preco_type, preco_raw, produto, data_referencia
+  FROM normalised)
+""".replace("WS", _WS)
+
+CLEAN_PRICES_SQL = _PARSED_SQL + "SELECT file_name, file_pos, price FROM cleaned"
+
+CLEAN_DATES_SQL = _PARSED_SQL + "SELECT file_name, file_pos, ref_date FROM cleaned"
+
+CLEAN_REGIONS_SQL = _PARSED_SQL + "SELECT file_name, file_pos, region FROM cleaned"
+
+CLEAN_PRODUCTS_SQL = _PARSED_SQL + "SELECT file_name, file_pos, product FROM cleaned"
+
+INFER_UNITS_SQL = _PARSED_SQL + """
+SELECT file_name, file_pos, preco_raw AS price_text,
+       CASE WHEN contains(lower(preco_raw), '/sc') THEN 'saca' WHEN contains(lower(preco_raw), '/kg') THEN 'kg'
+            WHEN contains(lower(preco_raw), '/t') THEN 'tonelada' ELSE 'saca' END AS unit
+FROM cleaned WHERE preco_type = 'VARCHAR'
+"""
+
+DROP_MISSING_PRICES_SQL = _PARSED_SQL + "SELECT file_name, file_pos, price FROM cleaned WHERE price IS NOT NULL"
+
+CLEAN_QUOTES_SQL = _PARSED_SQL + """
+SELECT file_name, file_pos, product, region, ref_date, price, unit, collected_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY product, region, ref_date, price ORDER BY file_name, file_pos) AS rn
+  FROM cleaned WHERE price IS NOT NULL) WHERE rn = 1
+"""
+
+DEDUP_QUOTES_SQL = _PARSED_SQL + """
+SELECT file_name, file_pos, product, region, ref_date, price FROM (
+  SELECT *, row_number() OVER (PARTITION BY product, region, ref_date, price ORDER BY file_name, file_pos) AS rn
+  FROM cleaned WHERE price IS NOT NULL) WHERE rn = 1
+"""
+
+READ_RAW_JSON_SQL = _PARSED_SQL + """
+SELECT file_name, file_pos, produto, regiao, data_referencia,
+       CASE WHEN preco_type IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(preco_raw AS DOUBLE) END
+         AS price_number,
+       CASE WHEN preco_type = 'VARCHAR' THEN preco_raw END AS price_text, unidade, data_coleta
+FROM fields
+"""
+
+COERCE_TYPES_SQL = _PARSED_SQL + r"""
+SELECT file_name, file_pos, price, ref_date FROM (
+  SELECT file_name, file_pos,
+         CASE WHEN preco_type IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(preco_raw AS DOUBLE)
+              WHEN preco_type = 'VARCHAR'
+                   AND regexp_full_match(regexp_replace(preco_raw, '^WS+|WS+$', '', 'g'), '[+-]?[0-9]+(\.[0-9]+)?')
+              THEN CAST(regexp_replace(preco_raw, '^WS+|WS+$', '', 'g') AS DOUBLE) END AS price,
+         CASE WHEN regexp_full_match(regexp_replace(data_referencia, '^WS+|WS+$', '', 'g'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN TRY_CAST(regexp_replace(data_referencia, '^WS+|WS+$', '', 'g') AS DATE) END AS ref_date
+  FROM cleaned) WHERE price IS NOT NULL AND ref_date IS NOT NULL
+""".replace("WS", _WS)
+
+QUARANTINE_RAW_RECORDS_SQL = _PARSED_SQL + r"""
+SELECT r.file_name, r.file_pos, r.record,
+       CASE WHEN c.file_name IS NULL THEN 'invalid_json'
+            WHEN c.price IS NULL THEN 'missing_price'
+            ELSE 'missing_product' END AS reason
+FROM raw_quotes r
+LEFT JOIN (SELECT DISTINCT file_name, file_pos, record, price, produto FROM cleaned) c
+  ON c.file_name = r.file_name AND c.file_pos = r.file_pos AND c.record = r.record
+WHERE c.file_name IS NULL OR c.price IS NULL
+   OR c.produto IS NULL OR regexp_replace(c.produto, '^WS+|WS+$', '', 'g') = ''
+""".replace("WS", _WS)
+
+CLEANING_AUDIT_SQL = _PARSED_SQL + """,
+kept AS (
+  SELECT file_name, count(*) AS rows_kept FROM (
+    SELECT *, row_number() OVER (PARTITION BY product, region, ref_date, price ORDER BY file_name, file_pos) AS rn
+    FROM cleaned WHERE price IS NOT NULL) WHERE rn = 1 GROUP BY file_name),
+parsed AS (
+  SELECT file_name, count(*) AS rows_parsed, count(price) AS rows_priced FROM cleaned GROUP BY file_name),
+files AS (
+  SELECT r.file_name, count(*) AS rows_in FROM raw_quotes r GROUP BY r.file_name),
+per_file AS (
+  SELECT f.file_name, f.rows_in, coalesce(p.rows_parsed, 0) AS rows_parsed,
+         coalesce(p.rows_priced, 0) AS rows_priced, coalesce(k.rows_kept, 0) AS rows_kept
+  FROM files f LEFT JOIN parsed p USING (file_name) LEFT JOIN kept k USING (file_name))
+SELECT file_name, rows_in, rows_parsed, rows_priced, rows_kept, rows_in - rows_kept AS rows_removed FROM per_file
+UNION ALL
+SELECT NULL, sum(rows_in), sum(rows_parsed), sum(rows_priced), sum(rows_kept), sum(rows_in) - sum(rows_kept)
+FROM per_file
+"""

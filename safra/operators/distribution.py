@@ -212,3 +212,84 @@ def late_arrival_profile(quotes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_quotes"), pdisc(0.5).alias("p50_days"), pdisc(0.9).alias("p90_days"),
         pdisc(0.99).alias("p99_days"), F.max("lag_days").alias("max_days"),
         (F.count_if(F.col("lag_days") > 30) / F.count(F.lit(1))).alias("share_over_30"))
+
+
+# Expected results as DuckDB SQL over the quote table, for tests of the figures above.
+IQR_FENCES_SQL = """
+WITH p AS (SELECT product, CAST(price AS DOUBLE) AS x FROM quotes WHERE price > 0),
+f AS (
+  SELECT product, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM p GROUP BY product),
+g AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM f)
+SELECT g.product, q1, q3, lower_fence, upper_fence,
+       count(*) FILTER (WHERE x < lower_fence OR x > upper_fence) AS n_outliers
+FROM g JOIN p USING (product)
+GROUP BY g.product, q1, q3, lower_fence, upper_fence
+"""
+
+IQR_OUTLIERS_SQL = """
+WITH p AS (SELECT *, CAST(price AS DOUBLE) AS x FROM quotes WHERE price > 0),
+f AS (
+  SELECT product, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM p GROUP BY product),
+g AS (SELECT product, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS uf FROM f)
+SELECT quote_id, product, region, ref_date, price, CASE WHEN x < lf THEN 'low' ELSE 'high' END AS side
+FROM p JOIN g USING (product) WHERE x < lf OR x > uf
+"""
+
+BOX_STATS_BY_PRODUCT_SQL = """
+WITH p AS (SELECT product, CAST(price AS DOUBLE) AS x FROM quotes WHERE price > 0),
+f AS (
+  SELECT product, count(*) AS n_quotes, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+         quantile_cont(x, 0.75) AS q3 FROM p GROUP BY product),
+g AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS uf FROM f)
+SELECT g.product, any_value(n_quotes) AS n_quotes, any_value(q1) AS q1, any_value(median) AS median,
+       any_value(q3) AS q3,
+       min(x) FILTER (WHERE x >= lf AND x <= uf) AS whisker_low,
+       max(x) FILTER (WHERE x >= lf AND x <= uf) AS whisker_high,
+       count(*) FILTER (WHERE x < lf OR x > uf) AS n_fliers
+FROM g JOIN p USING (product) GROUP BY g.product
+"""
+
+BOX_STATS_BY_REGION_SQL = """
+WITH top AS (
+  SELECT region FROM quotes WHERE region IS NOT NULL GROUP BY region
+  ORDER BY count(*) DESC, region ASC LIMIT 15),
+p AS (SELECT region, product, CAST(price AS DOUBLE) AS x FROM quotes WHERE region IN (SELECT region FROM top)),
+f AS (
+  SELECT region, product, count(*) AS n_quotes, quantile_cont(x, 0.25) AS q1,
+         quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3 FROM p GROUP BY region, product),
+g AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS uf FROM f)
+SELECT g.region, g.product, any_value(n_quotes) AS n_quotes, any_value(q1) AS q1,
+       any_value(median) AS median, any_value(q3) AS q3,
+       min(x) FILTER (WHERE x >= lf AND x <= uf) AS whisker_low,
+       max(x) FILTER (WHERE x >= lf AND x <= uf) AS whisker_high,
+       count(*) FILTER (WHERE x < lf OR x > uf) AS n_fliers
+FROM g JOIN p ON p.region = g.region AND p.product IS NOT DISTINCT FROM g.product
+GROUP BY g.region, g.product
+"""
+
+PRICE_HISTOGRAM_SQL = """
+WITH p AS (SELECT CAST(price AS DOUBLE) AS x FROM quotes WHERE price > 0 AND product = 'soja'),
+b AS (
+  SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+         CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi,
+         avg(x) AS mean_price, quantile_cont(x, 0.5) AS median_price
+  FROM p HAVING count(*) > 0),
+bins AS (SELECT unnest(range(1, 31)) AS bin),
+c AS (
+  SELECT least(CAST(floor((x - lo) / ((hi - lo) / 30)) AS INTEGER) + 1, 30) AS bin, count(*) AS n
+  FROM p, b GROUP BY 1)
+SELECT CAST(bins.bin AS INTEGER) AS bin, lo + (bins.bin - 1) * ((hi - lo) / 30) AS lower,
+       CASE WHEN bins.bin = 30 THEN hi ELSE lo + bins.bin * ((hi - lo) / 30) END AS upper,
+       coalesce(c.n, 0) AS n, mean_price, median_price
+FROM bins CROSS JOIN b LEFT JOIN c ON c.bin = bins.bin
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = """
+WITH l AS (
+  SELECT product, CAST(date_diff('day', ref_date, CAST(collected_at AS DATE)) AS INTEGER) AS lag_days
+  FROM quotes WHERE ref_date IS NOT NULL AND collected_at IS NOT NULL)
+SELECT product, count(*) AS n_quotes, quantile_disc(lag_days, 0.5) AS p50_days,
+       quantile_disc(lag_days, 0.9) AS p90_days, quantile_disc(lag_days, 0.99) AS p99_days,
+       max(lag_days) AS max_days, count(*) FILTER (WHERE lag_days > 30) / count(*) AS share_over_30
+FROM l GROUP BY product
+"""

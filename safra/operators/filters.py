@@ -98,3 +98,42 @@ def filter_domains(quotes: DataFrame) -> DataFrame:
         F.struct(F.lit("last_date").alias("kind"), F.date_format("hi", "yyyy-MM-dd").alias("value")),
     )).alias("kv")).select("kv.kind", "kv.value").filter(F.col("value").isNotNull())
     return products.unionByName(regions).unionByName(dates).orderBy("kind", "value")
+
+
+# Expected results as DuckDB SQL over the quote table, for tests of the filters above
+# (with the dashboard's default parameter values).
+READ_QUOTES_SQL = "SELECT * FROM quotes"
+
+VALID_QUOTES_SQL = "SELECT * FROM quotes WHERE price > 0 AND ref_date IS NOT NULL"
+
+TRAILING_YEAR_SQL = "SELECT * FROM quotes WHERE ref_date >= DATE '2026-12-31' - INTERVAL 1 YEAR"
+
+SEARCH_QUOTES_SQL = """
+SELECT * FROM quotes
+WHERE coalesce(regexp_matches(product, '(?i)sul|soja'), false)
+   OR coalesce(regexp_matches(region, '(?i)sul|soja'), false)
+"""
+
+FILTER_MEMBERS_SQL = """
+SELECT * FROM quotes WHERE product IN ('soja', 'milho') AND region IN ('SERRA AZULINA - MT')
+"""
+
+FILTER_PERIOD_SQL = "SELECT * FROM quotes WHERE ref_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'"
+
+DASHBOARD_FILTER_SQL = """
+SELECT * FROM quotes
+WHERE (coalesce(regexp_matches(product, '(?i)sul|soja'), false)
+       OR coalesce(regexp_matches(region, '(?i)sul|soja'), false))
+  AND product IN ('soja', 'milho') AND region IN ('SERRA AZULINA - MT')
+  AND ref_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
+"""
+
+FILTER_DOMAINS_SQL = """
+SELECT DISTINCT 'product' AS kind, product AS value FROM quotes WHERE product IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'region', region FROM quotes WHERE region IS NOT NULL
+UNION ALL
+SELECT 'first_date', strftime(min(ref_date), '%Y-%m-%d') FROM quotes HAVING min(ref_date) IS NOT NULL
+UNION ALL
+SELECT 'last_date', strftime(max(ref_date), '%Y-%m-%d') FROM quotes HAVING max(ref_date) IS NOT NULL
+"""

@@ -34,3 +34,27 @@ def price_series(quotes: DataFrame) -> DataFrame:
     return quotes.filter(F.col("ref_date").isNotNull()) \
         .select("quote_id", "product", "ref_date", "price") \
         .orderBy("product", "ref_date", "quote_id")
+
+
+# Expected results as DuckDB SQL over the quote table, for tests of the rankings above.
+TOP_REGIONS_BY_COUNT_SQL = """
+SELECT region, n_quotes, CAST(row_number() OVER (ORDER BY n_quotes DESC, region ASC) AS INTEGER) AS rank
+FROM (SELECT region, count(*) AS n_quotes FROM quotes WHERE region IS NOT NULL GROUP BY region
+      ORDER BY n_quotes DESC, region ASC LIMIT 15)
+"""
+
+TOP_REGIONS_BY_PRICE_SQL = """
+SELECT region, mean_price, CAST(row_number() OVER (ORDER BY mean_price ASC, region DESC) AS INTEGER) AS rank
+FROM (SELECT region, avg(CAST(price AS DOUBLE)) AS mean_price FROM quotes WHERE region IS NOT NULL
+      GROUP BY region ORDER BY mean_price DESC, region ASC LIMIT 15)
+"""
+
+BUSIEST_REGION_QUOTES_SQL = """
+SELECT * FROM quotes WHERE region IN (
+  SELECT region FROM quotes WHERE region IS NOT NULL GROUP BY region ORDER BY count(*) DESC, region ASC LIMIT 15)
+"""
+
+PRICE_SERIES_SQL = """
+SELECT quote_id, product, ref_date, price FROM quotes WHERE ref_date IS NOT NULL
+ORDER BY product, ref_date, quote_id
+"""

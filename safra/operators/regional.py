@@ -51,3 +51,59 @@ def macro_region_price_gap(quotes: DataFrame) -> DataFrame:
     base_mean = F.max(F.when(F.col("macro_region") == PRODUCING_REGION, F.col("mean_price"))).over(w)
     return agg.select("product", "month", "macro_region", "n_quotes", "mean_price",
                       ((F.try_divide(F.col("mean_price"), base_mean) - 1) * 100).alias("gap_pct"))
+
+
+# Expected results as DuckDB SQL over the same tables, for tests of the regional figures above.
+SPLIT_REGIONS_SQL = """
+SELECT region,
+       CASE WHEN contains(region, ' - ') THEN trim(regexp_extract(region, '(?s)^(.*) - (.*)$', 1))
+            ELSE trim(region) END AS name,
+       CASE WHEN contains(region, ' - ') THEN left(trim(regexp_extract(region, '(?s)^(.*) - (.*)$', 2)), 2)
+       END AS state
+FROM (SELECT DISTINCT region FROM quotes WHERE region IS NOT NULL AND region <> '')
+"""
+
+MACRO_REGION_CASE_SQL = """
+CASE upper(trim(st))
+  WHEN 'AC' THEN 'Norte' WHEN 'AM' THEN 'Norte' WHEN 'AP' THEN 'Norte' WHEN 'PA' THEN 'Norte'
+  WHEN 'RO' THEN 'Norte' WHEN 'RR' THEN 'Norte' WHEN 'TO' THEN 'Norte'
+  WHEN 'AL' THEN 'Nordeste' WHEN 'BA' THEN 'Nordeste' WHEN 'CE' THEN 'Nordeste' WHEN 'MA' THEN 'Nordeste'
+  WHEN 'PB' THEN 'Nordeste' WHEN 'PE' THEN 'Nordeste' WHEN 'PI' THEN 'Nordeste' WHEN 'RN' THEN 'Nordeste'
+  WHEN 'SE' THEN 'Nordeste'
+  WHEN 'DF' THEN 'Centro-Oeste' WHEN 'GO' THEN 'Centro-Oeste' WHEN 'MS' THEN 'Centro-Oeste'
+  WHEN 'MT' THEN 'Centro-Oeste'
+  WHEN 'ES' THEN 'Sudeste' WHEN 'MG' THEN 'Sudeste' WHEN 'RJ' THEN 'Sudeste' WHEN 'SP' THEN 'Sudeste'
+  WHEN 'PR' THEN 'Sul' WHEN 'RS' THEN 'Sul' WHEN 'SC' THEN 'Sul'
+END
+"""
+
+ASSIGN_MACRO_REGIONS_SQL = """
+SELECT region_id, name, state, stored, macro_region,
+       coalesce(stored <> macro_region, false) AS conflict
+FROM (SELECT region_id, name, state, macro_region AS stored, """ + MACRO_REGION_CASE_SQL + \
+    """ AS macro_region FROM (SELECT *, state AS st FROM region_dim))
+"""
+
+SAME_DAY_REGIONAL_SPREAD_SQL = """
+SELECT product, ref_date, count(DISTINCT region) AS n_regions, count(*) AS n_quotes,
+       min(price) AS min_price, max(price) AS max_price, max(price) - min(price) AS spread,
+       CAST(max(price) - min(price) AS DOUBLE) * 100 / CAST(min(price) AS DOUBLE) AS spread_pct
+FROM quotes WHERE price > 0 AND ref_date IS NOT NULL AND region IS NOT NULL AND region <> ''
+GROUP BY product, ref_date HAVING count(DISTINCT region) >= 2
+"""
+
+MACRO_REGION_PRICE_GAP_SQL = """
+WITH q AS (
+  SELECT product, CAST(date_trunc('month', ref_date) AS DATE) AS month, price,
+         CASE WHEN contains(region, ' - ')
+              THEN left(trim(regexp_extract(region, '(?s)^(.*) - (.*)$', 2)), 2) END AS st
+  FROM quotes WHERE price > 0 AND ref_date IS NOT NULL),
+m AS (
+  SELECT product, month, """ + MACRO_REGION_CASE_SQL + """ AS macro_region, price FROM q),
+a AS (
+  SELECT product, month, macro_region, count(*) AS n_quotes, CAST(sum(price) AS DOUBLE) / count(*) AS mean_price
+  FROM m WHERE macro_region IS NOT NULL GROUP BY 1, 2, 3)
+SELECT a.*, (a.mean_price / max(CASE WHEN macro_region = 'Centro-Oeste' THEN mean_price END)
+             OVER (PARTITION BY product, month) - 1) * 100 AS gap_pct
+FROM a
+"""

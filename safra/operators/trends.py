@@ -161,3 +161,96 @@ def seasonal_price_forecast(quotes: DataFrame, as_of, horizon: int = 12) -> Data
     return future.join(effects, (future.product == effects.product) & (F.month(future.month) == effects.cal)) \
         .select(future.product, future.month,
                 (F.col("_c") + F.col("_b") * month_index(future.month)).alias("forecast"))
+
+
+# Expected results as DuckDB SQL over the quote table, for tests of the trend figures above.
+MONTHLY_PRICE_CHANGE_SQL = """
+WITH monthly AS (
+  SELECT product, CAST(date_trunc('month', ref_date) AS DATE) AS month,
+         CAST(sign(sum(price)) * CAST((2 * abs(CAST(sum(price) * 100 AS HUGEINT)) + count(*))
+              // (2 * count(*)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(12,2)) AS avg_price,
+         count(*) AS n_quotes
+  FROM quotes WHERE price > 0 AND ref_date IS NOT NULL GROUP BY 1, 2),
+lagged AS (
+  SELECT *, lag(avg_price) OVER (PARTITION BY product ORDER BY month) AS prev_avg_price FROM monthly),
+parts AS (
+  SELECT *, CAST((avg_price - prev_avg_price) * 1000000 AS HUGEINT) AS num,
+            CAST(prev_avg_price * 100 AS HUGEINT) AS den FROM lagged)
+SELECT product, month, avg_price, n_quotes, prev_avg_price,
+       CASE WHEN den IS NULL OR den = 0 THEN NULL
+            ELSE CAST(sign(num) * sign(den) * ((2 * abs(num) + abs(den)) // (2 * abs(den))) AS DOUBLE) / 100
+       END AS change_pct
+FROM parts
+"""
+
+MOVING_AVERAGE_3M_SQL = """
+WITH monthly AS (
+  SELECT product, CAST(date_trunc('month', ref_date) AS DATE) AS month,
+         CAST(sum(price) AS DOUBLE) / count(*) AS avg_price
+  FROM quotes WHERE ref_date IS NOT NULL GROUP BY 1, 2)
+SELECT product, month, avg_price,
+       avg(avg_price) OVER (PARTITION BY product ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+         AS moving_avg_3m
+FROM monthly
+"""
+
+SEASONALITY_BY_MONTH_SQL = """
+WITH monthly AS (
+  SELECT product, CAST(date_trunc('month', ref_date) AS DATE) AS month,
+         CAST(sum(price) AS DOUBLE) / count(*) AS mean_price, count(*) AS n_quotes
+  FROM quotes WHERE price > 0 AND ref_date IS NOT NULL GROUP BY 1, 2),
+overall AS (SELECT product, avg(mean_price) AS overall FROM monthly GROUP BY product)
+SELECT m.product, CAST(month(m.month) AS INTEGER) AS calendar_month, count(*) AS n_months,
+       sum(m.n_quotes) AS n_quotes, avg(m.mean_price) AS mean_price,
+       avg(m.mean_price) / any_value(o.overall) AS seasonal_index
+FROM monthly m JOIN overall o USING (product)
+GROUP BY m.product, month(m.month)
+"""
+
+MONTHLY_COVERAGE_GAPS_SQL = """
+WITH present AS (
+  SELECT DISTINCT product, CAST(date_trunc('month', ref_date) AS DATE) AS month
+  FROM quotes WHERE price > 0 AND ref_date IS NOT NULL),
+span AS (SELECT product, min(month) AS lo, max(month) AS hi FROM present GROUP BY product),
+every AS (
+  SELECT product, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month FROM span)
+SELECT e.product, e.month FROM every e JOIN span s USING (product)
+WHERE e.month > s.lo AND e.month < s.hi
+  AND NOT EXISTS (SELECT 1 FROM present p WHERE p.product = e.product AND p.month = e.month)
+"""
+
+PRODUCT_PRICE_TREND_SQL = """
+WITH monthly AS (
+  SELECT product, CAST(date_trunc('month', ref_date) AS DATE) AS month,
+         CAST(sum(price) AS DOUBLE) / count(*) AS y
+  FROM quotes WHERE price > 0 AND ref_date IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT product, y, CAST((year(month) - 2019) * 12 + month(month) - 1 AS DOUBLE) AS x FROM monthly)
+SELECT product, count(*) AS n_months,
+       avg(y) - covar_pop(x, y) / var_pop(x) * avg(x) AS intercept,
+       covar_pop(x, y) / var_pop(x) AS slope,
+       CASE WHEN var_pop(y) > 0 THEN covar_pop(x, y) * covar_pop(x, y) / (var_pop(x) * var_pop(y)) END AS r2
+FROM t GROUP BY product HAVING count(*) >= 2
+"""
+
+LAGGED_PRODUCT_CORRELATION_SQL = """
+WITH monthly AS (
+  SELECT product, CAST(date_trunc('month', ref_date) AS DATE) AS month,
+         CAST(sum(price) AS DOUBLE) / count(*) AS m
+  FROM quotes WHERE price > 0 AND ref_date IS NOT NULL GROUP BY 1, 2),
+products AS (SELECT DISTINCT product FROM monthly),
+lags AS (SELECT unnest([0, 1, 2]) AS lag),
+pairs AS (
+  SELECT a.product AS product_a, b.product AS product_b, l.lag
+  FROM products a, products b, lags l WHERE a.product <> b.product),
+paired AS (
+  SELECT p.product_a, p.product_b, p.lag, x.m AS x, y.m AS y
+  FROM pairs p
+  JOIN monthly x ON x.product = p.product_a
+  JOIN monthly y ON y.product = p.product_b AND y.month = x.month + to_months(p.lag)),
+stats AS (
+  SELECT product_a, product_b, lag, count(*) AS n, covar_pop(x, y) AS c, var_pop(x) AS vx, var_pop(y) AS vy
+  FROM paired GROUP BY 1, 2, 3)
+SELECT p.product_a, p.product_b, CAST(p.lag AS INTEGER) AS lag, coalesce(s.n, 0) AS n_months,
+       CASE WHEN s.n >= 3 AND s.vx > 0 AND s.vy > 0 THEN s.c / sqrt(s.vx * s.vy) END AS corr
+FROM pairs p LEFT JOIN stats s USING (product_a, product_b, lag)
+"""

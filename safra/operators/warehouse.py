@@ -172,3 +172,45 @@ def union_batches(quotes: DataFrame, snapshots: DataFrame) -> DataFrame:
     out = quotes.unionByName(snapshots, allowMissingColumns=True)
     return out.select(F.col("quote_id").cast("bigint"), F.col("snapshot_id").cast("string"), "product",
                       "region", "ref_date", "price", "unit", "collected_at")
+
+
+# Expected results as DuckDB SQL over the same tables, for tests of the operators above
+# (queries whose new ids are open are checked on their other columns in the tests instead).
+READ_LATEST_SNAPSHOT_SQL = """
+SELECT product, region, ref_date, price, unit, collected_at FROM processed_snapshots
+WHERE snapshot_id = (SELECT max(snapshot_id) FROM processed_snapshots)
+"""
+
+SNAPSHOT_DIFF_SQL = """
+WITH ids AS (SELECT DISTINCT snapshot_id FROM processed_snapshots ORDER BY snapshot_id DESC LIMIT 2),
+latest AS (SELECT max(snapshot_id) AS s FROM ids),
+previous AS (SELECT min(snapshot_id) AS s FROM ids HAVING count(*) = 2),
+l AS (SELECT DISTINCT product, region, ref_date, price FROM processed_snapshots WHERE snapshot_id = (SELECT s FROM latest)),
+p AS (SELECT DISTINCT product, region, ref_date, price FROM processed_snapshots WHERE snapshot_id = (SELECT s FROM previous))
+SELECT 'added' AS change, * FROM (SELECT * FROM l EXCEPT SELECT * FROM p) WHERE (SELECT s FROM previous) IS NOT NULL
+UNION ALL
+SELECT 'removed', * FROM (SELECT * FROM p EXCEPT SELECT * FROM l)
+"""
+
+UNION_BATCHES_SQL = """
+SELECT quote_id, CAST(NULL AS VARCHAR) AS snapshot_id, product, region, ref_date, price, unit, collected_at FROM quotes
+UNION ALL
+SELECT CAST(NULL AS BIGINT), snapshot_id, product, region, ref_date, price, unit, collected_at FROM processed_snapshots
+"""
+
+CHECK_CONSTRAINTS_SQL = """
+SELECT 'quotes' AS table_name, 'product_length' AS rule, quote_id AS row_id FROM quotes WHERE length(product) > 100
+UNION ALL SELECT 'quotes', 'region_length', quote_id FROM quotes WHERE length(region) > 150
+UNION ALL SELECT 'quotes', 'unit_length', quote_id FROM quotes WHERE length(unit) > 30
+UNION ALL SELECT 'quotes', 'undated', quote_id FROM quotes WHERE ref_date IS NULL
+UNION ALL SELECT 'quotes', 'duplicate_key', quote_id FROM (
+  SELECT quote_id, count(*) OVER (PARTITION BY product, region, ref_date, price) AS n FROM quotes
+  WHERE product IS NOT NULL AND region IS NOT NULL AND ref_date IS NOT NULL AND price IS NOT NULL) WHERE n > 1
+UNION ALL SELECT 'quotes', 'unknown_product', quote_id FROM quotes
+  WHERE product IS NOT NULL AND product NOT IN (SELECT name FROM commodity_dim)
+UNION ALL SELECT 'commodity_dim', 'duplicate_name', product_id FROM (
+  SELECT product_id, count(*) OVER (PARTITION BY name) AS n FROM commodity_dim) WHERE n > 1
+UNION ALL SELECT 'region_dim', 'duplicate_name_state', region_id FROM (
+  SELECT region_id, count(*) OVER (PARTITION BY name, state) AS n FROM region_dim WHERE state IS NOT NULL) WHERE n > 1
+UNION ALL SELECT 'region_dim', 'state_length', region_id FROM region_dim WHERE state IS NOT NULL AND length(state) <> 2
+"""
