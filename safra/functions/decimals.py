@@ -28,14 +28,19 @@ def half_up_div_sql(num: str, den: str) -> str:
             f"ELSE (2 * abs({num}) + abs({den})) div (2 * abs({den})) END")
 
 
-def mean_price(sum_col: str, count_col: str) -> Column:
-    """Mean of a ``decimal(12,2)`` column from its exact sum and row count.
+def cents(price: Column) -> Column:
+    """A ``decimal(12,2)`` amount as a whole number of cents (``bigint``, exact).
 
-    ``sum_col`` names ``sum(price)`` (exact in Spark) and ``count_col`` the
-    number of summed values; the result is half-up to cents as ``decimal(12,2)``.
+    Sums of cents stay on Spark's fast ``long`` path; under ANSI mode an
+    overflow fails the job instead of wrapping.
     """
-    cents = half_up_div_sql(f"{_name(sum_col)} * 100", _name(count_col))
-    return F.expr(f"cast(cast({cents} as decimal(20,0)) * 0.01BD as decimal(12,2))")
+    return (price * 100).cast("bigint")
+
+
+def mean_price(sum_cents_col: str, count_col: str) -> Column:
+    """Mean amount from an exact sum of cents and a count, half-up to cents, as ``decimal(12,2)``."""
+    q = half_up_div_sql(_name(sum_cents_col), _name(count_col))
+    return F.expr(f"cast(cast({q} as decimal(20,0)) * 0.01BD as decimal(12,2))")
 
 
 def pct_change(new_price: str, old_price: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from safra.functions.dates import month_start
-from safra.functions.decimals import mean_price
+from safra.functions.decimals import cents, mean_price
 from safra.operators.filters import positive_prices, trailing_year, valid_quotes
 
 # Relative standard deviation of the HLL sketch behind approximate region counts.
@@ -21,7 +21,7 @@ HLL_LG_K = 12
 def _exact_money(df: DataFrame, keys: list[str], extra=()) -> DataFrame:
     """Group by ``keys``: exact half-up mean, min, max and row count of ``price``."""
     agg = df.groupBy(*keys).agg(
-        F.sum("price").alias("_sum"), F.count("price").alias("_n"),
+        F.sum(cents(F.col("price"))).alias("_sum"), F.count("price").alias("_n"),
         F.min("price").alias("min_price"), F.max("price").alias("max_price"),
         F.count(F.lit(1)).alias("n_quotes"), *extra)
     return agg.withColumn("avg_price", mean_price("_sum", "_n")).drop("_sum", "_n")
@@ -30,7 +30,8 @@ def _exact_money(df: DataFrame, keys: list[str], extra=()) -> DataFrame:
 def monthly_average(quotes: DataFrame) -> DataFrame:
     """Per product and calendar month: exact half-up mean of positive prices and row count."""
     base = valid_quotes(quotes).select("product", month_start(F.col("ref_date")).alias("month"), "price")
-    agg = base.groupBy("product", "month").agg(F.sum("price").alias("_sum"), F.count("price").alias("n_quotes"))
+    agg = base.groupBy("product", "month").agg(F.sum(cents(F.col("price"))).alias("_sum"),
+                                               F.count("price").alias("n_quotes"))
     return agg.select("product", "month", mean_price("_sum", "n_quotes").alias("avg_price"), "n_quotes")
 
 

@@ -167,28 +167,33 @@ def iterative_sigma_clipping(quotes: DataFrame, k: float = 3.0, max_rounds: int
     """Per product, repeatedly drop positive prices more than ``k`` sample deviations from the mean.
 
     Only the multiset of prices matters, so the quotes are reduced once to
-    (product, price in cents, count) and each round aggregates that compact
-    table with exact integer sums. A product stops when a round removes
-    nothing, its deviation is null or zero, or after ``max_rounds`` rounds.
+    (product, price in cents, count). The kept set after a round is the prices
+    within ``k`` deviations of every earlier round's mean, so the state keeps
+    the list of (mean, deviation) pairs per product (a table of products) and
+    each round is a single aggregation of the compact table against it, with
+    exact integer sums. A product stops when a round removes nothing, its
+    deviation is null or zero, or after ``max_rounds`` rounds.
     """
     checkpoint_root(quotes.sparkSession)
     cents = (F.col("price") * 100).cast("decimal(38,0)")
-    current = positive_prices(quotes).groupBy("product", cents.alias("c")) \
+    hist = positive_prices(quotes).groupBy("product", cents.alias("c")) \
         .agg(F.count(F.lit(1)).alias("w")).checkpoint(eager=True)
-    first = bounded_small_side(_moments(current))
+    first = bounded_small_side(_moments(hist))
     usable = F.col("s").isNotNull() & (F.col("s") > 0)
-    state = first.select("product", F.col("n").alias("n_initial"), "n", "m", "s",
-                         F.lit(0).alias("rounds"), usable.alias("active")).checkpoint(eager=True)
+    bound_type = "array<struct<m:double,s:double>>"
+    state = first.select("product", F.col("n").alias("n_initial"), "n", "m", "s", F.lit(0).alias("rounds"),
+                         usable.alias("active"), F.lit(None).cast(bound_type).alias("bounds")) \
+        .withColumn("bounds", F.array().cast(bound_type)).checkpoint(eager=True)
+    price = F.col("c").cast("double") / 100.0
     for _ in range(max_rounds):
-        live = state.filter("active").select("product", "m", "s")
-        if live.limit(1).count() == 0:
+        if state.filter("active").isEmpty():
             break
-        price = F.col("c").cast("double") / 100.0
-        kept = current.join(F.broadcast(live), "product") \
-            .filter(F.abs(price - F.col("m")) <= k * F.col("s")).select("product", "c", "w") \
-            .checkpoint(eager=True)
-        new = _moments(kept).select("product", F.col("n").alias("n2"), F.col("m").alias("m2"),
-                                    F.col("s").alias("s2"))
+        live = state.filter("active").select(
+            "product", F.concat("bounds", F.array(F.struct("m", "s"))).alias("_b"))
+        kept = hist.join(F.broadcast(live), "product").filter(
+            F.forall("_b", lambda b: F.abs(price - b["m"]) <= k * b["s"]))
+        new = _moments(kept.select("product", "c", "w")).select(
+            "product", F.col("n").alias("n2"), F.col("m").alias("m2"), F.col("s").alias("s2"))
         removed = F.col("active") & F.col("n2").isNotNull() & (F.col("n2") < F.col("n"))
         state = state.join(F.broadcast(new), "product", "left").select(
             "product", "n_initial",
@@ -196,8 +201,9 @@ def iterative_sigma_clipping(quotes: DataFrame, k: float = 3.0, max_rounds: int
             F.when(removed, F.col("m2")).otherwise(F.col("m")).alias("m"),
             F.when(removed, F.col("s2")).otherwise(F.col("s")).alias("s"),
             F.when(removed, F.col("rounds") + 1).otherwise(F.col("rounds")).alias("rounds"),
-            (removed & F.col("s2").isNotNull() & (F.col("s2") > 0)).alias("active")).checkpoint(eager=True)
-        current = kept
+            (removed & F.col("s2").isNotNull() & (F.col("s2") > 0)).alias("active"),
+            F.when(removed, F.concat("bounds", F.array(F.struct("m", "s")))).otherwise(F.col("bounds"))
+            .alias("bounds")).checkpoint(eager=True)
     return state.select("product", F.col("n_initial").cast("bigint"), F.col("n").cast("bigint").alias("n_kept"),
                         F.col("rounds").cast("int"), F.col("m").alias("mean_price"), F.col("s").alias("sd_price"))
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from safra.functions.html import parse_pages
 from safra.functions.prices import clean_price_text, infer_unit
+from safra.operators.parallel import spread
+from safra.session import checkpoint_root
 from safra.sources.pages import decode_pages
 
 # Products the crawler follows and the bulletin site's host.
@@ -31,11 +33,18 @@ def _array(values: Sequence[str]):
 
 
 def page_elements(pages: DataFrame) -> DataFrame:
-    """(page_id, url, fetched_at, anchors, tables) for every fetched page."""
-    decoded = decode_pages(pages).join(pages.select("page_id", "fetched_at"), "page_id")
+    """(page_id, url, fetched_at, anchors, tables) for every fetched page.
+
+    Parsing is the expensive step and its result feeds several joins, so the
+    structures (text only, far smaller than the page bodies) are materialised
+    once in the checkpoint folder.
+    """
+    decoded = decode_pages(spread(pages.select("page_id", "url", "content_type", "body", "fetched_at")),
+                           keep=("fetched_at",))
     parsed = decoded.withColumn("_s", parse_pages(F.col("html")))
+    checkpoint_root(pages.sparkSession)
     return parsed.select("page_id", "url", "fetched_at", F.col("_s.anchors").alias("anchors"),
-                         F.col("_s.tables").alias("tables"))
+                         F.col("_s.tables").alias("tables")).checkpoint(eager=True)
 
 
 def discover_links(elements: DataFrame, products: Sequence[str] = PRODUCTS, host: str = HOST) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from safra.functions.dates import month_start
+from safra.functions.decimals import cents
 from safra.functions.regions import PRODUCING_REGION, macro_region
 from safra.functions.text import region_name, region_state
 from safra.operators.filters import valid_quotes
@@ -45,8 +46,8 @@ def macro_region_price_gap(quotes: DataFrame) -> DataFrame:
         "product", month_start(F.col("ref_date")).alias("month"),
         macro_region(region_state(F.col("region"))).alias("macro_region"), "price")
     agg = base.filter(F.col("macro_region").isNotNull()).groupBy("product", "month", "macro_region").agg(
-        F.count(F.lit(1)).alias("n_quotes"), F.sum("price").alias("_sum"))
-    agg = agg.withColumn("mean_price", F.col("_sum").cast("double") / F.col("n_quotes"))
+        F.count(F.lit(1)).alias("n_quotes"), F.sum(cents(F.col("price"))).alias("_sum"))
+    agg = agg.withColumn("mean_price", F.col("_sum").cast("double") / 100.0 / F.col("n_quotes"))
     w = Window.partitionBy("product", "month")
     base_mean = F.max(F.when(F.col("macro_region") == PRODUCING_REGION, F.col("mean_price"))).over(w)
     return agg.select("product", "month", "macro_region", "n_quotes", "mean_price",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from safra.functions.dates import month_start
-from safra.functions.decimals import pct_change
+from safra.functions.decimals import cents, pct_change
 from safra.operators.aggregates import monthly_average
 from safra.operators.filters import valid_quotes
 
@@ -44,8 +44,8 @@ def monthly_means(quotes: DataFrame, positive_only: bool = True) -> DataFrame:
     """
     base = valid_quotes(quotes) if positive_only else quotes.filter(F.col("ref_date").isNotNull())
     agg = base.groupBy("product", month_start(F.col("ref_date")).alias("month")).agg(
-        F.sum("price").alias("_sum"), F.count(F.lit(1)).alias("n_quotes"))
-    return agg.select("product", "month", (F.col("_sum").cast("double") / F.col("n_quotes")).alias("mean_price"),
+        F.sum(cents(F.col("price"))).alias("_sum"), F.count(F.lit(1)).alias("n_quotes"))
+    return agg.select("product", "month", (F.col("_sum").cast("double") / 100.0 / F.col("n_quotes")).alias("mean_price"),
                       "n_quotes")
 
 

@@ -15,8 +15,8 @@ def page_encoding(content_type, body):
     return F.when(declared, F.lit(LATIN1)).when(F.is_valid_utf8(body), F.lit(UTF8)).otherwise(F.lit(LATIN1))
 
 
-def decode_pages(pages: DataFrame) -> DataFrame:
-    """(page_id, url, encoding, html) for every fetched page; no row fails."""
+def decode_pages(pages: DataFrame, keep=()) -> DataFrame:
+    """(page_id, url, encoding, html) for every fetched page, plus ``keep`` columns; no row fails."""
     enc = page_encoding(F.col("content_type"), F.col("body"))
     text = F.when(enc == UTF8, F.decode(F.col("body"), UTF8)).otherwise(F.decode(F.col("body"), LATIN1))
-    return pages.select("page_id", "url", enc.alias("encoding"), text.alias("html"))
+    return pages.select("page_id", "url", enc.alias("encoding"), text.alias("html"), *keep)

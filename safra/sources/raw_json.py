@@ -20,8 +20,9 @@ PRICE_KEY = "preco"
 
 def parse_records(raw: DataFrame, record: str = "record") -> DataFrame:
     """Add ``v`` (the parsed record) and ``is_object`` (valid JSON object) to landed rows."""
+    from safra.operators.parallel import spread
     v = F.try_parse_json(F.col(record))
-    return raw.withColumn("v", v).withColumn(
+    return spread(raw).withColumn("v", v).withColumn(
         "is_object", F.coalesce(F.schema_of_variant(F.col("v")).startswith("OBJECT"), F.lit(False)))
 
 

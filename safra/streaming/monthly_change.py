@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from safra.functions.dates import month_start
-from safra.functions.decimals import mean_price
+from safra.functions.decimals import cents, mean_price
 from safra.operators.trends import changes_from_monthly
 from safra.streaming import versions as v
 
-MONTHLY_SCHEMA = "product string, month date, _sum decimal(22,2), n_quotes bigint"
+MONTHLY_SCHEMA = "product string, month date, _sum bigint, n_quotes bigint"
 CHANGE_SCHEMA = ("product string, month date, avg_price decimal(12,2), n_quotes bigint, "
                  "prev_avg_price decimal(12,2), change_pct double")
 
@@ -27,7 +27,7 @@ def monthly_sums(quotes: DataFrame) -> DataFrame:
     """(product, month, exact sum, count) of dated positive-price quotes; works on streams too."""
     valid = quotes.filter((F.col("price") > 0) & F.col("ref_date").isNotNull())
     return valid.groupBy("product", month_start(F.col("ref_date")).alias("month")).agg(
-        F.sum("price").cast("decimal(22,2)").alias("_sum"), F.count(F.lit(1)).alias("n_quotes"))
+        F.sum(cents(F.col("price"))).alias("_sum"), F.count(F.lit(1)).alias("n_quotes"))
 
 
 def _changes(monthly: DataFrame) -> DataFrame:
