@@ -112,3 +112,26 @@ def _close(a, b):
     if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
     return a == b
+
+
+QUOTE_DDL = ("quote_id bigint, product string, region string, ref_date date, price decimal(12,2), unit string, "
+             "collected_at timestamp_ntz")
+
+
+@pytest.fixture()
+def folder(tmp_path):
+    return str(tmp_path)
+
+
+def write_table(spark, base_dir, name, rows, ddl):
+    spark.createDataFrame(rows, ddl).coalesce(1).write.mode("overwrite").parquet(f"{base_dir}/{name}.parquet")
+
+
+def quote_rows(items):
+    """(product, region, 'YYYY-MM-DD' or None, 'price') tuples to quote rows with ids in order."""
+    out = []
+    for i, (product, region, day, price) in enumerate(items, start=1):
+        d = dt.date.fromisoformat(day) if day else None
+        out.append((i, product, region, d, decimal.Decimal(price), "saca",
+                    dt.datetime.combine(d, dt.time(12)) + dt.timedelta(days=2) if d else None))
+    return out
