@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safra.schemas import SNAPSHOT, SNAPSHOT_COLUMNS
+from safra.sources.csv_format import READ_OPTIONS, WRITE_OPTIONS
 from safra.sources.files import list_dirs, path_exists
 
 
@@ -42,15 +43,14 @@ def write_snapshot(clean: DataFrame, root: str, snapshot_id: str) -> bool:
     if rows.isEmpty():
         return False
     rows.write.mode("errorifexists").parquet(parquet_path(root, snapshot_id))
-    rows.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8") \
-        .csv(csv_path(root, snapshot_id))
+    rows.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(csv_path(root, snapshot_id))
     return True
 
 
 def read_snapshot(spark: SparkSession, root: str, snapshot_id: str, fmt: str = "parquet") -> DataFrame:
     """One published snapshot with its ``snapshot_id`` column."""
     if fmt == "csv":
-        df = spark.read.schema(SNAPSHOT).option("header", True).csv(csv_path(root, snapshot_id))
+        df = spark.read.schema(SNAPSHOT).options(**READ_OPTIONS).csv(csv_path(root, snapshot_id))
     else:
         df = spark.read.schema(SNAPSHOT).parquet(parquet_path(root, snapshot_id))
     return df.select(F.lit(snapshot_id).alias("snapshot_id"), *SNAPSHOT_COLUMNS)
