@@ -160,7 +160,7 @@ def _moments(h: DataFrame) -> DataFrame:
     var = F.when(F.col("n") > 1, (F.col("s2").cast("double") - F.col("s1").cast("double") * mean)
                  / (F.col("n") - 1))
     return agg.select("product", F.col("n").cast("bigint").alias("n"), (mean / 100.0).alias("m"),
-                      (F.sqrt(F.greatest(var, F.lit(0.0))) / 100.0).alias("s"))
+                      F.when(var.isNotNull(), F.sqrt(F.greatest(var, F.lit(0.0))) / 100.0).alias("s"))
 
 
 def iterative_sigma_clipping(quotes: DataFrame, k: float = 3.0, max_rounds: int = 20) -> DataFrame:
