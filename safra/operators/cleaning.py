@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from safra.functions.dates import clean_date_text, iso_date_text
-from safra.functions.prices import clean_price_variant, infer_unit, json_number, json_string
+from safra.functions.prices import clean_price_text, clean_price_variant, infer_unit, json_number, json_string
 from safra.functions.text import clean_product, clean_region, unicode_trim
-from safra.sources.raw_json import field, parse_records
+from safra.sources.raw_json import field, parse_records, typed_fields
 
 KEY = ["product", "region", "ref_date", "price"]
 
@@ -22,44 +22,54 @@ def _parsed(raw: DataFrame) -> DataFrame:
     return parse_records(raw).filter("is_object")
 
 
+def _fields(raw: DataFrame) -> DataFrame:
+    return typed_fields(parse_records(raw))
+
+
+def _price(f: DataFrame):
+    return F.coalesce(F.col("price_number"), clean_price_text(F.col("price_text")))
+
+
 def clean_prices(raw: DataFrame) -> DataFrame:
     """Landed prices (numbers or Brazilian text) as ``decimal(12,2)``, one row per valid record."""
-    return _parsed(raw).select("file_name", "file_pos", clean_price_variant(F.col("v")).alias("price"))
+    f = _fields(raw)
+    return f.select("file_name", "file_pos", _price(f).alias("price"))
 
 
 def infer_units(raw: DataFrame) -> DataFrame:
     """Unit named by the suffix of text prices, for records whose price is text."""
-    text = json_string(F.col("v"), "$.preco")
-    return _parsed(raw).filter(text.isNotNull()).select(
-        "file_name", "file_pos", text.alias("price_text"), infer_unit(text).alias("unit"))
+    f = _fields(raw)
+    return f.filter(F.col("price_text").isNotNull()).select(
+        "file_name", "file_pos", "price_text", infer_unit(F.col("price_text")).alias("unit"))
 
 
 def clean_dates(raw: DataFrame) -> DataFrame:
     """Reference-date text parsed from the mixed bulletin formats, one row per valid record."""
-    return _parsed(raw).select("file_name", "file_pos",
-                               clean_date_text(field("data_referencia")).alias("ref_date"))
+    return _fields(raw).select("file_name", "file_pos",
+                               clean_date_text(F.col("data_referencia")).alias("ref_date"))
 
 
 def clean_regions(raw: DataFrame) -> DataFrame:
     """Standardised region names, one row per valid record."""
-    return _parsed(raw).select("file_name", "file_pos", clean_region(field("regiao")).alias("region"))
+    return _fields(raw).select("file_name", "file_pos", clean_region(F.col("regiao")).alias("region"))
 
 
 def clean_products(raw: DataFrame) -> DataFrame:
     """Standardised product names, one row per valid record."""
-    return _parsed(raw).select("file_name", "file_pos", clean_product(field("produto")).alias("product"))
+    return _fields(raw).select("file_name", "file_pos", clean_product(F.col("produto")).alias("product"))
 
 
 def cleaned_records(raw: DataFrame) -> DataFrame:
     """Every valid record with all cleaned columns (price may still be null)."""
-    return _parsed(raw).select(
+    f = _fields(raw)
+    return f.select(
         "file_name", "file_pos",
-        clean_product(field("produto")).alias("product"),
-        clean_region(field("regiao")).alias("region"),
-        clean_date_text(field("data_referencia")).alias("ref_date"),
-        clean_price_variant(F.col("v")).alias("price"),
-        field("unidade").alias("unit"),
-        field("data_coleta").try_cast("timestamp_ntz").alias("collected_at"))
+        clean_product(F.col("produto")).alias("product"),
+        clean_region(F.col("regiao")).alias("region"),
+        clean_date_text(F.col("data_referencia")).alias("ref_date"),
+        _price(f).alias("price"),
+        F.col("unidade").alias("unit"),
+        F.col("data_coleta").try_cast("timestamp_ntz").alias("collected_at"))
 
 
 def drop_missing_prices(raw: DataFrame) -> DataFrame:

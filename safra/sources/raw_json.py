@@ -31,6 +31,20 @@ def field(name: str) -> Column:
     return json_string(F.col("v"), f"$.{name}")
 
 
+def typed_fields(parsed: DataFrame) -> DataFrame:
+    """Valid records reduced to their typed fields, each taken from the variant once.
+
+    Columns: file_name, file_pos, record, produto, regiao, data_referencia,
+    unidade, data_coleta (strings or null), price_number (``decimal(12,2)``
+    half-up, null unless ``preco`` is a JSON number) and price_text.
+    """
+    from safra.functions.prices import PRICE_TYPE
+    return parsed.filter("is_object").select(
+        "file_name", "file_pos", "record", *[field(k).alias(k) for k in TEXT_KEYS],
+        json_number(F.col("v"), "$.preco", PRICE_TYPE).alias("price_number"),
+        json_string(F.col("v"), "$.preco").alias("price_text"))
+
+
 def read_raw_json(raw: DataFrame) -> DataFrame:
     """Typed view of landed records; invalid records are skipped, repeats kept.
 
