@@ -267,7 +267,11 @@ def coerce_types(spark, base_dir):
 
 
 def quarantine_raw_records(spark, base_dir):
-    return cleaning.quarantine_raw_records(_raw(spark, base_dir))
+    """Rejected raw records, written to their own table and read back."""
+    from safra.session import new_run_dir
+    path = new_run_dir(spark, "quarantine_raw_records") + "/quarantine"
+    cleaning.quarantine_raw_records(_raw(spark, base_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 # ---- snapshots, curated files and the warehouse ------------------------------------------------

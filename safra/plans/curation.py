@@ -7,6 +7,7 @@ Layout under the output root::
     <root>/processed/...        snapshots (see safra.sources.snapshots)
     <root>/curated/price_summary   summary CSV with a header
     <root>/audit/<stamp>        cleaning audit table (Parquet)
+    <root>/quarantine/<stamp>   records that cannot become quotes, with the reason
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from safra.operators.aggregates import summarise
-from safra.operators.cleaning import cleaning_audit, clean_quotes
+from safra.operators.cleaning import cleaning_audit, clean_quotes, quarantine_raw_records
 from safra.schemas import SUMMARY
 from safra.session import checkpoint_root
 from safra.sources.snapshots import read_snapshot, write_snapshot
@@ -33,6 +34,10 @@ def audit_path(root: str, snapshot_id: str) -> str:
     return f"{root.rstrip('/')}/audit/{snapshot_id}"
 
 
+def quarantine_path(root: str, snapshot_id: str) -> str:
+    return f"{root.rstrip('/')}/quarantine/{snapshot_id}"
+
+
 def raw_to_curated(raw: DataFrame, root: str, snapshot_id: str) -> DataFrame:
     """Clean ``raw`` into snapshot ``snapshot_id`` and refresh the curated summary.
 
@@ -46,6 +51,7 @@ def raw_to_curated(raw: DataFrame, root: str, snapshot_id: str) -> DataFrame:
         return spark.createDataFrame([], SUMMARY)
     write_snapshot(clean, processed_root(root), snapshot_id)
     cleaning_audit(raw, kept=clean).write.mode("errorifexists").parquet(audit_path(root, snapshot_id))
+    quarantine_raw_records(raw).write.mode("errorifexists").parquet(quarantine_path(root, snapshot_id))
     published = read_snapshot(spark, processed_root(root), snapshot_id)
     write_summary_csv(summarise(published), summary_path(root))
     return read_summary_csv(spark, summary_path(root))

@@ -14,6 +14,7 @@ from conftest import write_table
 PAGE_DDL = "page_id bigint, url string, content_type string, fetched_at timestamp_ntz, body binary"
 HOST = "https://boletins.agro-dados.example"
 
+# Listing and bulletin pages below are made up for the tests (invented host, places and prices).
 LISTING = """<html><body>
 <a href="/mercado/soja/boletim-1.html">Soja: preços</a>
 <a href="/mercado/milho/boletim-2.html"><b>Milho</b> e Soja</a>
