@@ -492,3 +492,13 @@ def exploratory_report(spark, base_dir):
     from safra.session import new_run_dir
     from safra.sources.first_available import read_first_available as first
     return run(first(spark, base_dir), new_run_dir(spark, "exploratory_report"))
+
+
+# ---- market monitoring -------------------------------------------------------------------------
+
+def price_volatility(spark, base_dir):
+    return trends.price_volatility(_q(spark, base_dir))
+
+
+def stale_regions(spark, base_dir, as_of=AS_OF, max_days: int = 90):
+    return regional.stale_regions(_q(spark, base_dir), as_of, max_days)

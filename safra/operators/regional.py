@@ -108,3 +108,22 @@ SELECT a.*, (a.mean_price / max(CASE WHEN macro_region = 'Centro-Oeste' THEN mea
              OVER (PARTITION BY product, month) - 1) * 100 AS gap_pct
 FROM a
 """
+
+
+def stale_regions(quotes: DataFrame, as_of, max_days: int = 90) -> DataFrame:
+    """Regions whose latest dated quote is more than ``max_days`` before ``as_of``: sources gone quiet."""
+    from safra.operators.filters import _date
+    dated = quotes.filter(F.col("region").isNotNull() & F.col("ref_date").isNotNull())
+    last = dated.groupBy("region").agg(F.max("ref_date").alias("last_ref_date"),
+                                       F.count(F.lit(1)).alias("n_quotes"))
+    days = F.datediff(_date(as_of), F.col("last_ref_date"))
+    return last.select("region", "last_ref_date", "n_quotes", days.alias("days_since")) \
+        .filter(F.col("days_since") > max_days)
+
+
+STALE_REGIONS_SQL = """
+SELECT region, max(ref_date) AS last_ref_date, count(*) AS n_quotes,
+       CAST(date_diff('day', max(ref_date), DATE '2026-12-31') AS INTEGER) AS days_since
+FROM quotes WHERE region IS NOT NULL AND ref_date IS NOT NULL
+GROUP BY region HAVING date_diff('day', max(ref_date), DATE '2026-12-31') > 90
+"""

@@ -254,3 +254,30 @@ SELECT p.product_a, p.product_b, CAST(p.lag AS INTEGER) AS lag, coalesce(s.n, 0)
        CASE WHEN s.n >= 3 AND s.vx > 0 AND s.vy > 0 THEN s.c / sqrt(s.vx * s.vy) END AS corr
 FROM pairs p LEFT JOIN stats s USING (product_a, product_b, lag)
 """
+
+
+def price_volatility(quotes: DataFrame) -> DataFrame:
+    """Rolling three-observed-month volatility of each product's monthly mean price.
+
+    Over the current and up to two earlier observed months: the mean and the
+    sample deviation of the monthly means and their ratio, the coefficient of
+    variation (null until two months are available or when the mean is zero).
+    """
+    monthly = monthly_means(quotes).select("product", "month", "mean_price")
+    w = Window.partitionBy("product").orderBy("month").rowsBetween(-2, 0)
+    rolled = monthly.select("product", "month", "mean_price", F.avg("mean_price").over(w).alias("rolling_mean"),
+                            F.stddev_samp("mean_price").over(w).alias("rolling_sd"))
+    return rolled.withColumn("cv", F.try_divide(F.col("rolling_sd"), F.col("rolling_mean")))
+
+
+PRICE_VOLATILITY_SQL = """
+WITH monthly AS (
+  SELECT product, CAST(date_trunc('month', ref_date) AS DATE) AS month,
+         CAST(sum(price) AS DOUBLE) / count(*) AS mean_price
+  FROM quotes WHERE price > 0 AND ref_date IS NOT NULL GROUP BY 1, 2),
+rolled AS (
+  SELECT product, month, mean_price,
+         avg(mean_price) OVER w AS rolling_mean, stddev_samp(mean_price) OVER w AS rolling_sd
+  FROM monthly WINDOW w AS (PARTITION BY product ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))
+SELECT *, CASE WHEN rolling_mean <> 0 THEN rolling_sd / rolling_mean END AS cv FROM rolled
+"""

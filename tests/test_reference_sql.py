@@ -33,6 +33,8 @@ CASES = {
     "monthly_coverage_gaps": trends.MONTHLY_COVERAGE_GAPS_SQL,
     "product_price_trend": trends.PRODUCT_PRICE_TREND_SQL,
     "lagged_product_correlation": trends.LAGGED_PRODUCT_CORRELATION_SQL,
+    "price_volatility": trends.PRICE_VOLATILITY_SQL,
+    "stale_regions": regional.STALE_REGIONS_SQL,
     "iqr_fences": distribution.IQR_FENCES_SQL,
     "iqr_outliers": distribution.IQR_OUTLIERS_SQL,
     "box_stats_by_product": distribution.BOX_STATS_BY_PRODUCT_SQL,
