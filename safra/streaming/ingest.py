@@ -41,13 +41,29 @@ def existing_quotes(spark: SparkSession, base_quotes: str, root: str, batch_id:
     return base.unionByName(appended)
 
 
+def _max_id_before(spark: SparkSession, base_quotes: str, root: str, batch_id: int) -> int:
+    """Greatest quote id before ``batch_id``, kept as a one-row version per batch (one base scan in all)."""
+    prev = v.latest_before(spark, f"{root}/max_id", batch_id)
+    if prev is not None:
+        return v.read_version(spark, f"{root}/max_id", prev).first()["max_id"]
+    return spark.read.parquet(base_quotes).agg(F.max("quote_id")).first()[0] or 0
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, base_quotes: str, root: str) -> None:
     spark = batch.sparkSession
     raw = batch.select("file_name", "file_pos", "record").checkpoint(eager=True)
     v.write_version(quarantine_raw_records(raw), f"{root}/quarantine", batch_id)
-    clean = clean_quotes(raw).filter(F.col("product").isNotNull()).drop("file_name", "file_pos")
+    clean = clean_quotes(raw).filter(F.col("product").isNotNull()).drop("file_name", "file_pos") \
+        .checkpoint(eager=True)
     keys = bounded_small_side(clean.select(*KEY_COLUMNS))
+    # Only quotes dated within the batch's range (or undated) can share a key with it; the range
+    # reaches the Parquet scan, so date-sorted files skip most row groups.
+    lo, hi = clean.agg(F.min("ref_date"), F.max("ref_date")).first()
     existing = existing_quotes(spark, base_quotes, root, batch_id)
+    if lo is not None:
+        existing = existing.filter(F.col("ref_date").isNull() | F.col("ref_date").between(lo, hi))
+    else:
+        existing = existing.filter(F.col("ref_date").isNull())
     cond = None
     for c in KEY_COLUMNS:
         term = existing[c].eqNullSafe(keys[c])
@@ -58,9 +74,12 @@ def ingest_batch(batch: DataFrame, batch_id: int, base_quotes: str, root: str) -
         term = clean[c].eqNullSafe(seen[c])
         seen_cond = term if seen_cond is None else seen_cond & term
     fresh = clean.join(seen, seen_cond, "left_anti")
-    max_id = existing.agg(F.max("quote_id")).first()[0]
-    rows = with_dense_ids(fresh, "quote_id", max_id or 0).select(*QUOTE_COLUMNS)
+    max_id = _max_id_before(spark, base_quotes, root, batch_id)
+    rows = with_dense_ids(fresh, "quote_id", max_id).select(*QUOTE_COLUMNS)
     v.write_version(rows, f"{root}/appended", batch_id)
+    new_max = v.read_version(spark, f"{root}/appended", batch_id).agg(F.max("quote_id")).first()[0]
+    v.write_version(spark.createDataFrame([(max(max_id, new_max or 0),)], "max_id bigint"),
+                    f"{root}/max_id", batch_id)
 
 
 def start(raw: DataFrame, base_quotes: str, root: str, checkpoint: str, available_now: bool = True):
