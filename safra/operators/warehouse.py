@@ -118,12 +118,15 @@ def check_constraints(quotes: DataFrame, commodity_dim: DataFrame, region_dim: D
                                       F.col(id_col).cast("bigint").alias("row_id"))
 
     q = quotes
-    length_rules = [
-        rule(q, "quotes", "product_length", F.char_length("product") > 100, "quote_id"),
-        rule(q, "quotes", "region_length", F.char_length("region") > 150, "quote_id"),
-        rule(q, "quotes", "unit_length", F.char_length("unit") > 30, "quote_id"),
-        rule(q, "quotes", "undated", F.col("ref_date").isNull(), "quote_id"),
-    ]
+    # Row-level rules in one scan: each quote yields the names of the rules it breaks.
+    row_checks = F.array(
+        F.when(F.char_length("product") > 100, F.lit("product_length")),
+        F.when(F.char_length("region") > 150, F.lit("region_length")),
+        F.when(F.char_length("unit") > 30, F.lit("unit_length")),
+        F.when(F.col("ref_date").isNull(), F.lit("undated")))
+    broken = q.select("quote_id", F.explode(F.filter(row_checks, lambda r: r.isNotNull())).alias("rule"))
+    length_rules = [broken.select(F.lit("quotes").alias("table_name"), "rule",
+                                  F.col("quote_id").cast("bigint").alias("row_id"))]
     full = q.filter(F.col("product").isNotNull() & F.col("region").isNotNull()
                     & F.col("ref_date").isNotNull() & F.col("price").isNotNull())
     dup_keys = full.groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
