@@ -39,3 +39,14 @@ def test_result_does_not_depend_on_partitioning(spark, sf001):
     a = trends.monthly_price_change(q)
     b = trends.monthly_price_change(q.repartition(7, F.col("region")))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_join_beyond_the_broadcast_bound_gives_the_same_rows(spark, sf001):
+    from safra.operators.aggregates import product_sigma
+    from safra.operators.joins import join_small
+    q = spark.read.parquet(f"{sf001}/quotes.parquet")
+    stats = product_sigma(q).select("product", "mean_price")
+    small = join_small(q, stats, "product")
+    large = join_small(q, stats, "product", max_rows=0)
+    assert "BroadcastHashJoin" in plan(small)
+    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
