@@ -280,14 +280,15 @@ b AS (
          CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi,
          avg(x) AS mean_price, quantile_cont(x, 0.5) AS median_price
   FROM p HAVING count(*) > 0),
-bins AS (SELECT unnest(range(1, 31)) AS bin),
+bins AS (SELECT unnest(range(1, 31)) AS bin, lo, hi, mean_price, median_price FROM b),
 c AS (
-  SELECT least(CAST(floor((x - lo) / ((hi - lo) / 30)) AS INTEGER) + 1, 30) AS bin, count(*) AS n
-  FROM p, b GROUP BY 1)
+  SELECT least(CAST(floor((x - (SELECT lo FROM b)) / (((SELECT hi FROM b) - (SELECT lo FROM b)) / 30))
+               AS INTEGER) + 1, 30) AS bin, count(*) AS n
+  FROM p GROUP BY 1)
 SELECT CAST(bins.bin AS INTEGER) AS bin, lo + (bins.bin - 1) * ((hi - lo) / 30) AS lower,
        CASE WHEN bins.bin = 30 THEN hi ELSE lo + bins.bin * ((hi - lo) / 30) END AS upper,
        coalesce(c.n, 0) AS n, mean_price, median_price
-FROM bins CROSS JOIN b LEFT JOIN c ON c.bin = bins.bin
+FROM bins LEFT JOIN c ON c.bin = bins.bin
 """
 
 LATE_ARRIVAL_PROFILE_SQL = """

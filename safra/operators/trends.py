@@ -237,11 +237,11 @@ WITH monthly AS (
   SELECT product, CAST(date_trunc('month', ref_date) AS DATE) AS month,
          CAST(sum(price) AS DOUBLE) / count(*) AS m
   FROM quotes WHERE price > 0 AND ref_date IS NOT NULL GROUP BY 1, 2),
-products AS (SELECT DISTINCT product FROM monthly),
-lags AS (SELECT unnest([0, 1, 2]) AS lag),
+product_set AS (SELECT list(DISTINCT product) AS ps FROM monthly),
+firsts AS (SELECT unnest(ps) AS product_a, ps FROM product_set),
 pairs AS (
-  SELECT a.product AS product_a, b.product AS product_b, l.lag
-  FROM products a, products b, lags l WHERE a.product <> b.product),
+  SELECT product_a, product_b, unnest([0, 1, 2]) AS lag
+  FROM (SELECT product_a, unnest(ps) AS product_b FROM firsts) WHERE product_a <> product_b),
 paired AS (
   SELECT p.product_a, p.product_b, p.lag, x.m AS x, y.m AS y
   FROM pairs p
