@@ -16,9 +16,14 @@ from pyspark.sql import DataFrame
 from safra.session import checkpoint_root
 
 
+# Inputs with at most this many splits (a few row groups, at most a few GB) count as small.
+SMALL_SPLITS = 16
+
+
 def spread(df: DataFrame) -> DataFrame:
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    splits = df.rdd.getNumPartitions()
+    if splits < target and splits <= SMALL_SPLITS:
         checkpoint_root(df.sparkSession)
         return df.repartition(target).checkpoint(eager=True)
     return df

@@ -122,3 +122,11 @@ def test_ingest_stream_appends_once(spark, sf001, tmp_path):
     assert appended.select("quote_id").distinct().count() == appended.count()
     assert appended.agg(F.min("quote_id")).first()[0] > quotes.agg(F.max("quote_id")).first()[0]
     assert ingest.quarantined(spark, root).count() == cleaning.quarantine_raw_records(raw).count()
+
+
+def test_prior_flags_with_tiny_chunks(spark, sf001, monkeypatch):
+    # chunks of 3 ids and chunks of chunks of 9 ids exercise every prefix level on small data
+    monkeypatch.setattr(anomaly_flags, "CHUNK_IDS", 3)
+    quotes = spark.read.parquet(f"{sf001}/quotes.parquet")
+    got = sorted((r["quote_id"], r["anomaly"], r["prior_n"]) for r in anomaly_flags.prior_flags(quotes).collect())
+    assert got == brute_force_flags(quotes.collect())
