@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, filters, aggregates, trends, distributions, rankings, warehouse, pages."""
