@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safra.operators import aggregates, distribution, filters, rankings, trends
+from safra.operators.ids import with_dense_ids
 
 
 def _write_views(spark: SparkSession, views: dict[str, DataFrame], out: str) -> DataFrame:
@@ -44,8 +45,8 @@ def dashboard_views(quotes: DataFrame, out: str, term: str | None = None, produc
 def exploratory_report(data: DataFrame, out: str, histogram_product: str = "soja") -> DataFrame:
     """Descriptive statistics, IQR outliers, box plot, histogram and price-versus-activity tables."""
     spark = data.sparkSession
-    quotes = data.withColumn("quote_id", F.monotonically_increasing_id()) if "quote_id" not in data.columns \
-        else data
+    # Sources without ids (snapshots, raw records) get dense ids fixed by materialisation.
+    quotes = with_dense_ids(data, "quote_id", 0) if "quote_id" not in data.columns else data
     quotes = quotes.withColumn("price", F.col("price").cast("decimal(12,2)"))
     views = {
         "describe_prices": aggregates.describe_prices(quotes),
