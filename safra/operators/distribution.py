@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from safra.operators.filters import positive_prices
-from safra.operators.joins import bounded_small_side, join_small
+from safra.operators.joins import BROADCAST_MAX_ROWS, bounded_small_side, join_small
 from safra.session import checkpoint_root
 
 def _price():
@@ -163,39 +163,83 @@ def _moments(h: DataFrame) -> DataFrame:
                       F.when(var.isNotNull(), F.sqrt(F.greatest(var, F.lit(0.0))) / 100.0).alias("s"))
 
 
-def iterative_sigma_clipping(quotes: DataFrame, k: float = 3.0, max_rounds: int = 20) -> DataFrame:
+def _kept_moments(hist: DataFrame, live: DataFrame, k: float, small_live: bool) -> DataFrame:
+    """Moments of each live product's prices lying within ``k`` deviations of all its listed bounds.
+
+    ``live`` is broadcast only when ``small_live`` says its size is proven small.
+    """
+    price = F.col("c").cast("double") / 100.0
+    live = live.withColumnRenamed("product", "_p")
+    kept = hist.join(F.broadcast(live) if small_live else live,
+                     F.col("product").eqNullSafe(F.col("_p"))).filter(
+        F.forall("_b", lambda b: F.abs(price - b["m"]) <= k * b["s"]))
+    return _moments(kept.select("product", "c", "w"))
+
+
+def iterative_sigma_clipping(quotes: DataFrame, k: float = 3.0, max_rounds: int = 20,
+                             max_products: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Per product, repeatedly drop positive prices more than ``k`` sample deviations from the mean.
 
     Only the multiset of prices matters, so the quotes are reduced once to
     (product, price in cents, count). The kept set after a round is the prices
-    within ``k`` deviations of every earlier round's mean, so the state keeps
-    the list of (mean, deviation) pairs per product (a table of products) and
-    each round is a single aggregation of the compact table against it, with
-    exact integer sums. A product stops when a round removes nothing, its
-    deviation is null or zero, or after ``max_rounds`` rounds.
+    within ``k`` deviations of every earlier round's mean, so the state is the
+    list of (mean, deviation) pairs per product and each round is a single
+    aggregation of the compact table against it, with exact integer sums. A
+    product stops when a round removes nothing, its deviation is null or zero,
+    or after ``max_rounds`` rounds.
+
+    When the number of products is within ``max_products`` (checked by a
+    bounded read), the per-product state is small and stays on the driver, so a
+    round costs one aggregation; beyond it the state is a checkpointed table.
     """
-    checkpoint_root(quotes.sparkSession)
+    spark = quotes.sparkSession
+    checkpoint_root(spark)
     cents = (F.col("price") * 100).cast("decimal(38,0)")
     hist = positive_prices(quotes).groupBy("product", cents.alias("c")) \
         .agg(F.count(F.lit(1)).alias("w")).checkpoint(eager=True)
-    first = bounded_small_side(_moments(hist))
+    first = _moments(hist).limit(max_products + 1).collect()
+    if len(first) > max_products:
+        return _clip_with_table_state(hist, k, max_rounds)
+    state = {r["product"]: {"n_initial": r["n"], "n": r["n"], "m": r["m"], "s": r["s"], "rounds": 0,
+                            "bounds": []} for r in first}
+    active = {p for p, v in state.items() if v["s"]}
+    live_type = "product string, _b array<struct<m:double,s:double>>"
+    for _ in range(max_rounds):
+        if not active:
+            break
+        live = spark.createDataFrame(
+            [(p, state[p]["bounds"] + [(state[p]["m"], state[p]["s"])]) for p in active], live_type)
+        new = {r["product"]: r for r in _kept_moments(hist, live, k, True).collect()}
+        for p in list(active):
+            r, v = new.get(p), state[p]
+            if r is None or r["n"] >= v["n"]:
+                active.discard(p)
+                continue
+            v["bounds"].append((v["m"], v["s"]))
+            v.update(n=r["n"], m=r["m"], s=r["s"], rounds=v["rounds"] + 1)
+            if not r["s"]:
+                active.discard(p)
+    return spark.createDataFrame(
+        [(p, v["n_initial"], v["n"], v["rounds"], v["m"], v["s"]) for p, v in state.items()],
+        "product string, n_initial bigint, n_kept bigint, rounds int, mean_price double, sd_price double")
+
+
+def _clip_with_table_state(hist: DataFrame, k: float, max_rounds: int) -> DataFrame:
+    """Sigma clipping with the per-product state kept as a checkpointed table, for many products."""
+    first = _moments(hist).checkpoint(eager=True)
     usable = F.col("s").isNotNull() & (F.col("s") > 0)
     bound_type = "array<struct<m:double,s:double>>"
     state = first.select("product", F.col("n").alias("n_initial"), "n", "m", "s", F.lit(0).alias("rounds"),
-                         usable.alias("active"), F.lit(None).cast(bound_type).alias("bounds")) \
-        .withColumn("bounds", F.array().cast(bound_type)).checkpoint(eager=True)
-    price = F.col("c").cast("double") / 100.0
+                         usable.alias("active"), F.array().cast(bound_type).alias("bounds")).checkpoint(eager=True)
     for _ in range(max_rounds):
         if state.filter("active").isEmpty():
             break
         live = state.filter("active").select(
             "product", F.concat("bounds", F.array(F.struct("m", "s"))).alias("_b"))
-        kept = hist.join(F.broadcast(live), "product").filter(
-            F.forall("_b", lambda b: F.abs(price - b["m"]) <= k * b["s"]))
-        new = _moments(kept.select("product", "c", "w")).select(
-            "product", F.col("n").alias("n2"), F.col("m").alias("m2"), F.col("s").alias("s2"))
+        new = _kept_moments(hist, live, k, False).select(
+            F.col("product").alias("_p"), F.col("n").alias("n2"), F.col("m").alias("m2"), F.col("s").alias("s2"))
         removed = F.col("active") & F.col("n2").isNotNull() & (F.col("n2") < F.col("n"))
-        state = state.join(F.broadcast(new), "product", "left").select(
+        state = state.join(new, F.col("product").eqNullSafe(F.col("_p")), "left").select(
             "product", "n_initial",
             F.when(removed, F.col("n2")).otherwise(F.col("n")).alias("n"),
             F.when(removed, F.col("m2")).otherwise(F.col("m")).alias("m"),

@@ -145,3 +145,11 @@ def test_latest_page_versions(spark, sf001):
         g = got[url]
         assert (g["page_id"], g["n_fetches"]) == (fetches[-1]["page_id"], len(fetches))
         assert g["changed"] == (None if len(fetches) == 1 else bytes(fetches[-1]["body"]) != bytes(fetches[-2]["body"]))
+
+
+def test_iterative_sigma_clipping_table_state_agrees(spark, odd):
+    from safra.operators.distribution import iterative_sigma_clipping
+    quotes = spark.read.parquet(f"{odd}/quotes.parquet")
+    small = {r["product"]: r for r in iterative_sigma_clipping(quotes).collect()}
+    many = {r["product"]: r for r in iterative_sigma_clipping(quotes, max_products=1).collect()}
+    assert small == many
