@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from safra.functions.dates import month_start
 from safra.functions.decimals import cents, mean_price
+from safra.operators.joins import bounded_small_side
 from safra.operators.trends import changes_from_monthly
 from safra.streaming import versions as v
 
@@ -54,7 +55,7 @@ def merge_batch(updated: DataFrame, batch_id: int, root: str) -> None:
     touched = updated.select("product", "month").unionByName(
         updated.select("product", F.add_months("month", 1).alias("month")))
     emitted = v.read_version(spark, changes_root, batch_id).join(
-        F.broadcast(touched.distinct()), ["product", "month"], "left_semi")
+        bounded_small_side(touched.distinct()), ["product", "month"], "left_semi")
     v.write_version(emitted, emitted_root, batch_id)
 
 
