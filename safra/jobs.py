@@ -502,3 +502,7 @@ def price_volatility(spark, base_dir):
 
 def stale_regions(spark, base_dir, as_of=AS_OF, max_days: int = 90):
     return regional.stale_regions(_q(spark, base_dir), as_of, max_days)
+
+
+def regional_price_rank(spark, base_dir):
+    return regional.regional_price_rank(_q(spark, base_dir))

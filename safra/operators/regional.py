@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from safra.functions.dates import month_start
-from safra.functions.decimals import cents
+from safra.functions.decimals import cents, mean_price
 from safra.functions.regions import PRODUCING_REGION, macro_region
 from safra.functions.text import region_name, region_state
 from safra.operators.filters import valid_quotes
@@ -127,3 +127,36 @@ SELECT region, max(ref_date) AS last_ref_date, count(*) AS n_quotes,
 FROM quotes WHERE region IS NOT NULL AND ref_date IS NOT NULL
 GROUP BY region HAVING date_diff('day', max(ref_date), DATE '2026-12-31') > 90
 """
+
+
+def regional_price_rank(quotes: DataFrame) -> DataFrame:
+    """Each region's rank by monthly mean price within its product and month, 1 for the dearest market.
+
+    Means are exact half-up means of positive dated prices; regions tied on the
+    rounded mean share a rank. The window runs over the monthly aggregates, so a
+    partition holds at most one row per region of a product and month.
+    """
+    base = valid_quotes(quotes).filter(F.col("region").isNotNull() & (F.col("region") != "")) \
+        .select("product", month_start(F.col("ref_date")).alias("month"), "region", "price")
+    agg = base.groupBy("product", "month", "region").agg(
+        F.sum(cents(F.col("price"))).alias("_sum"), F.count(F.lit(1)).alias("n_quotes"))
+    means = agg.select("product", "month", "region", "n_quotes",
+                       mean_price("_sum", "n_quotes").alias("mean_price"))
+    market = Window.partitionBy("product", "month")
+    return means.select("product", "month", "region", "n_quotes", "mean_price",
+                        F.rank().over(market.orderBy(F.desc("mean_price"))).cast("int").alias("price_rank"),
+                        F.count(F.lit(1)).over(market).alias("n_regions"))
+
+
+REGIONAL_PRICE_RANK_SQL = """
+WITH a AS (
+  SELECT product, CAST(date_trunc('month', ref_date) AS DATE) AS month, region, count(*) AS n_quotes,
+         CAST(sign(sum(price)) * CAST((2 * abs(CAST(sum(price) * 100 AS HUGEINT)) + count(*))
+              // (2 * count(*)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(12,2)) AS mean_price
+  FROM quotes WHERE price > 0 AND ref_date IS NOT NULL AND region IS NOT NULL AND region <> ''
+  GROUP BY 1, 2, 3)
+SELECT product, month, region, n_quotes, mean_price,
+       CAST(rank() OVER (PARTITION BY product, month ORDER BY mean_price DESC) AS INTEGER) AS price_rank,
+       count(*) OVER (PARTITION BY product, month) AS n_regions
+FROM a
+"""

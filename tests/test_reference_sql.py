@@ -35,6 +35,7 @@ CASES = {
     "lagged_product_correlation": trends.LAGGED_PRODUCT_CORRELATION_SQL,
     "price_volatility": trends.PRICE_VOLATILITY_SQL,
     "stale_regions": regional.STALE_REGIONS_SQL,
+    "regional_price_rank": regional.REGIONAL_PRICE_RANK_SQL,
     "iqr_fences": distribution.IQR_FENCES_SQL,
     "iqr_outliers": distribution.IQR_OUTLIERS_SQL,
     "box_stats_by_product": distribution.BOX_STATS_BY_PRODUCT_SQL,
