@@ -25,7 +25,7 @@ from safra.llm.license_texts import templates
 #: Every wording has one of these; blocks without them are not compressed.
 CUES = r"licen[cs]e|redistribut|permission|public domain|\b(?:cc0|cc[ -]by|[al]?gpl)"
 #: Characters kept on either side of a cue; longer wordings have several cues.
-AROUND = 320
+AROUND = 640
 #: Wordings compared word by word, best compression first.
 COMPARED = 12
 LEAST_SAVED = 0.15
