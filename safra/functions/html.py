@@ -30,6 +30,9 @@ VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
              "source", "track", "wbr"}
 RAW_TEXT_TAGS = {"script", "style"}
 CELL_TAGS = {"td", "th"}
+# Elements that the next one of their kind closes, unless one of these lies between.
+CLOSED_BY_NEXT = {"p": {"td", "th", "li", "div", "table", "caption"}, "li": {"ul", "ol", "table"}}
+MAX_SPAN = 2**31 - 1
 
 PAGE_STRUCTURE = T.StructType([
     T.StructField("anchors", T.ArrayType(T.StructType([
@@ -72,6 +75,8 @@ class _TreeBuilder(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if self.skip:
             return
+        if tag in CLOSED_BY_NEXT:
+            self._close_until({tag}, CLOSED_BY_NEXT[tag])
         if tag in CELL_TAGS:
             while self._close_until(CELL_TAGS, {"tr", "table"}):
                 pass
@@ -80,6 +85,7 @@ class _TreeBuilder(HTMLParser):
                 pass
         if tag in RAW_TEXT_TAGS:
             self.skip = 1
+            self._part_text()
             return
         node = _Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.cur)
         self.cur.children.append(node)
@@ -105,16 +111,36 @@ class _TreeBuilder(HTMLParser):
             node = node.parent
 
     def handle_data(self, data):
+        """The parser hands over one text node in several pieces; they belong together."""
+        children = self.cur.children
+        if self.skip:
+            return
+        if children and isinstance(children[-1], str):
+            children[-1] += data
+        else:
+            children.append(data)
+
+    def _part_text(self):
+        """Keep text before and after this place apart."""
+        self.cur.children.append(_Node("#gap", {}, self.cur))
+
+    def handle_comment(self, data):
         if not self.skip:
-            self.cur.children.append(data)
+            self._part_text()
 
 
-def _descendants(node, tag):
-    for child in node.children:
+def _inside(node):
+    """All elements and texts below ``node`` in document order, without recursion, as pages may nest without end."""
+    waiting = list(reversed(node.children))
+    while waiting:
+        child = waiting.pop()
+        yield child
         if isinstance(child, _Node):
-            if child.tag == tag:
-                yield child
-            yield from _descendants(child, tag)
+            waiting.extend(reversed(child.children))
+
+
+def _descendants(node, tag):
+    return (child for child in _inside(node) if isinstance(child, _Node) and child.tag == tag)
 
 
 def _first(node, tag):
@@ -122,23 +148,13 @@ def _first(node, tag):
 
 
 def element_text(node) -> str:
-    parts = []
-
-    def walk(n):
-        for child in n.children:
-            if isinstance(child, str):
-                s = child.strip()
-                if s:
-                    parts.append(s)
-            else:
-                walk(child)
-    walk(node)
-    return "".join(parts)
+    return "".join(child.strip() for child in _inside(node) if isinstance(child, str))
 
 
 def _span(cell) -> int:
     try:
-        return max(0, int(str(cell.attrs.get("colspan", "1")).strip()))
+        span = max(0, int(str(cell.attrs.get("colspan", "1")).strip()))
+        return span if span <= MAX_SPAN else 1
     except ValueError:
         return 1
 
@@ -175,11 +191,7 @@ def page_structure(html: str | None) -> dict | None:
 
 
 def _cells(tr):
-    for child in tr.children:
-        if isinstance(child, _Node):
-            if child.tag in CELL_TAGS:
-                yield child
-            yield from _cells(child)
+    return (child for child in _inside(tr) if isinstance(child, _Node) and child.tag in CELL_TAGS)
 
 
 @F.pandas_udf(PAGE_STRUCTURE)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from safra import tables
-from safra.operators import aggregates, anomalies, cleaning, distribution, filters, rankings, regional, trends
+from safra.operators import aggregates, anomalies, cleaning, distribution, filters, history, market, rankings, regional, trends
 from safra.sources import raw_json
 
 # Report date of the trailing-year figures and forecasts.
@@ -506,3 +506,30 @@ def stale_regions(spark, base_dir, as_of=AS_OF, max_days: int = 90):
 
 def regional_price_rank(spark, base_dir):
     return regional.regional_price_rank(_q(spark, base_dir))
+
+
+# ---- markets and history ------------------------------------------------------------------------
+
+def price_volume_points(spark, base_dir):
+    return market.price_volume_points(tables.read_table(spark, base_dir, "traded_prices"), tables.commodity_dim(spark, base_dir))
+
+
+def volume_weighted_prices(spark, base_dir):
+    return market.volume_weighted_prices(tables.read_table(spark, base_dir, "traded_prices"), tables.commodity_dim(spark, base_dir),
+                                         tables.region_dim(spark, base_dir))
+
+
+def matched_region_index(spark, base_dir):
+    return market.matched_region_index(_q(spark, base_dir))
+
+
+def state_arbitrage(spark, base_dir):
+    return market.state_arbitrage(_q(spark, base_dir))
+
+
+def snapshot_history(spark, base_dir):
+    return history.snapshot_history(tables.processed_snapshots(spark, base_dir))
+
+
+def reconcile_layers(spark, base_dir):
+    return history.reconcile_layers(cleaning.clean_quotes(tables.raw_quotes(spark, base_dir)), tables.processed_snapshots(spark, base_dir), _q(spark, base_dir))

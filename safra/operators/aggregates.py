@@ -68,14 +68,17 @@ def product_sigma(quotes: DataFrame) -> DataFrame:
 def describe_prices(quotes: DataFrame) -> DataFrame:
     """Count, mean, median, sample deviation, min and max of positive prices per product.
 
-    The median is exact; its aggregation buffer holds one entry per distinct
-    price of a product, which the cent resolution of prices bounds.
+    All figures come from the number of quotes at each price, with exact sums of cents.
     """
-    p = F.col("price").cast("double")
-    return positive_prices(quotes).groupBy("product").agg(
-        F.count(F.lit(1)).alias("n_quotes"), F.avg(p).alias("mean_price"),
-        F.percentile(p, 0.5).alias("median_price"), F.stddev_samp(p).alias("sd_price"),
-        F.min(p).alias("min_price"), F.max(p).alias("max_price"))
+    p, n = F.col("price").cast("double"), F.col("n")
+    c = (F.col("price") * 100).cast("decimal(20,0)")
+    counted = positive_prices(quotes).groupBy("product", "price").agg(F.count(F.lit(1)).alias("n"))
+    total = counted.groupBy("product").agg(
+        F.sum("n").alias("n_quotes"), F.sum(c * n).cast("double").alias("s1"), F.sum((c * c).cast("decimal(38,0)") * n).cast("double").alias("s2"),
+        F.percentile(p, 0.5, n).alias("median_price"), F.min(p).alias("min_price"), F.max(p).alias("max_price"))
+    variance = (F.col("s2") - F.col("s1") * F.col("s1") / F.col("n_quotes")) / (F.col("n_quotes") - 1)
+    return total.select("product", "n_quotes", (F.col("s1") / F.col("n_quotes") / 100).alias("mean_price"), "median_price",
+                        F.when(F.col("n_quotes") > 1, F.sqrt(F.greatest(variance, F.lit(0.0))) / 100).alias("sd_price"), "min_price", "max_price")
 
 
 def latest_snapshot_rows(snapshots: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ map-side (a key repeated in many files collapses before the exchange).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from safra.functions.dates import clean_date_text, iso_date_text
@@ -69,7 +69,12 @@ def cleaned_records(raw: DataFrame) -> DataFrame:
         clean_date_text(F.col("data_referencia")).alias("ref_date"),
         _price(f).alias("price"),
         F.col("unidade").alias("unit"),
-        F.col("data_coleta").try_cast("timestamp_ntz").alias("collected_at"))
+        iso_date_time(F.col("data_coleta")).alias("collected_at"))
+
+
+def iso_date_time(text: Column) -> Column:
+    """An ISO date-time without a zone; anything else, dates alone included, is null."""
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?$"), text.try_cast("timestamp_ntz"))
 
 
 def drop_missing_prices(raw: DataFrame) -> DataFrame:

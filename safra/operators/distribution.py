@@ -1,9 +1,9 @@
 """Price distributions: quartile fences, outliers, box-plot figures,
 histograms, iterative sigma clipping and arrival lateness.
 
-Exact quartiles use Spark's ``percentile``, whose buffer keeps one counter per
-distinct value and merges map-side, so a product's state is bounded by its
-distinct prices (cent resolution), not by its row count. Figures are then
+Exact quartiles count the rows of each price first, spread over all tasks, and
+then take ``percentile`` over the counted prices, of which a product has far fewer
+than rows. Figures are then
 joined back to the quotes through a size-checked broadcast.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from safra.operators.filters import positive_prices
-from safra.operators.joins import BROADCAST_MAX_ROWS, bounded_small_side, join_small
+from safra.operators.joins import bounded_small_side, join_small
 from safra.session import checkpoint_root
 
 def _price():
@@ -21,19 +21,21 @@ def _price():
 
 
 def _quartiles(df: DataFrame, keys: list[str], probs=(0.25, 0.5, 0.75)) -> DataFrame:
-    q = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_quotes"),
-                              F.percentile(_price(), list(probs)).alias("_q"))
-    return q
+    counted = df.groupBy(*keys, "price").agg(F.count(F.lit(1)).alias("n"))
+    return counted.groupBy(*keys).agg(F.sum("n").alias("n_quotes"), F.percentile(_price(), list(probs), F.col("n")).alias("_q"))
+
+
+def _fences(base: DataFrame) -> DataFrame:
+    """Linear-interpolated Q1 and Q3 per product and the fences 1.5 IQR beyond them."""
+    iqr = F.col("q3") - F.col("q1")
+    return _quartiles(base, ["product"], (0.25, 0.75)).select("product", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")) \
+        .withColumns({"lower_fence": F.col("q1") - 1.5 * iqr, "upper_fence": F.col("q3") + 1.5 * iqr})
 
 
 def iqr_fences(quotes: DataFrame) -> DataFrame:
     """Per product: linear-interpolated Q1 and Q3 of positive prices, 1.5 IQR fences, outlier count."""
     base = positive_prices(quotes)
-    fences = _quartiles(base, ["product"], (0.25, 0.75)).select(
-        "product", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
-    fences = fences.withColumn("lower_fence", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
-        .withColumn("upper_fence", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
-    fences = bounded_small_side(fences)
+    fences = bounded_small_side(_fences(base))
     outside = (_price() < F.col("lower_fence")) | (_price() > F.col("upper_fence"))
     counts = base.select("product", "price").join(fences, "product") \
         .groupBy("product").agg(F.count_if(outside).alias("n_outliers"))
@@ -44,8 +46,7 @@ def iqr_fences(quotes: DataFrame) -> DataFrame:
 def iqr_outliers(quotes: DataFrame) -> DataFrame:
     """Positive-price quotes strictly outside their product's IQR fences, with the side."""
     base = positive_prices(quotes)
-    fences = iqr_fences(quotes).select("product", "lower_fence", "upper_fence")
-    joined = join_small(base, fences, "product")
+    joined = join_small(base, _fences(base).select("product", "lower_fence", "upper_fence"), "product")
     side = F.when(_price() < F.col("lower_fence"), "low").when(_price() > F.col("upper_fence"), "high")
     return joined.withColumn("side", side).filter(F.col("side").isNotNull()) \
         .select("quote_id", "product", "region", "ref_date", "price", "side")
@@ -98,7 +99,8 @@ def _bounds(df: DataFrame):
 def histogram(df: DataFrame, bins: int, by_product: bool, lo: float, hi: float) -> DataFrame:
     """Equal-width bins over [lo, hi], empty bins included.
 
-    Bin b covers [lower, upper); the last bin also holds ``hi``. Equal bounds
+    Bin b covers [lower, upper); the last bin also holds ``hi``. Rows are dealt to
+    bins in whole cents, so a price on an edge never falls below it. Equal bounds
     widen to lo - 0.5 .. hi + 0.5. With ``by_product`` every non-null product
     gets the full set of bins.
     """
@@ -107,8 +109,9 @@ def histogram(df: DataFrame, bins: int, by_product: bool, lo: float, hi: float)
     width = (hi - lo) / bins
     keys = ["product"] if by_product else []
     src = df.filter(F.col("product").isNotNull()) if by_product else df
-    binned = src.select(*keys, F.least(F.floor((_price() - F.lit(lo)) / F.lit(width)).cast("int") + 1,
-                                       F.lit(bins)).alias("bin"))
+    low, high = round(lo * 100), round(hi * 100)
+    steps = (F.col("price") * 100).cast("bigint") - low
+    binned = src.select(*keys, F.least(F.floor(steps * bins / F.lit(high - low)).cast("int") + 1, F.lit(bins)).alias("bin"))
     counts = binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n"))
     bin_ids = F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")
     if by_product:
@@ -126,8 +129,9 @@ def histogram(df: DataFrame, bins: int, by_product: bool, lo: float, hi: float)
 def price_histogram(quotes: DataFrame, product: str = "soja", bins: int = 30) -> DataFrame:
     """Histogram of one product's positive prices with its mean and median on every row."""
     base = positive_prices(quotes).filter(F.col("product") == product).select("price")
-    centre = base.agg(F.min(_price()).alias("lo"), F.max(_price()).alias("hi"), F.avg(_price()).alias("mean"),
-                      F.percentile(_price(), 0.5).alias("median")).first()
+    counted = base.groupBy("price").agg(F.count(F.lit(1)).alias("n"))
+    centre = counted.agg(F.min(_price()).alias("lo"), F.max(_price()).alias("hi"), (F.sum(F.col("price") * F.col("n")).cast("double") / F.sum("n")).alias("mean"),
+                         F.percentile(_price(), 0.5, F.col("n")).alias("median")).first()
     if centre["lo"] is None:
         return base.sparkSession.createDataFrame(
             [], "bin int, lower double, upper double, n bigint, mean_price double, median_price double")
@@ -163,69 +167,31 @@ def _moments(h: DataFrame) -> DataFrame:
                       F.when(var.isNotNull(), F.sqrt(F.greatest(var, F.lit(0.0))) / 100.0).alias("s"))
 
 
-def _kept_moments(hist: DataFrame, live: DataFrame, k: float, small_live: bool) -> DataFrame:
-    """Moments of each live product's prices lying within ``k`` deviations of all its listed bounds.
-
-    ``live`` is broadcast only when ``small_live`` says its size is proven small.
-    """
+def _kept_moments(hist: DataFrame, live: DataFrame, k: float) -> DataFrame:
+    """Moments of each live product's prices lying within ``k`` deviations of all its listed bounds."""
     price = F.col("c").cast("double") / 100.0
     live = live.withColumnRenamed("product", "_p")
-    kept = hist.join(F.broadcast(live) if small_live else live,
+    kept = hist.join(live,
                      F.col("product").eqNullSafe(F.col("_p"))).filter(
         F.forall("_b", lambda b: F.abs(price - b["m"]) <= k * b["s"]))
     return _moments(kept.select("product", "c", "w"))
 
 
-def iterative_sigma_clipping(quotes: DataFrame, k: float = 3.0, max_rounds: int = 20,
-                             max_products: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def iterative_sigma_clipping(quotes: DataFrame, k: float = 3.0, max_rounds: int = 20) -> DataFrame:
     """Per product, repeatedly drop positive prices more than ``k`` sample deviations from the mean.
 
     Only the multiset of prices matters, so the quotes are reduced once to
     (product, price in cents, count). The kept set after a round is the prices
-    within ``k`` deviations of every earlier round's mean, so the state is the
-    list of (mean, deviation) pairs per product and each round is a single
+    within ``k`` deviations of every earlier round's mean, so the state is a table
+    of (mean, deviation) pairs per product and each round is a single
     aggregation of the compact table against it, with exact integer sums. A
     product stops when a round removes nothing, its deviation is null or zero,
     or after ``max_rounds`` rounds.
-
-    When the number of products is within ``max_products`` (checked by a
-    bounded read), the per-product state is small and stays on the driver, so a
-    round costs one aggregation; beyond it the state is a checkpointed table.
     """
-    spark = quotes.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(quotes.sparkSession)
     cents = (F.col("price") * 100).cast("decimal(38,0)")
     hist = positive_prices(quotes).groupBy("product", cents.alias("c")) \
         .agg(F.count(F.lit(1)).alias("w")).checkpoint(eager=True)
-    first = _moments(hist).limit(max_products + 1).collect()
-    if len(first) > max_products:
-        return _clip_with_table_state(hist, k, max_rounds)
-    state = {r["product"]: {"n_initial": r["n"], "n": r["n"], "m": r["m"], "s": r["s"], "rounds": 0,
-                            "bounds": []} for r in first}
-    active = {p for p, v in state.items() if v["s"]}
-    live_type = "product string, _b array<struct<m:double,s:double>>"
-    for _ in range(max_rounds):
-        if not active:
-            break
-        live = spark.createDataFrame(
-            [(p, state[p]["bounds"] + [(state[p]["m"], state[p]["s"])]) for p in active], live_type)
-        new = {r["product"]: r for r in _kept_moments(hist, live, k, True).collect()}
-        for p in list(active):
-            r, v = new.get(p), state[p]
-            if r is None or r["n"] >= v["n"]:
-                active.discard(p)
-                continue
-            v["bounds"].append((v["m"], v["s"]))
-            v.update(n=r["n"], m=r["m"], s=r["s"], rounds=v["rounds"] + 1)
-            if not r["s"]:
-                active.discard(p)
-    return spark.createDataFrame(
-        [(p, v["n_initial"], v["n"], v["rounds"], v["m"], v["s"]) for p, v in state.items()],
-        "product string, n_initial bigint, n_kept bigint, rounds int, mean_price double, sd_price double")
-
-
-def _clip_with_table_state(hist: DataFrame, k: float, max_rounds: int) -> DataFrame:
-    """Sigma clipping with the per-product state kept as a checkpointed table, for many products."""
     first = _moments(hist).checkpoint(eager=True)
     usable = F.col("s").isNotNull() & (F.col("s") > 0)
     bound_type = "array<struct<m:double,s:double>>"
@@ -236,7 +202,7 @@ def _clip_with_table_state(hist: DataFrame, k: float, max_rounds: int) -> DataFr
             break
         live = state.filter("active").select(
             "product", F.concat("bounds", F.array(F.struct("m", "s"))).alias("_b"))
-        new = _kept_moments(hist, live, k, False).select(
+        new = _kept_moments(hist, live, k).select(
             F.col("product").alias("_p"), F.col("n").alias("n2"), F.col("m").alias("m2"), F.col("s").alias("s2"))
         removed = F.col("active") & F.col("n2").isNotNull() & (F.col("n2") < F.col("n"))
         state = state.join(new, F.col("product").eqNullSafe(F.col("_p")), "left").select(
@@ -257,11 +223,14 @@ def late_arrival_profile(quotes: DataFrame) -> DataFrame:
     lag = F.datediff(F.to_date("collected_at"), F.col("ref_date"))
     base = quotes.filter(F.col("ref_date").isNotNull() & F.col("collected_at").isNotNull()) \
         .select("product", lag.alias("lag_days"))
-    pdisc = lambda p: F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY lag_days)").cast("int")
-    return base.groupBy("product").agg(
-        F.count(F.lit(1)).alias("n_quotes"), pdisc(0.5).alias("p50_days"), pdisc(0.9).alias("p90_days"),
-        pdisc(0.99).alias("p99_days"), F.max("lag_days").alias("max_days"),
-        (F.count_if(F.col("lag_days") > 30) / F.count(F.lit(1))).alias("share_over_30"))
+    counted = base.groupBy("product", "lag_days").agg(F.count(F.lit(1)).alias("n"))
+    up_to = Window.partitionBy("product").orderBy("lag_days")
+    counted = counted.withColumns({"_up_to": F.sum("n").over(up_to), "_all": F.sum("n").over(Window.partitionBy("product"))})
+    first_at = lambda p: F.min(F.when(F.col("_up_to") >= p * F.col("_all"), F.col("lag_days")))
+    return counted.groupBy("product").agg(
+        F.sum("n").alias("n_quotes"), first_at(0.5).alias("p50_days"), first_at(0.9).alias("p90_days"),
+        first_at(0.99).alias("p99_days"), F.max("lag_days").alias("max_days"),
+        (F.sum(F.when(F.col("lag_days") > 30, F.col("n")).otherwise(0)) / F.sum("n")).alias("share_over_30"))
 
 
 # Expected results as DuckDB SQL over the quote table, for tests of the figures above.
@@ -326,7 +295,7 @@ b AS (
   FROM p HAVING count(*) > 0),
 bins AS (SELECT unnest(range(1, 31)) AS bin, lo, hi, mean_price, median_price FROM b),
 c AS (
-  SELECT least(CAST(floor((x - (SELECT lo FROM b)) / (((SELECT hi FROM b) - (SELECT lo FROM b)) / 30))
+  SELECT least(CAST(round((x - (SELECT lo FROM b)) * 100) * 30 // round(((SELECT hi FROM b) - (SELECT lo FROM b)) * 100)
                AS INTEGER) + 1, 30) AS bin, count(*) AS n
   FROM p GROUP BY 1)
 SELECT CAST(bins.bin AS INTEGER) AS bin, lo + (bins.bin - 1) * ((hi - lo) / 30) AS lower,

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from safra.functions.decimals import cents
+
 
 def top_regions_by_count(quotes: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` non-null regions with most quotes, ties by region, rank 1 the busiest."""
@@ -15,9 +17,12 @@ def top_regions_by_count(quotes: DataFrame, k: int = 15) -> DataFrame:
 
 
 def top_regions_by_price(quotes: DataFrame, k: int = 15) -> DataFrame:
-    """The ``k`` regions with the highest mean price, ranked from lowest (1) to highest (k)."""
+    """The ``k`` regions with the highest mean price, ranked from lowest (1) to highest (k).
+
+    Means come from exact sums of cents, so regions with the same prices tie whatever their order.
+    """
     means = quotes.filter(F.col("region").isNotNull()).groupBy("region") \
-        .agg(F.avg(F.col("price").cast("double")).alias("mean_price"))
+        .agg((F.sum(cents(F.col("price"))) / F.count("price") / 100).cast("double").alias("mean_price"))
     top = means.orderBy(F.desc("mean_price"), F.asc("region")).limit(k)
     w = Window.orderBy(F.asc("mean_price"), F.desc("region"))
     return top.select("region", "mean_price", F.row_number().over(w).cast("int").alias("rank"))
@@ -45,7 +50,7 @@ FROM (SELECT region, count(*) AS n_quotes FROM quotes WHERE region IS NOT NULL G
 
 TOP_REGIONS_BY_PRICE_SQL = """
 SELECT region, mean_price, CAST(row_number() OVER (ORDER BY mean_price ASC, region DESC) AS INTEGER) AS rank
-FROM (SELECT region, avg(CAST(price AS DOUBLE)) AS mean_price FROM quotes WHERE region IS NOT NULL
+FROM (SELECT region, CAST(sum(CAST(price * 100 AS BIGINT)) AS DOUBLE) / count(*) / 100 AS mean_price FROM quotes WHERE region IS NOT NULL
       GROUP BY region ORDER BY mean_price DESC, region ASC LIMIT 15)
 """
 

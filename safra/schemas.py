@@ -36,23 +36,3 @@ RAW_QUOTES = T.StructType([
     T.StructField("file_pos", T.IntegerType()),
     T.StructField("record", T.StringType()),
 ])
-
-# One landed raw quote as the scraper writes it; preco is a number or text.
-RAW_RECORD_JSON = T.StructType([
-    T.StructField("produto", T.StringType()),
-    T.StructField("regiao", T.StringType()),
-    T.StructField("data_referencia", T.StringType()),
-    T.StructField("preco", T.DoubleType()),
-    T.StructField("unidade", T.StringType()),
-    T.StructField("data_coleta", T.StringType()),
-])
-
-FACT_PRICE = T.StructType([
-    T.StructField("product_id", T.LongType()),
-    T.StructField("region_id", T.LongType()),
-    T.StructField("ref_date", T.DateType()),
-    T.StructField("price", PRICE),
-    T.StructField("volume", VOLUME),
-    T.StructField("source", T.StringType()),
-    T.StructField("loaded_at", T.TimestampNTZType()),
-])

@@ -8,6 +8,11 @@ Records are parsed once into Spark's VARIANT and the fields are taken from it.
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +24,20 @@ PRICE_KEY = "preco"
 
 
 def parse_records(raw: DataFrame, record: str = "record") -> DataFrame:
-    """Add ``v`` (the parsed record) and ``is_object`` (valid JSON object) to landed rows."""
+    """Add ``v`` (the parsed record) and ``is_object`` (valid JSON object) to landed rows.
+
+    Spark's parser stops after the first value and accepts whatever follows. A record therefore
+    also has to parse as the only element of an array and as a member of an object, which text behind it
+    prevents. Of a repeated key the last value counts, as most JSON parsers have it; the session setting for that is
+    made here.
+    """
     from safra.operators.parallel import spread
-    v = F.try_parse_json(F.col(record))
-    return spread(raw).withColumn("v", v).withColumn(
-        "is_object", F.coalesce(F.schema_of_variant(F.col("v")).startswith("OBJECT"), F.lit(False)))
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.col(record)
+    alone = F.size(F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")) == 1
+    member = F.try_parse_json(F.concat(F.lit('{"r":'), text, F.lit("}"))).isNotNull()
+    is_object = F.schema_of_variant(F.col("v")).startswith("OBJECT") & alone & member
+    return spread(raw).withColumn("v", F.try_parse_json(text)).withColumn("is_object", F.coalesce(is_object, F.lit(False)))
 
 
 def field(name: str) -> Column:
@@ -60,29 +74,52 @@ def read_raw_json(raw: DataFrame) -> DataFrame:
         field("unidade").alias("unidade"), field("data_coleta").alias("data_coleta"))
 
 
+_SPACE = re.compile(r"[ \t\r\n]*")
+
+
+def split_records(text: str) -> list[str]:
+    """The records of a landed file, as written: the elements of a JSON array, or the non-empty lines of JSON Lines.
+
+    What follows the last readable element of a damaged array is a record of its own, so it can be set aside as invalid.
+    """
+    at = _SPACE.match(text).end()
+    if text[at:at + 1] != "[":
+        return [line for line in text.splitlines() if line.strip()]
+    records, decode = [], json.JSONDecoder().raw_decode
+    at = _SPACE.match(text, at + 1).end()
+    while text[at:at + 1] != "]":
+        try:
+            _, end = decode(text, at)
+            after = _SPACE.match(text, end).end()
+            if text[after:after + 1] not in (",", "]"):
+                raise ValueError("no comma")
+        except ValueError:
+            return [*records, text[at:] or "["]
+        records.append(text[at:end])
+        at = _SPACE.match(text, after + 1).end() if text[after] == "," else after
+    return records
+
+
+def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for name, path, text in zip(*batch.columns, strict=True):
+            records = split_records(text.as_py())
+            for first in range(0, len(records), 10_000):
+                part = records[first:first + 10_000]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([name.as_py()] * len(part), pa.string()), pa.array(range(first, first + len(part)), pa.int32()),
+                    pa.array(part, pa.string()), pa.array([path.as_py()] * len(part), pa.string())], names=["file_name", "file_pos", "record", "_path"])
+
+
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     """Landed JSON files under ``path`` as (file_name, file_pos, record) rows.
 
-    Accepts files holding one JSON array of records and JSON Lines files. Only
-    ``.json`` files count; a folder without any gives no rows. Each file is
-    read whole (bulletins are small) and split into records in the executors.
+    Accepts files holding one JSON array of records and JSON Lines files. Only ``.json`` files count; a folder
+    without any gives no rows. An executor reads each file as one text, up to Spark's 2 GB for a value, and splits it.
     """
     files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json") \
-        .text(path, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"),
-                                           F.col("_metadata.file_path").alias("_path"), "value")
-    as_array = F.try_variant_get(F.try_parse_json(F.col("value")), "$", "array<variant>")
-    lines = F.filter(F.split(F.col("value"), "\r?\n"), lambda s: F.trim(s) != "")
-    records = files.select(
-        "file_name", "_path",
-        F.when(F.ltrim(F.col("value")).startswith("["), F.transform(as_array, lambda x: F.to_json(x)))
-        .otherwise(lines).alias("_records"))
-    return records.select("file_name", "_path", F.posexplode("_records").alias("file_pos", "record")) \
-        .select("file_name", F.col("file_pos").cast("int"), "record", "_path")
-
-
-def landed_file_names(path_col: Column) -> Column:
-    """Base name of a landed file path."""
-    return F.regexp_extract(path_col, r"([^/]+)$", 1)
+        .text(path, wholetext=True).select("_metadata.file_name", "_metadata.file_path", "value")
+    return files.mapInArrow(_split_files, "file_name string, file_pos int, record string, _path string")
 
 
 def read_landed_json_dir(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import statistics
 import math
 from collections import defaultdict
 
@@ -147,9 +148,19 @@ def test_latest_page_versions(spark, sf001):
         assert g["changed"] == (None if len(fetches) == 1 else bytes(fetches[-1]["body"]) != bytes(fetches[-2]["body"]))
 
 
-def test_iterative_sigma_clipping_table_state_agrees(spark, odd):
+def test_iterative_sigma_clipping_equals_plain_loops(spark, odd):
     from safra.operators.distribution import iterative_sigma_clipping
     quotes = spark.read.parquet(f"{odd}/quotes.parquet")
-    small = {r["product"]: r for r in iterative_sigma_clipping(quotes).collect()}
-    many = {r["product"]: r for r in iterative_sigma_clipping(quotes, max_products=1).collect()}
-    assert small == many
+    prices = defaultdict(list)
+    for r in quotes.filter("price > 0").collect():
+        prices[r["product"]].append(float(r["price"]))
+    for r in iterative_sigma_clipping(quotes).collect():
+        kept, rounds = prices[r["product"]], 0
+        while len(kept) > 1 and statistics.stdev(kept) > 0 and rounds < 20:
+            mean, sd = statistics.fmean(kept), statistics.stdev(kept)
+            inside = [p for p in kept if abs(p - mean) <= 3 * sd]
+            if len(inside) == len(kept):
+                break
+            kept, rounds = inside, rounds + 1
+        assert (r["n_initial"], r["n_kept"], r["rounds"]) == (len(prices[r["product"]]), len(kept), rounds)
+        assert math.isclose(r["mean_price"], statistics.fmean(kept))

@@ -11,13 +11,13 @@ from safra import jobs
 from safra.operators import aggregates
 from conftest import QUOTE_DDL, quote_rows, write_table
 
-# Ten soybean quotes (region names are made up for the test; SORRISO - MT has three).
+# Ten soybean quotes; towns and days are invented, SORRISO - MT has three quotes.
 SAMPLE = [
-    ("soja", "SORRISO - MT", "2024-01-05", "117.50"), ("soja", "RIO VERDE - GO", "2024-01-12", "122.80"),
-    ("soja", "CASCAVEL - PR", "2024-01-20", "128.40"), ("soja", "SORRISO - MT", "2024-02-02", "115.00"),
-    ("soja", "DOURADOS - MS", "2024-02-16", "119.20"), ("soja", "PASSO FUNDO - RS", "2024-03-01", "126.90"),
-    ("soja", "RIO VERDE - GO", "2024-03-15", "121.30"), ("soja", "LUIS EDUARDO - BA", "2024-04-05", "131.75"),
-    ("soja", "UBERLANDIA - MG", "2024-04-19", "124.60"), ("soja", "SORRISO - MT", "2024-05-03", "112.35"),
+    ("soja", "VILA DO IPE - PA", "2024-01-09", "128.40"), ("soja", "SORRISO - MT", "2024-01-17", "117.50"),
+    ("soja", "MORRO CLARO - SC", "2024-01-30", "122.80"), ("soja", "LAGOA FUNDA - PI", "2024-02-06", "119.20"),
+    ("soja", "SORRISO - MT", "2024-02-27", "115.00"), ("soja", "MORRO CLARO - SC", "2024-03-11", "121.30"),
+    ("soja", "PORTO DAS GARCAS - TO", "2024-03-22", "126.90"), ("soja", "CAMPO LARANJA - SP", "2024-04-10", "124.60"),
+    ("soja", "BARRA NOVA DO SOL - MA", "2024-04-25", "131.75"), ("soja", "SORRISO - MT", "2024-05-20", "112.35"),
 ]
 
 
