@@ -295,8 +295,8 @@ b AS (
   FROM p HAVING count(*) > 0),
 bins AS (SELECT unnest(range(1, 31)) AS bin, lo, hi, mean_price, median_price FROM b),
 c AS (
-  SELECT least(CAST(round((x - (SELECT lo FROM b)) * 100) * 30 // round(((SELECT hi FROM b) - (SELECT lo FROM b)) * 100)
-               AS INTEGER) + 1, 30) AS bin, count(*) AS n
+  SELECT least(CAST(CAST(round((x - (SELECT lo FROM b)) * 100) AS BIGINT) * 30
+                    // CAST(round(((SELECT hi FROM b) - (SELECT lo FROM b)) * 100) AS BIGINT) AS INTEGER) + 1, 30) AS bin, count(*) AS n
   FROM p GROUP BY 1)
 SELECT CAST(bins.bin AS INTEGER) AS bin, lo + (bins.bin - 1) * ((hi - lo) / 30) AS lower,
        CASE WHEN bins.bin = 30 THEN hi ELSE lo + bins.bin * ((hi - lo) / 30) END AS upper,
