@@ -259,7 +259,12 @@ def clean_quotes(spark, base_dir):
 
 
 def cleaning_audit(spark, base_dir):
-    return cleaning.cleaning_audit(_raw(spark, base_dir))
+    """Counts per landed file, written beside the cleaned quotes they belong to."""
+    from safra.session import new_run_dir
+    out = new_run_dir(spark, "cleaning_audit")
+    cleaning.clean_quotes(_raw(spark, base_dir)).write.parquet(f"{out}/clean_quotes")
+    cleaning.cleaning_audit(_raw(spark, base_dir), spark.read.parquet(f"{out}/clean_quotes")).write.parquet(f"{out}/cleaning_audit")
+    return spark.read.parquet(f"{out}/cleaning_audit")
 
 
 def coerce_types(spark, base_dir):
@@ -376,11 +381,14 @@ def build_region_dim(spark, base_dir):
 
 
 def build_price_fact(spark, base_dir, source: str = "boletim", loaded_at=LOAD_TIME):
-    from safra.operators.warehouse import build_product_dim as products, build_region_dim as regions, price_fact
+    """The fact rows of the latest snapshot; its undated rows are written to a table of their own instead."""
+    from safra.operators.warehouse import build_product_dim as products, build_region_dim as regions, price_fact, undated_rows
+    from safra.session import new_run_dir
     from safra.sources.snapshots import latest_snapshot
     snaps = _snaps(spark, base_dir)
     pdim = products(snaps, tables.commodity_dim(spark, base_dir))
     rdim = regions(snaps, tables.region_dim(spark, base_dir))
+    undated_rows(latest_snapshot(snaps)).write.parquet(f"{new_run_dir(spark, 'build_price_fact')}/undated_rows")
     return price_fact(latest_snapshot(snaps), pdim, rdim, source, loaded_at)
 
 
@@ -481,17 +489,25 @@ def latest_page_versions(spark, base_dir):
 
 # ---- report jobs -------------------------------------------------------------------------------
 
-def dashboard_views(spark, base_dir):
+def dashboard_views(spark, base_dir, term=SEARCH_TERM, products=tuple(MEMBER_PRODUCTS), regions=tuple(MEMBER_REGIONS), date_from=PERIOD[0], date_to=PERIOD[1]):
+    """All chart tables of the filtered quotes, the headline figures of all quotes, and the dashboard's data table."""
     from safra.plans.reporting import dashboard_views as run
     from safra.session import new_run_dir
-    return run(_q(spark, base_dir), new_run_dir(spark, "dashboard_views"))
+    chosen = {"term": term, "products": products, "regions": regions, "date_from": date_from, "date_to": date_to}
+    table = dashboard_table(spark, base_dir, **chosen)
+    return run(_q(spark, base_dir), new_run_dir(spark, "dashboard_views"), **chosen, more={"dashboard_table": table})
+
+
+def dashboard_table(spark, base_dir, term=SEARCH_TERM, products=tuple(MEMBER_PRODUCTS), regions=tuple(MEMBER_REGIONS), date_from=PERIOD[0], date_to=PERIOD[1]):
+    from safra.plans.reporting import dashboard_table as run
+    return run(_q(spark, base_dir), aggregates.price_summary(_snaps(spark, base_dir)), term, products, regions, date_from, date_to)
 
 
 def exploratory_report(spark, base_dir):
     from safra.plans.reporting import exploratory_report as run
     from safra.session import new_run_dir
     from safra.sources.first_available import read_first_available as first
-    return run(first(spark, base_dir), new_run_dir(spark, "exploratory_report"))
+    return run(first(spark, base_dir, with_ids=True), new_run_dir(spark, "exploratory_report"))
 
 
 # ---- market monitoring -------------------------------------------------------------------------

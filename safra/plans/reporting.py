@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from safra.functions.money import format_brl
 from safra.operators import aggregates, distribution, filters, rankings, trends
 from safra.operators.ids import with_dense_ids
 
@@ -25,8 +26,8 @@ def _write_views(spark: SparkSession, views: dict[str, DataFrame], out: str) ->
 
 
 def dashboard_views(quotes: DataFrame, out: str, term: str | None = None, products=None, regions=None,
-                    date_from=None, date_to=None) -> DataFrame:
-    """Headline figures over the whole table, then every chart dataset over the filtered quotes."""
+                    date_from=None, date_to=None, more: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Headline figures over the whole table, then every chart dataset over the filtered quotes, and ``more`` tables."""
     spark = quotes.sparkSession
     shown = filters.dashboard_filter(quotes, term, False, products, regions, date_from, date_to)
     views = {
@@ -38,10 +39,33 @@ def dashboard_views(quotes: DataFrame, out: str, term: str | None = None, produc
         "adaptive_histogram": distribution.adaptive_histogram(shown),
         "box_stats_by_region": distribution.box_stats(rankings.busiest_region_quotes(shown),
                                                       ["region", "product"]),
+        **(more or {}),
     }
     return _write_views(spark, views, out)
 
 
+def dashboard_table(quotes: DataFrame, summary: DataFrame, term: str | None = None, products=None, regions=None,
+                    date_from=None, date_to=None) -> DataFrame:
+    """The filtered quotes with amounts written for people, or the curated summary when there are no quotes at all.
+
+    ``source`` names which of the two it is. The summary has no dates, so the period doesn't filter it.
+    """
+    from_quotes = not quotes.isEmpty()
+    if from_quotes:
+        shown = filters.dashboard_filter(quotes, term, False, products, regions, date_from, date_to)
+    else:
+        shown = filters.dashboard_filter(summary.withColumnRenamed("avg_price", "price"), term, False, products, regions, None, None)
+    kinds = {"quote_id": "bigint", "product": "string", "region": "string", "ref_date": "date", "price": "money", "min_price": "money", "max_price": "money",
+             "n_quotes": "bigint", "unit": "string", "collected_at": "timestamp_ntz"}
+
+    def column(name: str, kind: str):
+        if name not in shown.columns:
+            return F.lit(None).cast("string" if kind == "money" else kind).alias(name)
+        return (format_brl(F.col(name)) if kind == "money" else F.col(name)).alias(name)
+
+    return shown.select(F.lit("quotes" if from_quotes else "summary").alias("source"), *[column(*item) for item in kinds.items()])
+
+
 def exploratory_report(data: DataFrame, out: str, histogram_product: str = "soja") -> DataFrame:
     """Descriptive statistics, IQR outliers, box plot, histogram and price-versus-activity tables."""
     spark = data.sparkSession

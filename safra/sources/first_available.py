@@ -14,15 +14,18 @@ from safra.sources.snapshots import latest_snapshot
 COLUMNS = "source string, product string, region string, ref_date date, price double"
 
 
-def read_first_available(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Positive-price rows of the first existing source among quotes, snapshot and raw records."""
+def read_first_available(spark: SparkSession, base_dir: str, with_ids: bool = False) -> DataFrame:
+    """Positive-price rows of the first existing source among quotes, snapshot and raw records.
+
+    ``with_ids`` adds ``quote_id`` where the source has one, which is the quote table only.
+    """
     def has(name):
         return path_exists(spark, tables.table_path(base_dir, name))
 
     def shaped(df, source):
         return df.filter(F.col("price") > 0).select(
             F.lit(source).alias("source"), "product", "region", "ref_date",
-            F.col("price").cast("double").alias("price"))
+            F.col("price").cast("double").alias("price"), *["quote_id"] * (with_ids and "quote_id" in df.columns))
 
     if has("quotes"):
         return shaped(tables.quotes(spark, base_dir), "quotes")

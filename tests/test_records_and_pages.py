@@ -95,3 +95,29 @@ def test_layers_lose_no_quotes_unseen(spark):
     snapshot = spark.createDataFrame([("1", "milho", "A", None, 9), ("2", "soja", None, None, 1), ("2", None, "A", None, 3)], "snapshot_id string, " + key)
     got = {r["product"]: tuple(r)[1:] for r in history.reconcile_layers(cleaned, snapshot, cleaned.limit(0)).collect()}
     assert got == {"soja": (2, 1, 0, 1, 1), None: (0, 1, 0, 0, 1)}
+
+
+def test_dashboard_table_names_its_source(spark, folder):
+    rows = [("soja", "SUL - RS", "2024-02-01", "1234.50"), ("soja", "SUL - RS", "2025-02-01", "7.00"), ("soja", "NORTE - PA", "2024-02-01", "-5.00")]
+    write_table(spark, folder, "quotes", quote_rows(rows), QUOTE_DDL)
+    snapshot = [("20250101_000000", *r[:2], Decimal("1234.50")) for r in rows[:2]]
+    write_table(spark, folder, "processed_snapshots", snapshot, "snapshot_id string, product string, region string, price decimal(12,2)")
+    chosen = {"term": None, "products": ["soja"], "regions": ["SUL - RS"]}
+    got = jobs.dashboard_table(spark, folder, **chosen).collect()
+    assert [(r["source"], r["quote_id"], r["price"], r["n_quotes"]) for r in got] == [("quotes", 1, "R$ 1.234,50", None)]
+    assert jobs.dashboard_table(spark, folder, products=["cacau"]).count() == 0
+    write_table(spark, folder, "quotes", [], QUOTE_DDL)
+    got = jobs.dashboard_table(spark, folder, **chosen).collect()
+    assert [(r["source"], r["quote_id"], r["price"], r["n_quotes"]) for r in got] == [("summary", None, "R$ 1.234,50", 2)]
+
+
+def test_landing_a_run_again_replaces_it(spark, folder):
+    import datetime as dt
+
+    from safra.plans.scraping import write_raw_json
+    records = spark.createDataFrame([("soja", "A", "01/02/2024", 1.5, "saca", dt.datetime(2024, 2, 1))],
+                                    "produto string, regiao string, data_referencia string, preco double, unidade string, data_coleta timestamp_ntz")
+    for run in ("r1", "r2", "r2"):
+        write_raw_json(records, f"{folder}/raw", run)
+    landed = raw_json.read_landed_records(spark, f"{folder}/raw").collect()
+    assert sorted(r["run_id"] for r in landed) == ["r1", "r2"]
