@@ -355,18 +355,19 @@ def raw_to_curated(spark, base_dir, snapshot_id: str = RUN_STAMP):
     return run(_raw(spark, base_dir), new_run_dir(spark, "raw_to_curated"), snapshot_id)
 
 
-def _seeded_warehouse(spark, base_dir, job):
+def _warehouse(spark, base_dir, job, folder=None):
+    """The tables of ``base_dir``, read in place, with what jobs add to them kept in ``folder`` (default: a new one)."""
     from safra.session import new_run_dir
     from safra.sources.warehouse import Warehouse
-    return Warehouse(spark, new_run_dir(spark, job)).seed({
+    return Warehouse(spark, folder or new_run_dir(spark, job), base={
         "quotes": _q(spark, base_dir), "commodity_dim": tables.commodity_dim(spark, base_dir),
         "region_dim": tables.region_dim(spark, base_dir)})
 
 
-def append_new_quotes(spark, base_dir):
+def append_new_quotes(spark, base_dir, warehouse=None):
     from safra.plans.warehouse_load import append_quotes
     from safra.sources.snapshots import latest_snapshot
-    w = _seeded_warehouse(spark, base_dir, "append_new_quotes")
+    w = _warehouse(spark, base_dir, "append_new_quotes", warehouse)
     return append_quotes(w, latest_snapshot(_snaps(spark, base_dir)))
 
 
@@ -392,18 +393,18 @@ def build_price_fact(spark, base_dir, source: str = "boletim", loaded_at=LOAD_TI
     return price_fact(latest_snapshot(snaps), pdim, rdim, source, loaded_at)
 
 
-def refresh_fact_and_summary(spark, base_dir, updated_at=LOAD_TIME):
+def refresh_fact_and_summary(spark, base_dir, updated_at=LOAD_TIME, warehouse=None):
     from safra.plans.warehouse_load import extend_dimensions, refresh_fact_and_summary as refresh
     from safra.sources.snapshots import latest_snapshot
-    w = _seeded_warehouse(spark, base_dir, "refresh_fact_and_summary")
+    w = _warehouse(spark, base_dir, "refresh_fact_and_summary", warehouse)
     snapshot = latest_snapshot(_snaps(spark, base_dir))
     extend_dimensions(w, snapshot)
     return refresh(w, snapshot, loaded_at=updated_at, updated_at=updated_at)
 
 
-def load_warehouse(spark, base_dir, loaded_at=LOAD_TIME):
+def load_warehouse(spark, base_dir, loaded_at=LOAD_TIME, warehouse=None):
     from safra.plans.warehouse_load import load_warehouse as load
-    w = _seeded_warehouse(spark, base_dir, "load_warehouse")
+    w = _warehouse(spark, base_dir, "load_warehouse", warehouse)
     return load(w, _snaps(spark, base_dir), loaded_at=loaded_at)
 
 
@@ -416,9 +417,9 @@ def check_constraints(spark, base_dir):
     return spark.read.parquet(path)
 
 
-def end_to_end_refresh(spark, base_dir, snapshot_id: str = RUN_STAMP, loaded_at=LOAD_TIME):
+def end_to_end_refresh(spark, base_dir, snapshot_id: str = RUN_STAMP, loaded_at=LOAD_TIME, warehouse=None):
     from safra.plans.end_to_end import end_to_end_refresh as run
-    w = _seeded_warehouse(spark, base_dir, "end_to_end_refresh")
+    w = _warehouse(spark, base_dir, "end_to_end_refresh", warehouse)
     return run(_raw(spark, base_dir), w, snapshot_id, loaded_at)
 
 
@@ -477,6 +478,12 @@ def write_raw_json(spark, base_dir, run_at=LOAD_TIME):
     return read_landed_records(spark, path)
 
 
+def crawl_to_curated(spark, base_dir, run_at=LOAD_TIME):
+    from safra.plans.end_to_end import crawl_to_curated as run
+    from safra.session import new_run_dir
+    return run(_pages(spark, base_dir), new_run_dir(spark, "crawl_to_curated"), run_at)
+
+
 def unfetched_links(spark, base_dir):
     from safra.operators import pages
     return pages.unfetched_links(_pages(spark, base_dir))
@@ -539,6 +546,15 @@ def matched_region_index(spark, base_dir):
     return market.matched_region_index(_q(spark, base_dir))
 
 
+def forecast_backtest(spark, base_dir, years=(2024, 2025, 2026)):
+    return trends.forecast_backtest(_q(spark, base_dir), years)
+
+
+def conform_quotes(spark, base_dir):
+    from safra.operators.conform import conform_quotes as conform
+    return conform(_q(spark, base_dir), tables.commodity_dim(spark, base_dir), tables.region_dim(spark, base_dir))
+
+
 def state_arbitrage(spark, base_dir):
     return market.state_arbitrage(_q(spark, base_dir))
 

@@ -8,6 +8,9 @@ with the calendar, not with the number of quotes.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from safra.functions.dates import month_start
 from safra.functions.decimals import cents, pct_change
 from safra.operators.aggregates import monthly_average
 from safra.operators.filters import valid_quotes
+from safra.session import checkpoint_root
 
 # Month numbering origin for trend fits: January 2019 is t = 0.
 TREND_ORIGIN_YEAR = 2019
@@ -139,9 +143,13 @@ def seasonal_price_forecast(quotes: DataFrame, as_of, horizon: int = 12) -> Data
     slope, and ``a + s[m]`` equals the month's mean minus ``b`` times its mean
     ``t``, so the fit needs only per-(product, calendar month) sums.
     """
+    return _forecast(monthly_means(quotes), as_of, horizon)
+
+
+def _forecast(monthly: DataFrame, as_of, horizon: int) -> DataFrame:
     from safra.operators.filters import _date
     as_of_month = month_start(_date(as_of))
-    monthly = monthly_means(quotes).filter(F.col("month") <= as_of_month) \
+    monthly = monthly.filter(F.col("month") <= as_of_month) \
         .withColumn("t", month_index("month").cast("double")) \
         .withColumn("cal", F.month("month"))
     cal = monthly.groupBy("product", "cal").agg(
@@ -163,6 +171,26 @@ def seasonal_price_forecast(quotes: DataFrame, as_of, horizon: int = 12) -> Data
                 (F.col("_c") + F.col("_b") * month_index(future.month)).alias("forecast"))
 
 
+def forecast_backtest(quotes: DataFrame, years=(2024, 2025, 2026)) -> DataFrame:
+    """How well the seasonal forecast would have done in past ``years``, beside repeating the year before.
+
+    Each year is forecast from earlier quotes only. One row per product and ``as_of`` (the last day before the
+    year): the months with a quote that year and the year before, and over them the mean absolute error in percent of the
+    forecast and of last year's price. Products whose slope no month repeats to determine are left out.
+    """
+    checkpoint_root(quotes.sparkSession)
+    monthly = monthly_means(quotes).select("product", "month", "mean_price").checkpoint(eager=True)  # products x months
+    days = [dt.date(year - 1, 12, 31) for year in years]
+    forecasts = reduce(DataFrame.unionByName, [_forecast(monthly, day, 12).withColumn("as_of", F.lit(day)) for day in days])
+    actual = monthly.withColumnRenamed("mean_price", "actual")
+    naive = monthly.select("product", F.add_months("month", 12).alias("month"), F.col("mean_price").alias("naive"))
+
+    def error(guess):
+        return F.avg(F.abs(F.col(guess) - F.col("actual")) / F.col("actual") * 100)
+    return forecasts.where("forecast IS NOT NULL").join(actual, ["product", "month"]).join(naive, ["product", "month"]) \
+        .groupBy("as_of", "product").agg(F.count("*").alias("n_months"), error("forecast").alias("mape"), error("naive").alias("naive_mape"))
+
+
 # Expected results as DuckDB SQL over the quote table, for tests of the trend figures above.
 MONTHLY_PRICE_CHANGE_SQL = """
 WITH monthly AS (
@@ -281,3 +309,23 @@ rolled AS (
   FROM monthly WINDOW w AS (PARTITION BY product ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))
 SELECT *, CASE WHEN rolling_mean <> 0 THEN rolling_sd / rolling_mean END AS cv FROM rolled
 """
+
+FORECAST_BACKTEST_SQL = """
+WITH monthly AS (
+  SELECT product, CAST(date_trunc('month', ref_date) AS DATE) AS month, CAST(sum(price) AS DOUBLE) / count(*) AS y,
+         year(ref_date) * 12 + month(ref_date) AS t, month(ref_date) AS cal
+  FROM quotes WHERE price > 0 AND ref_date IS NOT NULL GROUP BY ALL),
+past AS (SELECT a.as_of, m.* FROM monthly m JOIN (VALUES (DATE '2023-12-31'), (DATE '2024-12-31'), (DATE '2025-12-31')) a(as_of) ON m.month <= a.as_of),
+centred AS (
+  SELECT *, t - avg(t) OVER c AS dt, y - avg(y) OVER c AS dy, avg(t) OVER c AS mt, avg(y) OVER c AS my
+  FROM past WINDOW c AS (PARTITION BY as_of, product, cal)),
+slopes AS (
+  SELECT as_of, product, sum(dt * dy) / sum(dt * dt) AS b FROM centred GROUP BY ALL
+  HAVING count(DISTINCT cal) = 12 AND max(t) - min(t) >= 23 AND count(*) > 12),
+forecasts AS (
+  SELECT DISTINCT as_of, product, cal, my + b * ((year(as_of) + 1) * 12 + cal - mt) AS forecast FROM centred JOIN slopes USING (as_of, product))
+SELECT f.as_of, f.product, count(*) AS n_months, avg(abs(forecast - m.y) / m.y * 100) AS mape, avg(abs(n.y - m.y) / m.y * 100) AS naive_mape
+FROM forecasts f JOIN monthly m ON m.product = f.product AND m.t = (year(as_of) + 1) * 12 + f.cal
+JOIN monthly n ON n.product = f.product AND n.t = m.t - 12
+GROUP BY f.as_of, f.product
+"""

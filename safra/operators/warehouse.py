@@ -1,50 +1,44 @@
 """Warehouse operators: natural-key merges, dimensions, the price fact,
 constraint reports, snapshot differences and batch unions.
 
-Natural keys compare null-safe. Set differences are written as one grouped
-pass over both inputs (tag, group by key, keep keys seen on one side only):
-it combines map-side, so a repeated key never piles up in one task the way a
-skewed join key would.
+Natural keys compare null-safe.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from safra.functions.text import region_name, region_state
 from safra.operators.ids import with_dense_ids
 from safra.operators.joins import bounded_small_side
-from safra.schemas import KEY_COLUMNS, QUOTE_COLUMNS
+from safra.schemas import KEY_COLUMNS
+from safra.session import checkpoint_root
 from safra.sources.snapshots import latest_snapshot
 
 
 def new_quotes(snapshot: DataFrame, quotes: DataFrame) -> DataFrame:
     """Distinct snapshot keys (non-null product and price) absent from ``quotes``, without ids.
 
-    Unit and collection time come from the snapshot row that sorts first.
+    Unit and collection time come from the snapshot row that sorts first. The quote table is not shuffled
+    while the snapshot's keys are few enough to broadcast, and only quotes from the snapshot's range of dates
+    are read, as no others can share a key with it.
     """
-    cand = snapshot.filter(F.col("product").isNotNull() & F.col("price").isNotNull()).select(
-        *KEY_COLUMNS, F.lit(0).alias("_old"), F.struct("collected_at", "unit").alias("_rest"))
-    old = quotes.select(*KEY_COLUMNS, F.lit(1).alias("_old"),
-                        F.lit(None).cast("struct<collected_at:timestamp_ntz,unit:string>").alias("_rest"))
-    merged = cand.unionByName(old).groupBy(*KEY_COLUMNS).agg(
-        F.max("_old").alias("_old"), F.min("_rest").alias("_rest"))
-    return merged.filter(F.col("_old") == 0).select(
+    checkpoint_root(snapshot.sparkSession)
+    found = bounded_small_side(snapshot.filter(F.col("product").isNotNull() & F.col("price").isNotNull())
+                               .groupBy(*KEY_COLUMNS).agg(F.min(F.struct("collected_at", "unit")).alias("_rest")))
+    first, last = found.agg(F.min("ref_date"), F.max("ref_date")).first()
+    in_range = F.col("ref_date").isNull() if first is None else F.col("ref_date").isNull() | F.col("ref_date").between(first, last)
+    old = quotes.filter(in_range).select([F.col(c).alias(f"_{c}") for c in KEY_COLUMNS])
+    same_key = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in KEY_COLUMNS])
+    known = old.join(found.select(*KEY_COLUMNS), same_key, "left_semi").distinct()
+    return found.join(known, same_key, "left_anti").select(
         *KEY_COLUMNS, F.col("_rest.unit").alias("unit"), F.col("_rest.collected_at").alias("collected_at"))
 
 
-def append_new_quotes(snapshots: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Latest-snapshot quotes whose natural key is new, with ids above every existing id.
-
-    The result is materialised (ids fixed) before it is returned, so it can be
-    appended to the table it was computed from.
-    """
-    fresh = new_quotes(latest_snapshot(snapshots), quotes)
-    max_id = quotes.agg(F.max("quote_id")).first()[0]
-    return with_dense_ids(fresh, "quote_id", max_id or 0).select(*QUOTE_COLUMNS)
-
-
 def extend_product_dim(snapshot: DataFrame, commodity_dim: DataFrame) -> DataFrame:
     """The product dimension plus products first seen in ``snapshot`` (``is_new`` marks them)."""
     names = snapshot.filter(F.col("product").isNotNull() & (F.col("product") != "")) \

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from safra.operators.cleaning import clean_quotes, quarantine_raw_records
 from safra.operators.ids import with_dense_ids
-from safra.operators.joins import bounded_small_side
-from safra.schemas import KEY_COLUMNS, QUOTE_COLUMNS, RAW_QUOTES
+from safra.operators.warehouse import new_quotes
+from safra.schemas import QUOTE_COLUMNS, RAW_QUOTES
 from safra.streaming import versions as v
 
 QUOTE_SCHEMA = ("quote_id bigint, product string, region string, ref_date date, price decimal(12,2), "
@@ -55,25 +55,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, base_quotes: str, root: str) -
     v.write_version(quarantine_raw_records(raw), f"{root}/quarantine", batch_id)
     clean = clean_quotes(raw).filter(F.col("product").isNotNull()).drop("file_name", "file_pos") \
         .checkpoint(eager=True)
-    keys = bounded_small_side(clean.select(*KEY_COLUMNS))
-    # Only quotes dated within the batch's range (or undated) can share a key with it; the range
-    # reaches the Parquet scan, so date-sorted files skip most row groups.
-    lo, hi = clean.agg(F.min("ref_date"), F.max("ref_date")).first()
-    existing = existing_quotes(spark, base_quotes, root, batch_id)
-    if lo is not None:
-        existing = existing.filter(F.col("ref_date").isNull() | F.col("ref_date").between(lo, hi))
-    else:
-        existing = existing.filter(F.col("ref_date").isNull())
-    cond = None
-    for c in KEY_COLUMNS:
-        term = existing[c].eqNullSafe(keys[c])
-        cond = term if cond is None else cond & term
-    seen = existing.join(keys, cond, "left_semi").select(*KEY_COLUMNS)
-    seen_cond = None
-    for c in KEY_COLUMNS:
-        term = clean[c].eqNullSafe(seen[c])
-        seen_cond = term if seen_cond is None else seen_cond & term
-    fresh = clean.join(seen, seen_cond, "left_anti")
+    fresh = new_quotes(clean, existing_quotes(spark, base_quotes, root, batch_id))
     max_id = _max_id_before(spark, base_quotes, root, batch_id)
     rows = with_dense_ids(fresh, "quote_id", max_id).select(*QUOTE_COLUMNS)
     v.write_version(rows, f"{root}/appended", batch_id)

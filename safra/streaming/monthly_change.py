@@ -4,8 +4,9 @@ A streaming aggregation keeps the exact (sum, count) of positive prices per
 product and month in Spark's checkpointed state store; there is no watermark,
 because a late quote for an old month must still update it (the state is
 bounded by products x months, not by quotes). Each micro-batch merges the
-updated months into a versioned monthly table and recomputes the changes of
-the affected products, re-emitting every month whose figures moved.
+updated months into a versioned monthly table, recomputes the changes and emits
+every row that differs from the version before: also a later month whose previous
+observed month is the one a late quote updated.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from safra.functions.dates import month_start
 from safra.functions.decimals import cents, mean_price
-from safra.operators.joins import bounded_small_side
 from safra.operators.trends import changes_from_monthly
 from safra.streaming import versions as v
 
@@ -52,10 +52,10 @@ def merge_batch(updated: DataFrame, batch_id: int, root: str) -> None:
     merged = v.read_version(spark, monthly_root, batch_id)
     changes = _changes(merged)
     v.write_version(changes, changes_root, batch_id)
-    touched = updated.select("product", "month").unionByName(
-        updated.select("product", F.add_months("month", 1).alias("month")))
-    emitted = v.read_version(spark, changes_root, batch_id).join(
-        bounded_small_side(touched.distinct()), ["product", "month"], "left_semi")
+    emitted = v.read_version(spark, changes_root, batch_id)
+    before = v.latest_before(spark, changes_root, batch_id)
+    if before is not None:
+        emitted = emitted.exceptAll(v.read_version(spark, changes_root, before))
     v.write_version(emitted, emitted_root, batch_id)
 
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import shutil
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from safra import jobs
-from safra.plans.end_to_end import end_to_end_refresh
+from safra.plans.end_to_end import crawl_to_curated, end_to_end_refresh
 from safra.plans.reporting import dashboard_views
+from safra.sources.raw_json import read_landed_json_dir
 from safra.sources.warehouse import Warehouse
 
 
@@ -56,3 +58,24 @@ def test_dashboard_views_match_the_single_jobs(spark, sf001, tmp_path):
     assert index["top_regions_by_price"] == jobs.top_regions_by_price(spark, sf001).count()
     assert index["box_stats_by_region"] == jobs.box_stats_by_region(spark, sf001).count()
     assert index["moving_average_3m"] == jobs.moving_average_3m(spark, sf001).count()
+
+
+def test_crawled_pages_to_curated_summary(spark, sf001, tmp_path):
+    pages = spark.read.parquet(f"{sf001}/fetched_pages.parquet")
+    when = dt.datetime(2027, 1, 1, 6)
+    got = {(r.product, r.region): r for r in crawl_to_curated(pages, str(tmp_path / "out"), when).collect()}
+    kept = set()
+    for r in jobs.clean_quotes(spark, landed_tables(spark, str(tmp_path / "out" / "raw"), tmp_path / "tables")).collect():
+        kept.add((r.product, r.region, r.ref_date, r.price))
+    assert got and sum(r.n_quotes for r in got.values()) == len(kept)
+    for (product, region), row in got.items():
+        prices = [k[3] for k in kept if k[:2] == (product, region)]
+        assert (row.min_price, row.max_price, row.n_quotes) == (min(prices), max(prices), len(prices))
+    assert {p for p, _ in got} <= {"soja", "milho", "cafe"}
+    assert crawl_to_curated(pages.limit(0), str(tmp_path / "none"), when).count() == 0
+    assert not (tmp_path / "none").exists()
+
+
+def landed_tables(spark, raw, folder):
+    read_landed_json_dir(spark, raw).write.parquet(str(folder / "raw_quotes.parquet"))
+    return str(folder)

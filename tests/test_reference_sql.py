@@ -31,6 +31,7 @@ CASES = {
     "moving_average_3m": trends.MOVING_AVERAGE_3M_SQL,
     "seasonality_by_month": trends.SEASONALITY_BY_MONTH_SQL,
     "monthly_coverage_gaps": trends.MONTHLY_COVERAGE_GAPS_SQL,
+    "forecast_backtest": trends.FORECAST_BACKTEST_SQL,
     "product_price_trend": trends.PRODUCT_PRICE_TREND_SQL,
     "lagged_product_correlation": trends.LAGGED_PRODUCT_CORRELATION_SQL,
     "price_volatility": trends.PRICE_VOLATILITY_SQL,

@@ -110,6 +110,17 @@ def test_load_warehouse_is_rerunnable(spark, sf001, tmp_path):
     assert undated == snapshots.latest_snapshot(snaps).filter("ref_date IS NULL").count()
 
 
+def test_warehouse_jobs_read_tables_in_place(spark, sf001, tmp_path):
+    folder = str(tmp_path / "wh")
+    first = {r["table_name"]: r for r in jobs.load_warehouse(spark, sf001, warehouse=folder).collect()}
+    added = spark.read.parquet(f"{folder}/quotes").count()
+    assert added == first["quotes"]["rows_added"] > 0
+    assert first["quotes"]["rows_total"] == added + spark.read.parquet(f"{sf001}/quotes.parquet").count()
+    again = {r["table_name"]: r for r in jobs.load_warehouse(spark, sf001, warehouse=folder).collect()}
+    assert [again[n]["rows_added"] for n in ("quotes", "commodity_dim", "region_dim")] == [0, 0, 0]
+    assert again["quotes"]["rows_total"] == first["quotes"]["rows_total"]
+
+
 def test_append_new_quotes_keys(spark, sf001):
     appended = jobs.append_new_quotes(spark, sf001)
     q = spark.read.parquet(f"{sf001}/quotes.parquet")

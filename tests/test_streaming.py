@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from safra import jobs
 from safra.operators import cleaning
-from safra.streaming import anomaly_flags, ingest, monthly_change
+from safra.streaming import anomaly_flags, ingest, monthly_change, versions
 from conftest import QUOTE_DDL, assert_same_rows
 
 N_SLICES = 4
@@ -32,6 +34,17 @@ def rows(df):
     return sorted(map(tuple, df.collect()), key=str)
 
 
+def test_late_quote_re_emits_the_next_observed_month(spark, tmp_path):
+    def totals(month, cents, n):
+        return spark.createDataFrame([("soja", dt.date(2024, month, 1), cents, n)], "product string, month date, _sum bigint, n_quotes bigint")
+    root = str(tmp_path / "out")
+    monthly_change.merge_batch(totals(1, 10_000, 1), 0, root)
+    monthly_change.merge_batch(totals(4, 20_000, 1), 1, root)
+    monthly_change.merge_batch(totals(1, 30_000, 2), 2, root)  # January's mean is now 150, not 100
+    emitted = {r.month.month: r.change_pct for r in versions.read_version(spark, f"{root}/emitted", 2).collect()}
+    assert emitted == {1: None, 4: 33.33}
+
+
 def test_monthly_change_stream_equals_batch(spark, sf001, tmp_path):
     quotes = spark.read.parquet(f"{sf001}/quotes.parquet")
     landing, root, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
