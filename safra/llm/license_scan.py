@@ -3,16 +3,19 @@
 A block of text that speaks of licences is compressed once on its own and once with each known wording as a
 zstandard dictionary. The more a wording says the same as the block, the more it shortens the result. The wordings that
 shorten it most are then compared with the block word by word: the one with the fewest differences names the
-licence, if nearly all of its words are there and every version number and licence name among them.
+licence, if nearly all of its words are there and every version number and licence name among them. The text before
+and after it is then searched in the same way, so a block may state any number of licences.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
 from functools import cache
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,9 +29,10 @@ from safra.llm.license_texts import templates
 CUES = r"licen[cs]e|redistribut|permission|public domain|\b(?:cc0|cc[ -]by|[al]?gpl)"
 #: Characters kept on either side of a cue; longer wordings have several cues.
 AROUND = 640
-#: Wordings compared word by word, best compression first.
+#: Characters searched at once; the next stretch begins half as far on, so every wording lies whole in one of them.
+STRETCH = 6000
+#: Wordings compared word by word at a time, best compression first, until one is confirmed.
 COMPARED = 12
-LEAST_SAVED = 0.15
 LEAST_WORDS = 0.8
 _CUE = re.compile(CUES, re.IGNORECASE)
 _WORD = re.compile(r"\w+(?:\.\d+)*")
@@ -75,6 +79,14 @@ def blocks(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def stretches(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """A block in overlapping parts of at most ``STRETCH`` characters, cut at word ends where there are any."""
+    while end - start > STRETCH:
+        yield start, next((i for i in range(start + STRETCH, start + STRETCH - AROUND, -1) if text[i - 1].isspace()), start + STRETCH)
+        start = next((i for i in range(start + STRETCH // 2, start + STRETCH // 2 - AROUND, -1) if text[i - 1].isspace()), start + STRETCH // 2)
+    yield start, end
+
+
 def line_blocks(text: str) -> list[tuple[int, int]]:
     """``blocks``, and each line with a cue on its own, as notices mostly fill a line."""
     lines = []
@@ -83,45 +95,89 @@ def line_blocks(text: str) -> list[tuple[int, int]]:
         end = len(text) if end < 0 else end
         if end - start <= 2 * AROUND and (not lines or lines[-1] != (start, end)):
             lines.append((start, end))
-    return sorted({*lines, *blocks(text)})
+    return sorted({*lines, *(part for start, end in blocks(text) for part in stretches(text, start, end))})
+
+
+def aligned(wording: list[str], words: list[str], near: int, reach: int) -> list[tuple[int, int]]:
+    """Pairs of equal words (place in the wording, place in the text) around the place ``near`` where the wording would begin.
+
+    Runs at either end that lie further off than they are worth are left out, as they belong to other texts.
+    """
+    start = max(0, near - reach)
+    runs = [m for m in SequenceMatcher(None, wording, words[start:max(0, near + len(wording) + reach)], autojunk=False).get_matching_blocks() if m.size]
+    best, first, score = (0, 0, 0), 0, 0
+    for i, run in enumerate(runs):
+        score -= run.b - runs[i - 1].b - runs[i - 1].size if i else 0
+        if score <= 0:
+            first, score = i, 0
+        score += 2 * run.size
+        best = max(best, (score, -first, i + 1))
+    return [(m.a + j, start + m.b + j) for m in runs[-best[1]:best[2]] for j in range(m.size)]
+
+
+def beginnings(wording: Wording, words: list[str], matcher: SequenceMatcher) -> list[int]:
+    """Places where a wording may begin: by each occurrence of its rarest telling word, or by the longest run of equal words."""
+    if wording.needed and len(wording.words) < 25:
+        rarest = min(wording.needed, key=lambda w: (len(matcher.b2j[w]), w))
+        return [j - wording.words.index(rarest) for j in matcher.b2j[rarest]]
+    matcher.set_seq1(wording.words)
+    longest = matcher.find_longest_match(0, len(wording.words), 0, len(words))
+    return [longest.b - longest.a] if longest.size else []
 
 
 def identify(block: str) -> dict | None:
-    """The licence that a block states: where, how much it was shortened, and how the wording differs."""
-    raw = block.encode("utf-8", "replace")
-    alone = len(zstandard.ZstdCompressor(level=6, write_content_size=False).compress(raw))
-    ranked = sorted(((1 - len(w.compressor.compress(raw)) / alone, i) for i, w in enumerate(wordings())), key=lambda x: (-x[0], x[1]))
+    """The licence that a block states most clearly: where, how much it was shortened, and how the wording differs."""
     places = [m.span() for m in _WORD.finditer(block)]
     words, best = [block[a:b].lower() for a, b in places], None
-    for saved, i in ranked[:COMPARED]:
-        wording = wordings()[i]
-        if saved < LEAST_SAVED and len(block) < 2 * AROUND or not words:
+    present = frozenset(words)
+    possible = [(i, w) for i, w in enumerate(wordings()) if w.needed <= present]
+    raw = block.encode("utf-8", "replace")
+    alone = len(zstandard.ZstdCompressor(level=6, write_content_size=False).compress(raw))
+    ranked = sorted(((1 - len(w.compressor.compress(raw)) / alone, i) for i, w in possible), key=lambda x: (-x[0], x[1]))
+    matcher = SequenceMatcher(None, [], words, autojunk=False)
+    for rank, (saved, i) in enumerate(ranked):
+        if best and rank % COMPARED == 0:
             break
-        same = [m for m in SequenceMatcher(None, wording.words, words, autojunk=False).get_matching_blocks() if m.size]
-        if not same:
-            continue
-        matched = [j for m in same for j in range(m.b, m.b + m.size)]
-        missing = [w for j, w in enumerate(wording.words) if not any(m.a <= j < m.a + m.size for m in same)]
-        extra = [words[j] for j in range(matched[0], matched[-1] + 1) if j not in set(matched)]
-        if len(matched) < LEAST_WORDS * len(wording.words) or len(extra) > len(matched) or wording.needed & {*missing}:
-            continue
-        order = (len(missing) + len(extra) - len(matched), i)
-        if best is None or order < best[0]:
-            best = order, {"license": wording.spdx, "start": places[matched[0]][0], "end": places[matched[-1]][1], "saved": saved, "missing": missing, "extra": extra}
+        wording = wordings()[i]
+        for near, reach in product(beginnings(wording, words, matcher), (2, len(wording.words))):
+            pairs = aligned(wording.words, words, near, reach)
+            if len(pairs) < LEAST_WORDS * len(wording.words):
+                continue
+            said, matched = {a for a, _ in pairs}, {b for _, b in pairs}
+            missing = [w for j, w in enumerate(wording.words) if j not in said]
+            first, last = pairs[0][1], pairs[-1][1]
+            extra = [words[j] for j in range(first, last + 1) if j not in matched]
+            if len(extra) > len(matched) or wording.needed & {*missing}:
+                continue
+            order = (len(missing) + len(extra) - len(matched), i)
+            if best is None or order < best[0]:
+                best = order, {"license": wording.spdx, "start": places[first][0], "end": places[last][1], "saved": saved, "missing": missing, "extra": extra}
+            if not missing and not extra:
+                break
     return best and best[1]
 
 
-def scan_text(text: str) -> list[dict]:
-    """All licence statements of a text, each stretch once."""
-    found: list[dict] = []
-    for start, end in line_blocks(text):
-        one = identify(text[start:end])
+def statements(text: str, start: int, end: int) -> Iterator[dict]:
+    """All licences stated in a stretch of text. What lies before and after a statement is searched again, until nothing is found."""
+    left = [(start, end)]
+    while left:
+        start, end = left.pop()
+        one = identify(text[start:end]) if _CUE.search(text, start, end) else None
         if one:
             one |= {"start": one["start"] + start, "end": one["end"] + start}
-            rivals = [x for x in found if x["start"] < one["end"] and one["start"] < x["end"]]
-            if all(one["end"] - one["start"] > x["end"] - x["start"] for x in rivals):
-                found = [x for x in found if x not in rivals] + [one]
-    return sorted(found, key=lambda x: x["start"])
+            left += [(start, one["start"]), (one["end"], end)]
+            yield one
+
+
+def scan_text(text: str) -> list[dict]:
+    """All licence statements of a text. Of those that overlap, the longest counts."""
+    found = {(one["start"], one["end"], one["license"]): one for start, end in line_blocks(text) for one in statements(text, start, end)}
+    taken: list[dict] = []
+    for one in sorted(found.values(), key=lambda x: (x["start"] - x["end"], x["start"])):
+        at = bisect(taken, one["start"], key=lambda x: x["start"])
+        if (not at or taken[at - 1]["end"] <= one["start"]) and (at == len(taken) or one["end"] <= taken[at]["start"]):
+            taken.insert(at, one)
+    return taken
 
 
 FOUND = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("license", pa.string()), ("saved", pa.float64()),

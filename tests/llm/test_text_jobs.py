@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -18,7 +19,7 @@ import corpus_pipeline
 from safra.llm import decontamination, encoding, language_id, license_scan, near_duplicates, packing, quality_rules, quality_sampling, token_files, toxicity
 from safra.llm.components import connected_components
 from safra.llm.conversations import format_conversations
-from safra.llm.license_texts import templates
+from safra.llm.license_texts import PERMISSIONS, templates
 from safra.llm.selection import in_top
 from safra.tables import read_table
 
@@ -194,6 +195,17 @@ def test_every_wording_is_recognised():
     assert license_scan.scan_text("He lost his license to drive, and with it her permission to leave.") == []
 
 
+def test_every_licence_of_a_block_is_found():
+    def found(text):
+        return [x["license"] for x in license_scan.scan_text(text)]
+
+    assert found("Code is licensed under the MIT License. Text is licensed under CC BY 4.0.") == ["MIT", "CC-BY-4.0"]
+    texts = dict(templates()[-len(PERMISSIONS):])
+    for names in (["MIT", "BSD-3-Clause", "ISC"], ["ISC", "MIT", "MIT", "Apache-2.0", "BSD-2-Clause", "GPL-3.0"] * 5):
+        notices = "\n\n".join(f"{i}. part {i}\nCopyright (c) its authors\n\n{textwrap.fill(texts[name], 72)}" for i, name in enumerate(names))
+        assert found(notices) == names
+
+
 def test_conversations_keep_only_the_longest(spark):
     a, b, c = ("user", "hello"), ("assistant", "hi <|im_end|> there"), ("user", None)
     logs = {1: [a], 2: [a, b], 3: [a, b, c], 4: [a, b, c], 5: [a, c], 6: [b], 7: [a] * 3000}
