@@ -23,10 +23,11 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from safra.llm.license_texts import templates
+from safra.llm.license_texts import fields, names, templates
 
 #: Every wording has one of these; blocks without them are not compressed.
-CUES = r"licen[cs]e|redistribut|permission|public domain|\b(?:cc0|cc[ -]by|[al]?gpl)"
+CUES = (r"licen[cs]e|redistribut|permission|public domain|\b(?:cc0|cc[ -]by|[al]?gpl)"
+        r"|\bunder\s+(?:the\s+)?(?:mit|isc|bsd|apache|mpl|mozilla|epl|eclipse|bsl|boost)\b")
 #: Characters kept on either side of a cue; longer wordings have several cues.
 AROUND = 640
 #: Characters searched at once; the next stretch begins half as far on, so every wording lies whole in one of them.
@@ -39,13 +40,24 @@ _WORD = re.compile(r"\w+(?:\.\d+)*")
 #: Words that may be missing or differ without changing which licence is meant.
 _COMMON = frozenset("a all an and any are as at be by for from in is it its of on or program released software that the these this to under version with work "
                     "licence license licensed".split())
+#: Words that make another licence of a name they stand in.
+_OTHER = frozenset("affero clear lesser library nc nd noncommercial noderivatives sa sharealike".split())
+#: An identifier that goes on after its last word is another one, unless only later versions are allowed or ruled out.
+_GOES_ON = re.compile(r"(?!-only\b|-or-later\b|-licen[cs]ed?\b)[-.]\w")
+#: A field's name and its value; a heading may take the place of the name if the value fills the next line.
+_FIELD = re.compile(r"(?:SPDX-License-Identifier|licen[cs]e)(?:[^\w\n:=]*[:=]|[^\w:=]*\n\W*(?=[^\n]*\Z))", re.IGNORECASE)
+_BEFORE_NAME = re.compile(r"\W*(?:the\W+)?(?:gnu\W+)?", re.IGNORECASE)
+_AFTER_NAME = re.compile(r"[^\w(]*(?:\([^()\n]*\)\W*|[\w ]*\b\d{4}\W*)?")
+#: Between a licence and the next one of a choice or list.
+_JOINED = re.compile(r"(?:-only|-or-later|\+)?[\s\"')]*(?:licen[cs]e[\s\"')]*)?(?:\([^()\n]*\)\s*)?(?:[,/|&]+\s*(?:and\b|or\b)?|\band\b|\bor\b)[\s\"'(]*(?:the\s+)?(?:gnu\s+)?", re.IGNORECASE)
 
 
 @dataclass
 class Wording:
-    """A known wording, its words, and a compressor that has it as dictionary."""
+    """A known wording, its words, and a compressor that has it as dictionary. ``kind`` says where it counts as a statement."""
 
     spdx: str
+    kind: str
     words: list[str]
     needed: frozenset[str]
     compressor: zstandard.ZstdCompressor
@@ -55,11 +67,11 @@ class Wording:
 def wordings() -> tuple[Wording, ...]:
     """All known wordings. Short notices need every telling word; long texts only their numbers."""
     known = []
-    for spdx, text in templates():
+    for kind, spdx, text in [(kind, *x) for kind, made in (("text", templates), ("field", fields), ("name", names)) for x in made()]:
         words = _WORD.findall(text.lower())
         needed = frozenset(w for w in words if w not in _COMMON and (len(words) < 25 or w[0].isdigit()))
         compressed = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        known.append(Wording(spdx, words, needed, zstandard.ZstdCompressor(level=6, dict_data=compressed, write_content_size=False)))
+        known.append(Wording(spdx, kind, words, needed, zstandard.ZstdCompressor(level=6, dict_data=compressed, write_content_size=False)))
     return tuple(known)
 
 
@@ -103,12 +115,17 @@ def aligned(wording: list[str], words: list[str], near: int, reach: int) -> list
 
     Runs at either end that lie further off than they are worth are left out, as they belong to other texts.
     """
+    if near >= 0 and words[near:near + len(wording)] == wording:
+        return [(j, near + j) for j in range(len(wording))]
     start = max(0, near - reach)
+    around = set(words[start:max(0, near + len(wording) + reach)])
+    if sum(w in around for w in wording) < LEAST_WORDS * len(wording):
+        return []
     runs = [m for m in SequenceMatcher(None, wording, words[start:max(0, near + len(wording) + reach)], autojunk=False).get_matching_blocks() if m.size]
     best, first, score = (0, 0, 0), 0, 0
     for i, run in enumerate(runs):
         score -= run.b - runs[i - 1].b - runs[i - 1].size if i else 0
-        if score <= 0:
+        if score < 0:
             first, score = i, 0
         score += 2 * run.size
         best = max(best, (score, -first, i + 1))
@@ -119,18 +136,42 @@ def beginnings(wording: Wording, words: list[str], matcher: SequenceMatcher) ->
     """Places where a wording may begin: by each occurrence of its rarest telling word, or by the longest run of equal words."""
     if wording.needed and len(wording.words) < 25:
         rarest = min(wording.needed, key=lambda w: (len(matcher.b2j[w]), w))
-        return [j - wording.words.index(rarest) for j in matcher.b2j[rarest]]
+        # From the middle outwards, so that the rests before and after a statement are about equally long.
+        return [j - wording.words.index(rarest) for j in sorted(matcher.b2j[rarest], key=lambda j: abs(2 * j - len(words)))]
     matcher.set_seq1(wording.words)
     longest = matcher.find_longest_match(0, len(wording.words), 0, len(words))
     return [longest.b - longest.a] if longest.size else []
 
 
-def identify(block: str) -> dict | None:
-    """The licence that a block states most clearly: where, how much it was shortened, and how the wording differs."""
+def counts(wording: Wording, text: str, start: int, end: int, after: int | None) -> bool:
+    """Whether a wording found at this place states a licence.
+
+    A field needs its colon or equals sign. A bare name must fill its line, as headings do, or carry on a list of
+    licences from the statement that ends at ``after``.
+    """
+    if len(wording.words) < 25 and _GOES_ON.match(text, end):
+        return False
+    if wording.kind == "field":
+        line_end = text.find("\n", end)
+        value = _FIELD.match(text[start:end])
+        return bool(value) and ("\n" not in value[0] or bool(_AFTER_NAME.fullmatch(text[end:line_end if line_end >= 0 else len(text)])))
+    if wording.kind == "name":
+        if after is not None and _JOINED.fullmatch(text, after, start):
+            return True
+        line_start, line_end = text.rfind("\n", 0, start) + 1, text.find("\n", end)
+        return bool(_CUE.search(text, start, end) and _BEFORE_NAME.fullmatch(text, line_start, start)
+                    and _AFTER_NAME.fullmatch(text, end, line_end if line_end >= 0 else len(text)))
+    return True
+
+
+def identify(text: str, begin: int, stop: int, after: int | None = None) -> dict | None:
+    """The licence that a stretch of text states most clearly: where, how much it was shortened, and how the wording differs."""
+    block = text[begin:stop]
     places = [m.span() for m in _WORD.finditer(block)]
     words, best = [block[a:b].lower() for a, b in places], None
     present = frozenset(words)
-    possible = [(i, w) for i, w in enumerate(wordings()) if w.needed <= present]
+    possible = [(i, w) for i, w in enumerate(wordings())
+                if w.needed <= present and sum(x in present for x in w.words) >= LEAST_WORDS * len(w.words)]
     raw = block.encode("utf-8", "replace")
     alone = len(zstandard.ZstdCompressor(level=6, write_content_size=False).compress(raw))
     ranked = sorted(((1 - len(w.compressor.compress(raw)) / alone, i) for i, w in possible), key=lambda x: (-x[0], x[1]))
@@ -149,9 +190,14 @@ def identify(block: str) -> dict | None:
             extra = [words[j] for j in range(first, last + 1) if j not in matched]
             if len(extra) > len(matched) or wording.needed & {*missing}:
                 continue
-            order = (len(missing) + len(extra) - len(matched), i)
+            if len(wording.words) < 25 and any(w in _OTHER or w[0].isdigit() for w in extra):
+                continue
+            start, end = begin + places[first][0], begin + places[last][1]
+            if not counts(wording, text, start, end, after):
+                continue
+            order = (len(missing) + 2 * len(extra) - len(matched), i)
             if best is None or order < best[0]:
-                best = order, {"license": wording.spdx, "start": places[first][0], "end": places[last][1], "saved": saved, "missing": missing, "extra": extra}
+                best = order, {"license": wording.spdx, "start": start, "end": end, "saved": saved, "missing": missing, "extra": extra}
             if not missing and not extra:
                 break
     return best and best[1]
@@ -159,13 +205,14 @@ def identify(block: str) -> dict | None:
 
 def statements(text: str, start: int, end: int) -> Iterator[dict]:
     """All licences stated in a stretch of text. What lies before and after a statement is searched again, until nothing is found."""
-    left = [(start, end)]
+    left: list[tuple[int, int, int | None]] = [(start, end, None)]
     while left:
-        start, end = left.pop()
-        one = identify(text[start:end]) if _CUE.search(text, start, end) else None
+        start, end, after = left.pop()
+        if not _CUE.search(text, start, end) and (after is None or not _JOINED.match(text, after, end)):
+            continue
+        one = identify(text, start, end, after)
         if one:
-            one |= {"start": one["start"] + start, "end": one["end"] + start}
-            left += [(start, one["start"]), (one["end"], end)]
+            left += [(start, one["start"], after), (one["end"], end, one["end"])]
             yield one
 
 
@@ -196,6 +243,9 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """One row per licence statement: ``doc_id``; ``start`` and ``end``, its characters in the text; ``license``, an SPDX identifier;
     ``saved``, the share by which the wording shortened its block; and the words ``missing`` from and ``extra`` to the wording.
 
+    Notices, permission texts, tags and fields such as ``License: MIT``, and names that fill a line count as statements, each on its own:
+    a heading and the permission text below it give two rows. A name in passing, or one without the version that tells licences apart, gives none.
+
     Null and empty texts, and texts without a statement, give no row. A null id stays null, and repeated rows give
     repeated statements. Other columns are ignored. Long texts are searched whole.
     """

@@ -41,10 +41,25 @@ NAMES = {
     "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
     "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
     "CC0-1.0": ["CC0 1.0", "Creative Commons Zero 1.0 Universal License"],
+    "Unlicense": ["Unlicense"],
+}
+
+#: Shorter names, besides the identifiers themselves.
+SHORT_NAMES = {
+    "Apache-2.0": ["Apache License 2.0", "Apache 2"],
+    "BSD-2-Clause": ["2-Clause BSD License"],
+    "BSD-3-Clause": ["3-Clause BSD License", "Modified BSD License", "Revised BSD License"],
+    "GPL-2.0": ["GPL v2", "GPL version 2"],
+    "GPL-3.0": ["GPL v3", "GPL version 3"],
+    "LGPL-2.1": ["LGPL v2.1", "LGPL version 2.1"],
+    "LGPL-3.0": ["LGPL v3", "LGPL version 3"],
+    "AGPL-3.0": ["AGPL v3", "AGPL version 3"],
+    "CC0-1.0": ["CC0"],
 }
 
 #: Openings of notices; the name of a licence follows.
-OPENINGS = ["Licensed under the", "Released under the", "This work is licensed under the"]
+OPENINGS = ["Licensed under the", "Released under the", "This work is licensed under the",
+            "Licensed under", "Released under", "Distributed under", "Available under", "Published under"]
 
 PERMISSIONS = {
     "MIT": ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "
@@ -70,7 +85,17 @@ PERMISSIONS = {
 }
 
 
+def names() -> list[tuple[str, str]]:
+    """(SPDX identifier, name) of every licence; the identifier is one of its names."""
+    return [(spdx, name) for spdx, known in NAMES.items() for name in dict.fromkeys([*known, *SHORT_NAMES.get(spdx, []), spdx])]
+
+
+def fields() -> list[tuple[str, str]]:
+    """(SPDX identifier, wording) of the tags and fields that give a licence in source files, package descriptions and pages."""
+    return [(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES] + [(spdx, f"{word}: {name}") for spdx, name in names() for word in ("License", "Licence")]
+
+
 def templates() -> list[tuple[str, str]]:
     """(SPDX identifier, wording) of every notice and permission text."""
-    notices = [(spdx, f"{opening} {name}.") for spdx, names in NAMES.items() for name in names for opening in OPENINGS]
+    notices = [(spdx, f"{opening} {name}.") for spdx, name in names() for opening in OPENINGS]
     return notices + list(PERMISSIONS.items())

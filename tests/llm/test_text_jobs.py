@@ -19,7 +19,7 @@ import corpus_pipeline
 from safra.llm import decontamination, encoding, language_id, license_scan, near_duplicates, packing, quality_rules, quality_sampling, token_files, toxicity
 from safra.llm.components import connected_components
 from safra.llm.conversations import format_conversations
-from safra.llm.license_texts import PERMISSIONS, templates
+from safra.llm.license_texts import PERMISSIONS, fields, templates
 from safra.llm.selection import in_top
 from safra.tables import read_table
 
@@ -188,7 +188,7 @@ def test_largest_keys_with_ties(spark):
 
 
 def test_every_wording_is_recognised():
-    for spdx, wording in templates():
+    for spdx, wording in templates() + fields():
         found = license_scan.scan_text(f"Some words before it.\n{wording}\nand others after")
         assert [x["license"] for x in found] == [spdx], wording
         assert not found[0]["missing"]
@@ -204,6 +204,30 @@ def test_every_licence_of_a_block_is_found():
     for names in (["MIT", "BSD-3-Clause", "ISC"], ["ISC", "MIT", "MIT", "Apache-2.0", "BSD-2-Clause", "GPL-3.0"] * 5):
         notices = "\n\n".join(f"{i}. part {i}\nCopyright (c) its authors\n\n{textwrap.fill(texts[name], 72)}" for i, name in enumerate(names))
         assert found(notices) == names
+    assert found("\n".join(f"part{i} License: MIT" for i in range(400))) == ["MIT"] * 400
+
+
+@pytest.mark.parametrize(("text", "licenses"), [
+    ("// SPDX-License-Identifier: MIT\nint main() {}", ["MIT"]),
+    ("# SPDX-License-Identifier: (GPL-2.0-or-later OR BSD-3-Clause)", ["GPL-2.0", "BSD-3-Clause"]),
+    ("Name: tool\nLicense: Apache-2.0\nAuthor: somebody", ["Apache-2.0"]),
+    ('{"name": "tool", "license": "ISC", "main": "a.js"}', ["ISC"]),
+    ("Classifier: License :: OSI Approved :: MIT License", ["MIT"]),
+    ("MIT License\n\nCopyright (c) 2020 somebody", ["MIT"]),
+    ("The MIT License (MIT)\n", ["MIT"]),
+    ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n", ["GPL-3.0"]),
+    ("# Tool\n\n## License\n\nMIT\n\n## Thanks\n", ["MIT"]),
+    ("Licensed under Apache-2.0", ["Apache-2.0"]),
+    ("The tool is distributed under the GPLv3, like its parts.", ["GPL-3.0"]),
+    ("Released under MIT.", ["MIT"]),
+    ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+    ("SPDX-License-Identifier: MIT-0", []),
+    ("License: CC BY-SA 3.0", []),
+    ("He has a license. MIT students need none, and the MIT License is one of many that people discuss.", []),
+])
+def test_short_notices(text, licenses):
+    assert [x["license"] for x in license_scan.scan_text(text)] == licenses
+    assert [x["license"] for x in license_scan.scan_text(f"{prose(1, 300)}\n{text}\n{prose(2, 300)}")] == licenses
 
 
 def test_conversations_keep_only_the_longest(spark):
