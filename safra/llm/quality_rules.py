@@ -7,15 +7,18 @@ descending order of rejections per second. The order changes the cost, never the
 
 from __future__ import annotations
 
+import codecs
 import time
+import unicodedata
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from safra.llm.text_arrays import BY_SPACE, LINES, text_buffer, window_hashes, word_hashes
+from safra.llm.text_arrays import BY_SPACE, LINES, PIECE, text_buffer, window_hashes, word_hashes
 
 SAMPLE_DOCS = 2000
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -88,13 +91,33 @@ def _repeat_words(texts: Texts) -> np.ndarray:
     return out
 
 
+@cache
+def letter_kinds() -> np.ndarray:
+    """For every character: 1 upper case, 2 lower case, 3 a letter or vowel sign of a script without case, 0 anything else."""
+    kinds = {"Lu": 1, "Lt": 1, "Ll": 2, "Lo": 3, "Mc": 3}
+    return np.fromiter((kinds.get(unicodedata.category(chr(c)), 0) for c in range(0x110000)), np.uint8, 0x110000)
+
+
+def _letters(texts: Texts) -> np.ndarray:
+    """Upper-case letters, lower-case letters and letters without case, in any script (three columns)."""
+    out = np.zeros((len(texts.column), 3), np.int64)
+    out[:, 0], out[:, 1] = (count_where(table, texts.data, texts.offsets) for table in (_UPPER, _LOWER))
+    for i, (a, b) in enumerate(zip(texts.offsets[:-1], texts.offsets[1:], strict=True)):
+        text = texts.data[a:b]
+        beyond_ascii = text[text > 127]
+        decoder = codecs.getincrementaldecoder("utf-8")("replace")
+        for at in range(0, len(beyond_ascii), PIECE):
+            characters = np.frombuffer(decoder.decode(beyond_ascii[at:at + PIECE].tobytes()).encode("utf-32-le"), np.uint32)
+            out[i] += np.bincount(letter_kinds()[characters], minlength=4)[1:]
+    return out
+
+
 COUNTS: dict[str, Callable[[Texts], np.ndarray]] = {
     "words": _words,
     "n_words": lambda t: np.diff(t.words[1]),
     "word_chars": lambda t: count_where(_CHARACTER_IN_WORD, t.data, t.offsets),
     "n_symbols": lambda t: count_where(_SYMBOLS, t.data, t.offsets),
-    "n_upper": lambda t: count_where(_UPPER, t.data, t.offsets),
-    "n_lower": lambda t: count_where(_LOWER, t.data, t.offsets),
+    "letters": _letters,
     "lines": _lines,
     "n_dup_lines": lambda t: t.lines[:, 1],
     "n_repeat_words": _repeat_words,
@@ -108,7 +131,8 @@ BASE: dict[str, Callable[[Texts], np.ndarray]] = {
 
 RULES: dict[str, Callable[[Texts], np.ndarray]] = {
     "symbols": lambda t: t.n_symbols > 0.1 * t.n_words,
-    "shouting": lambda t: t.n_upper > t.n_lower,
+    # Says nothing about texts mostly in a script without case, which may hold a few capitals such as USB.
+    "shouting": lambda t: (t.letters[:, 0] > t.letters[:, 1]) & (t.letters[:, 0] + t.letters[:, 1] >= t.letters[:, 2]),
     "repeated_lines": lambda t: t.n_dup_lines > 0.5 * t.lines[:, 0],
     "odd_word_length": lambda t: (t.word_chars < 2 * t.n_words) | (t.word_chars > 20 * t.n_words),
 }
@@ -137,6 +161,7 @@ def cascade(texts: Texts, rules: dict[str, Callable]) -> list[str | None]:
 
 def _trial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen, found = 0, {name: [0.0, 0] for name in RULES}
+    letter_kinds()  # made once, so it isn't part of a rule's time
     for batch in _slices(batches):
         texts = Texts(batch.column(0))
         left = np.flatnonzero(~np.logical_or.reduce([rule(texts) for rule in BASE.values()]))

@@ -13,6 +13,7 @@ import textwrap
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -180,6 +181,19 @@ def test_quality_counts_equal_brute_force(spark, odd_rows):
     assert got[32].kept
 
 
+def test_capitals_of_all_scripts():
+    words = {"ru": "река камень хлеб окно сад свет", "el": "ποτάμι πέτρα ψωμί παράθυρο κήπος φως", "ar": "نهر حجر خبز نافذة حديقة ضوء",
+             "hi": "नदी पत्थर रोटी खिड़की बगीचा रोशनी", "ko": "강물 돌멩이 빵집 창문 정원 불빛", "en": "river stone bread window garden light"}
+    plain = {lang: prose(5, 80, some) + " USB" for lang, some in words.items()}
+    shouted = [plain[lang].upper() for lang in ("ru", "el", "en")]
+
+    def verdicts(texts):
+        return quality_rules.cascade(quality_rules.Texts(pa.array(texts)), {"shouting": quality_rules.RULES["shouting"]})
+
+    assert verdicts([*plain.values(), "", None]) == [None] * 8
+    assert verdicts(shouted) == ["shouting"] * 3
+
+
 def test_largest_keys_with_ties(spark):
     rows = spark.createDataFrame([(i, float(i // 7)) for i in range(500)] + [(900, None)], "id bigint, key double")
     for k in (0, 1, 5, 250, 499, 500, 600):
