@@ -66,6 +66,17 @@ def test_near_duplicates_equal_all_pairs(spark, odd_rows):
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_similar_pairs_among_pages_of_a_template(spark):
+    def words(name, n):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    # Any two pages are 0.714 similar, the two of a pair 0.759.
+    pages = [(i, f"{words('t', 504)} {words(f'pair{i // 2}x', 18)} {words(f'own{i}x', 78)}" if i < 60 else f"{words('t', 504)} {words(f'own{i}x', 96)}", None)
+             for i in range(1500)]
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(documents(spark, pages)).collect()}
+    assert got == {i: i - i % 2 if i < 60 else i for i in range(1500)}
+
+
 def test_empty_tables_and_null_ids(spark, odd_rows):
     none, labels = documents(spark, []), spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     path = encoding.tokenizer_file(None, "word_bpe_49k.json")
