@@ -6,6 +6,7 @@ All texts are made up for these tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -66,6 +67,16 @@ def test_near_duplicates_equal_all_pairs(spark, odd_rows):
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_sketches_rarely_drop_a_similar_pair():
+    def passes(equal):
+        sketches = [bytes(near_duplicates.BINS), bytes(equal) + b"\1" * (near_duplicates.BINS - equal)]
+        batch = pa.RecordBatch.from_pydict({"a": [1], "b": [2], "sketch_a": sketches[:1], "sketch_b": sketches[1:]})
+        return next(near_duplicates._promising(iter([batch]))).num_rows
+
+    n = near_duplicates.BINS
+    assert sum(math.comb(n, k) * 0.75 ** k * 0.25 ** (n - k) for k in range(n + 1) if not passes(k)) < 1e-6
+
+
 def test_similar_pairs_among_pages_of_a_template(spark):
     def words(name, n):
         return " ".join(f"{name}{i}" for i in range(n))
