@@ -1,4 +1,4 @@
-"""Text preparation jobs over a folder of tables: ``documents``, ``labels``, ``benchmark`` and ``conversations``.
+"""Text preparation jobs over a folder of tables: ``documents``, ``labels``, ``benchmark``, ``conversations`` and ``embeddings``.
 
 Each function takes the session and the folder and returns the job's result for its whole table. Tokenizer
 files are looked up in the folder named by the environment variable TOKENIZER_DIR.
@@ -7,7 +7,10 @@ files are looked up in the folder named by the environment variable TOKENIZER_DI
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from safra.llm.byte_tokens import decode_documents, encode_documents
+from safra.llm.centroids import cluster_vectors
 from safra.llm.conversations import format_conversations
 from safra.llm.decontamination import find_benchmark_passages
 from safra.llm.encoding import tokenizer_file
@@ -73,3 +76,20 @@ def quality_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near-duplicates of each document."""
     return near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+
+
+def byte_token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode all documents by a byte-level vocabulary for many languages, decode the ids, and give digests of both."""
+    path = tokenizer_file(None, "byte_bpe_multi_50k.tiktoken")
+    return decode_documents(encode_documents(read_table(spark, sf_dir, "documents"), path), path) \
+        .select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of each embedding, with the cluster's and the overall inertia and a digest of the centroid."""
+    assigned, clusters = cluster_vectors(read_table(spark, sf_dir, "embeddings"))
+    total = clusters.agg(F.sum("inertia").cast("bigint")).first()[0]
+    text = F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",")
+    figures = clusters.select("cluster", F.col("inertia").cast("bigint").alias("cluster_inertia"), F.lit(total).cast("bigint").alias("inertia"),
+                              F.sha2(text.cast("binary"), 256).alias("centroid_sha256"))
+    return assigned.join(F.broadcast(figures), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")  # one row per centroid
