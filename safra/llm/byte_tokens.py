@@ -2,19 +2,22 @@
 
 Texts are cut into pre-tokens, the stretches that byte-pair merges never cross. Documents are gathered in blocks of some
 megabytes; a block keeps its texts as places in a list of its own distinct pre-tokens, so a frequent word is shuffled once for each block
-and not once for each occurrence. The lists of all blocks are exploded and made distinct, every pre-token is encoded once, the ids are
-joined back to the blocks by pre-token, and each block puts its documents together again by position. Decoding joins ids with the table of
+and not once for each occurrence. The lists are dealt to tasks by the pre-tokens' checksums, so that equal ones of all blocks meet and each is encoded once;
+the ids go back to the blocks, which put their documents together again by position. Decoding joins ids with the table of
 the tokens' bytes, which is as large as the vocabulary, whatever the corpus.
 """
 
 from __future__ import annotations
 
 import base64
+import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +31,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 BLOCK_BYTES = 4 << 20
 #: Tokens decoded in one go; a longer text is decoded alone.
 DECODED_TOKENS = 4 << 20
+#: Parts pre-tokens in a list; no UTF-8 text holds this byte.
+END = b"\xff"
 #: The last bytes of white space beyond ASCII, by the bytes before them.
 _WIDE_SPACE = {b"\xc2": b"\x85\xa0", b"\xe1\x9a": b"\x80", b"\xe2\x80": b"\x80\x81\x82\x83\x84\x85\x86\x87\x88\x89\x8a\xa8\xa9\xaf", b"\xe2\x81": b"\x9f", b"\xe3\x80": b"\x80"}
 _ranks: dict[str, dict[bytes, int]] = {}
@@ -88,29 +93,54 @@ def _cut(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         begin = end
 
 
-BLOCKS = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_words", pa.list_(pa.int64())), ("places", pa.binary()), ("words", pa.list_(pa.binary()))])
+def _pack(numbers: np.ndarray) -> bytes:
+    """Unsigned 32-bit numbers, compressed byte by byte: the higher bytes are mostly zero."""
+    return zstandard.compress(np.ascontiguousarray(numbers.astype(np.uint32).view(np.uint8).reshape(-1, 4).T))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        for begin, end in _cut(np.asarray(pc.fill_null(pc.binary_length(batch.column(1)), 0)), BLOCK_BYTES):
-            part = batch.slice(begin, end - begin)
-            words, places, counts = split_texts(part.column(1))
-            packed = pa.compress(places.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
-            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([part.column(0).to_pylist()], BLOCKS.field(1).type), pa.array([counts]), pa.array([packed]),
-                                              pa.array([words.to_pylist()], BLOCKS.field(4).type)], schema=BLOCKS)
-            block += 1
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+
+
+BLOCKS = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_words", pa.list_(pa.int64())), ("places", pa.binary()), ("shares", pa.binary()), ("words", pa.list_(pa.binary()))])
+
+
+def _blocks(tasks: int):
+    """Blocks of documents; ``words`` has the distinct pre-tokens for each of ``tasks`` shares, by their checksum, and ``shares`` the share of each."""
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for begin, end in _cut(np.asarray(pc.fill_null(pc.binary_length(batch.column(1)), 0)), BLOCK_BYTES):
+                part = batch.slice(begin, end - begin)
+                words, places, counts = split_texts(part.column(1))
+                words = words.to_pylist()
+                shares = np.fromiter((zlib.crc32(word) % tasks for word in words), np.int64, len(words))
+                order = np.argsort(shares, kind="stable").tolist()
+                bounds = np.searchsorted(shares[order], np.arange(tasks + 1)).tolist()
+                lists = [zstandard.compress(END.join([words[i] for i in order[a:b]])) if a < b else None for a, b in pairwise(bounds)]
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([part.column(0).to_pylist()], BLOCKS.field(1).type), pa.array([counts]),
+                                                  pa.array([_pack(places)]), pa.array([_pack(shares)]), pa.array([lists], BLOCKS.field(5).type)], schema=BLOCKS)
+                block += 1
+    return gather
 
 
 def _encoded(path: str):
+    """Ids of the pre-tokens in each list. Each task has a share of all pre-tokens and encodes a distinct one when it first meets it."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
         coder = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=token_bytes(path), special_tokens={})
+        known: dict[bytes, np.ndarray] = {}
         for batch in batches:
-            ids = [np.array(coder.encode_ordinary(word.decode()), np.uint32).tobytes() for word in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["word", "ids"])
+            found = []
+            for packed in batch.column(2):
+                words = zstandard.decompress(packed.as_py()).split(END)
+                for word in words:
+                    if word not in known:
+                        known[word] = np.array(coder.encode_ordinary(word.decode()), np.uint32)
+                ids = [known[word] for word in words]
+                found.append((_pack(np.fromiter(map(len, ids), np.int64, len(ids))), _pack(np.concatenate(ids))))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *(pa.array([x[i] for x in found], pa.binary()) for i in range(2))], names=["block", "share", "n_ids", "ids"])
     return encode
 
 
@@ -119,19 +149,19 @@ ENCODED = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", p
 
 def _assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc_ids, n_words, packed, ids in zip(*(batch.column(i) for i in range(4)), strict=True):
-            counts = n_words.values.to_numpy()
-            total = int(counts.sum())
-            places = np.frombuffer(pa.decompress(packed.as_py(), 4 * total, "zstd", asbytes=True), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel() if total else np.zeros(0, np.int64)
-            own = ids.values.to_pylist() if ids.is_valid else []
-            lengths = np.fromiter(map(len, own), np.int64, len(own)) // 4
-            begins, each = np.cumsum(lengths) - lengths, lengths[places]
+        for doc_ids, n_words, places, shares, found in zip(*batch.columns, strict=True):
+            words, places, found = n_words.values.to_numpy(), _unpack(places.as_py()), found.as_py() or []
+            place = np.argsort(_unpack(shares.as_py()), kind="stable")
+            lengths, begins = np.zeros(len(place), np.int64), np.zeros(len(place), np.int64)
+            lengths[place] = np.concatenate([np.zeros(0, np.int64), *(_unpack(x["n_ids"]) for x in found)])
+            begins[place] = np.cumsum(lengths[place]) - lengths[place]
+            each = lengths[places]
             ends = np.concatenate(([0], np.cumsum(each)))
-            tokens = np.frombuffer(b"".join(own), np.uint32)[np.repeat(begins[places] - ends[:-1], each) + np.arange(ends[-1])]
-            bounds = ends[np.concatenate(([0], np.cumsum(counts)))]
+            tokens = np.concatenate([np.zeros(0, np.uint32), *(_unpack(x["ids"]) for x in found)])[np.repeat(begins[places] - ends[:-1], each) + np.arange(ends[-1])]
+            bounds = ends[np.concatenate(([0], np.cumsum(words)))]
             for a, b in _cut(np.diff(bounds), DECODED_TOKENS):
-                found = [tokens[x:y].tobytes() for x, y in zip(bounds[a:b], bounds[a + 1:b + 1], strict=True)]
-                yield pa.RecordBatch.from_arrays([doc_ids.values.slice(a, b - a), pa.array(np.diff(bounds[a:b + 1])), pa.array(found, pa.binary())], schema=ENCODED)
+                ids = [tokens[x:y].tobytes() for x, y in zip(bounds[a:b], bounds[a + 1:b + 1], strict=True)]
+                yield pa.RecordBatch.from_arrays([doc_ids.values.slice(a, b - a), pa.array(np.diff(bounds[a:b + 1])), pa.array(ids, pa.binary())], schema=ENCODED)
 
 
 def encode_documents(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -140,12 +170,14 @@ def encode_documents(docs: DataFrame, path: str, id_col: str = "doc_id", text_co
     Null and empty texts have no tokens. Rows with a null or repeated id are encoded like all others, very long texts whole. No text
     is taken as a special token. Other columns are ignored; an empty table gives no rows. ``path`` must exist on every executor.
     """
+    spark = docs.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    blocks = stored(texts.mapInArrow(_blocks, "block bigint, doc_ids array<bigint>, n_words array<bigint>, places binary, words array<binary>"), "blocks")
-    listed = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    encoded = listed.select("word").distinct().mapInArrow(_encoded(path), "word binary, ids binary")
-    ids = listed.join(encoded, "word").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("found")).select("block", "found.ids")
-    return blocks.drop("words").join(ids, "block", "left").select("doc_ids", "n_words", "places", "ids").mapInArrow(_assembled, "doc_id bigint, n_tokens bigint, ids binary")
+    blocks = stored(texts.mapInArrow(_blocks(tasks), "block bigint, doc_ids array<bigint>, n_words array<bigint>, places binary, shares binary, words array<binary>"), "blocks")
+    listed = blocks.select("block", F.posexplode("words").alias("share", "words")).where("words is not null").repartitionById(tasks, F.col("share"))
+    ids = listed.mapInArrow(_encoded(path), "block bigint, share int, n_ids binary, ids binary") \
+        .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("share", "n_ids", "ids"))).alias("found"))
+    return blocks.drop("words").join(ids, "block", "left").select("doc_ids", "n_words", "places", "shares", "found").mapInArrow(_assembled, "doc_id bigint, n_tokens bigint, ids binary")
 
 
 def _decoded(path: str):
