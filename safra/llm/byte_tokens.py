@@ -28,9 +28,11 @@ from safra.llm.text_arrays import BY_SPACE, text_buffer
 #: The split into pre-tokens that byte-level vocabularies of this kind are made for.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text in a block. A longer text is a block of its own.
-BLOCK_BYTES = 4 << 20
-#: Tokens decoded in one go; a longer text is decoded alone.
-DECODED_TOKENS = 4 << 20
+BLOCK_BYTES = 16 << 20
+#: Bytes of text split in one go.
+SPLIT_BYTES = 2 << 20
+#: Tokens put together or decoded in one go; those of a longer text are taken alone.
+DECODED_TOKENS = 1 << 19
 #: Parts pre-tokens in a list; no UTF-8 text holds this byte.
 END = b"\xff"
 #: The last bytes of white space beyond ASCII, by the bytes before them.
@@ -102,6 +104,36 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
 
 
+def _pack_places(places: np.ndarray) -> bytes:
+    """Places in a list that is in order of first occurrence. A first occurrence is 0, as the next number is then known; others lie one higher, those of 255 and more apart."""
+    first = np.zeros(len(places), bool)
+    first[np.unique(places, return_index=True)[1]] = True
+    places = np.where(first, 0, places + 1).astype(np.uint32)
+    rest = places[places >= 255]
+    return zstandard.compress(np.minimum(places, 255).astype(np.uint8).tobytes() + rest.view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unpack_places(packed: bytes, n: int) -> np.ndarray:
+    data = np.frombuffer(zstandard.decompress(packed), np.uint8)
+    places = data[:n].astype(np.int32)
+    places[places == 255] = data[n:].reshape(4, -1).T.copy().view(np.int32).ravel()
+    first = places == 0
+    places -= 1
+    places[first] = np.arange(first.sum())
+    return places
+
+
+def _split_block(column: pa.Array, sizes: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """What :func:`split_texts` gives, worked out for a few megabytes at a time."""
+    parts = [split_texts(column.slice(a, b - a)) for a, b in _cut(sizes, SPLIT_BYTES)]
+    merged = pa.concat_arrays([words.cast(pa.large_binary()) for words, _, _ in parts]).dictionary_encode()
+    numbers, begin, places = merged.indices.to_numpy(), 0, []
+    for words, own, _ in parts:
+        places.append(numbers[begin:begin + len(words)][own])
+        begin += len(words)
+    return merged.dictionary.to_pylist(), np.concatenate(places), np.concatenate([counts for _, _, counts in parts])
+
+
 BLOCKS = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_words", pa.list_(pa.int64())), ("places", pa.binary()), ("shares", pa.binary()), ("words", pa.list_(pa.binary()))])
 
 
@@ -110,16 +142,16 @@ def _blocks(tasks: int):
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for begin, end in _cut(np.asarray(pc.fill_null(pc.binary_length(batch.column(1)), 0)), BLOCK_BYTES):
+            sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(1)), 0))
+            for begin, end in _cut(sizes, BLOCK_BYTES):
                 part = batch.slice(begin, end - begin)
-                words, places, counts = split_texts(part.column(1))
-                words = words.to_pylist()
+                words, places, counts = _split_block(part.column(1), sizes[begin:end])
                 shares = np.fromiter((zlib.crc32(word) % tasks for word in words), np.int64, len(words))
                 order = np.argsort(shares, kind="stable").tolist()
                 bounds = np.searchsorted(shares[order], np.arange(tasks + 1)).tolist()
                 lists = [zstandard.compress(END.join([words[i] for i in order[a:b]])) if a < b else None for a, b in pairwise(bounds)]
                 yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([part.column(0).to_pylist()], BLOCKS.field(1).type), pa.array([counts]),
-                                                  pa.array([_pack(places)]), pa.array([_pack(shares)]), pa.array([lists], BLOCKS.field(5).type)], schema=BLOCKS)
+                                                  pa.array([_pack_places(places)]), pa.array([_pack(shares)]), pa.array([lists], BLOCKS.field(5).type)], schema=BLOCKS)
                 block += 1
     return gather
 
@@ -150,18 +182,21 @@ ENCODED = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", p
 def _assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for doc_ids, n_words, places, shares, found in zip(*batch.columns, strict=True):
-            words, places, found = n_words.values.to_numpy(), _unpack(places.as_py()), found.as_py() or []
+            words, found = n_words.values.to_numpy(), found.as_py() or []
+            places = _unpack_places(places.as_py(), int(words.sum()))
             place = np.argsort(_unpack(shares.as_py()), kind="stable")
-            lengths, begins = np.zeros(len(place), np.int64), np.zeros(len(place), np.int64)
-            lengths[place] = np.concatenate([np.zeros(0, np.int64), *(_unpack(x["n_ids"]) for x in found)])
-            begins[place] = np.cumsum(lengths[place]) - lengths[place]
-            each = lengths[places]
-            ends = np.concatenate(([0], np.cumsum(each)))
-            tokens = np.concatenate([np.zeros(0, np.uint32), *(_unpack(x["ids"]) for x in found)])[np.repeat(begins[places] - ends[:-1], each) + np.arange(ends[-1])]
-            bounds = ends[np.concatenate(([0], np.cumsum(words)))]
-            for a, b in _cut(np.diff(bounds), DECODED_TOKENS):
-                ids = [tokens[x:y].tobytes() for x, y in zip(bounds[a:b], bounds[a + 1:b + 1], strict=True)]
-                yield pa.RecordBatch.from_arrays([doc_ids.values.slice(a, b - a), pa.array(np.diff(bounds[a:b + 1])), pa.array(ids, pa.binary())], schema=ENCODED)
+            lengths, begins = np.zeros(len(place), np.int32), np.zeros(len(place), np.int64)
+            lengths[place] = np.concatenate([np.zeros(0, np.uint32), *(_unpack(x["n_ids"]) for x in found)])
+            begins[place] = np.cumsum(lengths[place], dtype=np.int64) - lengths[place]
+            ids = np.concatenate([np.zeros(0, np.uint32), *(_unpack(x["ids"]) for x in found)])
+            starts = np.concatenate(([0], np.cumsum(words)))  # of the texts, in words
+            n_tokens = np.diff(np.concatenate(([0], np.cumsum(lengths[places], dtype=np.int64)))[starts])
+            for a, b in _cut(n_tokens, DECODED_TOKENS):
+                own = places[starts[a]:starts[b]]
+                each, ends = lengths[own], np.cumsum(n_tokens[a:b])
+                tokens = ids[np.repeat(begins[own] - np.cumsum(each, dtype=np.int64) + each, each) + np.arange(ends[-1])]
+                texts = [x.tobytes() for x in np.split(tokens, ends[:-1])]
+                yield pa.RecordBatch.from_arrays([doc_ids.values.slice(a, b - a), pa.array(n_tokens[a:b]), pa.array(texts, pa.binary())], schema=ENCODED)
 
 
 def encode_documents(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

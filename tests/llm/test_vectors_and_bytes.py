@@ -110,6 +110,7 @@ def test_byte_tokens_equal_those_of_whole_texts(spark, monkeypatch):
     texts = ["".join(rng.choice(signs) for _ in range(rng.randrange(60))) for _ in range(400)]
     texts += [None, "", " ", "the same text", "the same text", "a long text, " * 40_000, "x" * 30_000, "no space 漢字" * 3000]
     monkeypatch.setattr(byte_tokens, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(byte_tokens, "SPLIT_BYTES", 700)
     docs = spark.createDataFrame([(i if i % 50 else None, t, "x", 1, 2) for i, t in enumerate(texts)], "doc_id bigint, text string, word string, block int, ids int")
     got = byte_tokens.decode_documents(byte_tokens.encode_documents(docs, path), path).collect()
     want = sorted((i if i % 50 else -1, coder.encode_ordinary(t or ""), (t or "").encode()) for i, t in enumerate(texts))
