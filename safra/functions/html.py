@@ -31,8 +31,9 @@ VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
 RAW_TEXT_TAGS = {"script", "style"}
 CELL_TAGS = {"td", "th"}
 # Elements that the next one of their kind closes, unless one of these lies between.
-CLOSED_BY_NEXT = {"p": {"td", "th", "li", "div", "table", "caption"}, "li": {"ul", "ol", "table"}}
-MAX_SPAN = 2**31 - 1
+CLOSED_BY_NEXT = {"p": {"td", "th", "li", "div", "table", "caption"}, "li": {"ul", "ol", "table"}, "a": {"td", "th", "caption"}}
+#: The HTML standard lets a cell span no more columns.
+MAX_SPAN = 1000
 
 PAGE_STRUCTURE = T.StructType([
     T.StructField("anchors", T.ArrayType(T.StructType([
@@ -124,6 +125,10 @@ class _TreeBuilder(HTMLParser):
         """Keep text before and after this place apart."""
         self.cur.children.append(_Node("#gap", {}, self.cur))
 
+    def parse_marked_section(self, i, report=1):
+        """What begins with ``<![`` is a comment up to the next ``>`` in HTML, whatever it holds."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_comment(self, data):
         if not self.skip:
             self._part_text()
@@ -153,8 +158,7 @@ def element_text(node) -> str:
 
 def _span(cell) -> int:
     try:
-        span = max(0, int(str(cell.attrs.get("colspan", "1")).strip()))
-        return span if span <= MAX_SPAN else 1
+        return min(MAX_SPAN, max(0, int(str(cell.attrs.get("colspan", "1")).strip())))
     except ValueError:
         return 1
 
@@ -164,11 +168,8 @@ def page_structure(html: str | None) -> dict | None:
     if html is None:
         return None
     builder = _TreeBuilder()
-    try:
-        builder.feed(html)
-        builder.close()
-    except Exception:
-        pass
+    builder.feed(html)
+    builder.close()
     root = builder.root
     anchors = [{"href": a.attrs["href"], "text": element_text(a)}
                for a in _descendants(root, "a") if "href" in a.attrs]

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from safra import tables
-from safra.operators import aggregates, anomalies, cleaning, distribution, filters, history, market, rankings, regional, trends
+from safra.operators import aggregates, anomalies, cleaning, distribution, filters, history, market, rankings, regimes, regional, spikes, towns, trades, trends
 from safra.sources import raw_json
 
 # Report date of the trailing-year figures and forecasts.
@@ -565,3 +565,42 @@ def snapshot_history(spark, base_dir):
 
 def reconcile_layers(spark, base_dir):
     return history.reconcile_layers(cleaning.clean_quotes(tables.raw_quotes(spark, base_dir)), tables.processed_snapshots(spark, base_dir), _q(spark, base_dir))
+
+
+# ---- bulletins, scans and trades ----------------------------------------------------------------
+
+# Periods of the quantile report.
+QUANTILE_PERIODS = [(dt.date(2019, 1, 1), dt.date(2026, 12, 31)), (dt.date(2024, 1, 1), dt.date(2024, 12, 31)), (dt.date(2024, 2, 10), dt.date(2024, 3, 20))]
+
+
+def trade_bulletin_price(spark, base_dir):
+    return trades.trade_bulletin_price(tables.read_table(spark, base_dir, "traded_prices"), _q(spark, base_dir), tables.commodity_dim(spark, base_dir), tables.region_dim(spark, base_dir))
+
+
+def match_misread_towns(spark, base_dir):
+    return towns.match_misread_towns(tables.read_table(spark, base_dir, "scanned_quotes"), tables.region_dim(spark, base_dir))
+
+
+def price_spike_spread(spark, base_dir, days: int = 14):
+    return spikes.price_spike_spread(_q(spark, base_dir), days)
+
+
+def price_regimes(spark, base_dir):
+    return regimes.price_regimes(_q(spark, base_dir))
+
+
+def rolling_median_outliers(spark, base_dir, days: int = 30):
+    return regimes.rolling_median_outliers(_q(spark, base_dir), days)
+
+
+def period_price_quantiles(spark, base_dir, periods=tuple(QUANTILE_PERIODS)):
+    """Store daily summaries of all quotes, then answer the periods from these."""
+    from safra.session import new_run_dir
+    from safra.sources import daily_quantiles
+    path = f"{new_run_dir(spark, 'period_price_quantiles')}/daily_summaries"
+    daily_quantiles.store_daily_summaries(_q(spark, base_dir), path)
+    return daily_quantiles.period_price_quantiles(daily_quantiles.read_daily_summaries(spark, path), periods)
+
+
+def dashboard_totals(spark, base_dir):
+    return aggregates.dashboard_totals(_q(spark, base_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from safra.functions.dates import month_start
 from safra.functions.decimals import cents, mean_price
+from safra.functions.text import region_state
 from safra.operators.filters import positive_prices, trailing_year, valid_quotes
 
 # Relative standard deviation of the HLL sketch behind approximate region counts.
@@ -82,9 +83,8 @@ def describe_prices(quotes: DataFrame) -> DataFrame:
 
 
 def latest_snapshot_rows(snapshots: DataFrame) -> DataFrame:
-    """Rows of the processed snapshot with the greatest ``snapshot_id``."""
-    latest = snapshots.agg(F.max("snapshot_id").alias("snapshot_id"))
-    return snapshots.join(F.broadcast(latest), "snapshot_id", "left_semi")
+    """Rows of the processed snapshot with the greatest ``snapshot_id``. It is looked up first, so the scan skips other snapshots by their statistics."""
+    return snapshots.where(F.col("snapshot_id") == F.lit(snapshots.agg(F.max("snapshot_id")).first()[0]))
 
 
 def summarise(clean: DataFrame) -> DataFrame:
@@ -107,6 +107,20 @@ def headline_metrics(quotes: DataFrame) -> DataFrame:
         F.avg(F.col("price").cast("double")).alias("mean_price"))
 
 
+def dashboard_totals(quotes: DataFrame) -> DataFrame:
+    """Count, exact mean, minimum and maximum of all prices by product, state and month, by each combination of them, and overall.
+
+    ``by_product``, ``by_state`` and ``by_month`` tell which columns a row is grouped by; a null in one of these is a group of its own. The quotes are grouped once, and all
+    levels are totals of these groups.
+    """
+    groups = quotes.groupBy("product", F.when(F.col("region") != "", region_state(F.col("region"))).alias("state"), month_start(F.col("ref_date")).alias("month")).agg(
+        F.sum(cents(F.col("price"))).alias("_sum"), F.count("*").alias("n_quotes"), F.min("price").alias("min_price"), F.max("price").alias("max_price"))
+    keys = ["product", "state", "month"]
+    totals = groups.cube(*keys).agg(*((F.grouping(k) == 0).alias(f"by_{k}") for k in keys), F.sum("_sum").alias("_sum"), F.sum("n_quotes").alias("n_quotes"),
+                                    F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"))
+    return totals.select(*(f"by_{k}" for k in keys), *keys, "n_quotes", mean_price("_sum", "n_quotes").alias("avg_price"), "min_price", "max_price")
+
+
 def price_vs_volume(quotes: DataFrame) -> DataFrame:
     """Per product and region: number of positive quotes and their mean, the activity stand-in."""
     base = positive_prices(quotes).filter(F.col("product").isNotNull() & F.col("region").isNotNull())
@@ -181,3 +195,14 @@ SELECT product, region, count(*) AS n_quotes, avg(CAST(price AS DOUBLE)) AS mean
 FROM quotes WHERE price > 0 AND product IS NOT NULL AND region IS NOT NULL
 GROUP BY product, region
 """
+
+DASHBOARD_TOTALS_SQL = """
+WITH g AS (
+  SELECT product, date_trunc('month', ref_date)::DATE AS month, price,
+         CASE WHEN region <> '' AND contains(region, ' - ') THEN left(trim(regexp_extract(region, '(?s)^(.*) - (.*)$', 2)), 2) END AS state
+  FROM quotes)
+SELECT grouping(product) = 0 AS by_product, grouping(state) = 0 AS by_state, grouping(month) = 0 AS by_month, product, state, month, count(*) AS n_quotes,
+       CAST(sign(sum(price)) * CAST((2 * abs(CAST(sum(price) * 100 AS HUGEINT)) + count(*)) // (2 * count(*)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(12,2)) AS avg_price,
+       min(price) AS min_price, max(price) AS max_price
+FROM g GROUP BY CUBE (product, state, month) HAVING count(*) > 0
+"""

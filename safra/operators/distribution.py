@@ -20,33 +20,32 @@ def _price():
     return F.col("price").cast("double")
 
 
-def _quartiles(df: DataFrame, keys: list[str], probs=(0.25, 0.5, 0.75)) -> DataFrame:
+def _counted(df: DataFrame, keys: list[str], probs=(0.25, 0.5, 0.75)) -> DataFrame:
+    """The number of rows ``n`` at each price of each group, beside the group's linear-interpolated quantiles ``_q``.
+
+    ``df`` is read once; a group's distinct prices, not its rows, meet in one task.
+    """
     counted = df.groupBy(*keys, "price").agg(F.count(F.lit(1)).alias("n"))
-    return counted.groupBy(*keys).agg(F.sum("n").alias("n_quotes"), F.percentile(_price(), list(probs), F.col("n")).alias("_q"))
+    return counted.withColumn("_q", F.percentile(_price(), list(probs), F.col("n")).over(Window.partitionBy(*keys)))
 
 
-def _fences(base: DataFrame) -> DataFrame:
-    """Linear-interpolated Q1 and Q3 per product and the fences 1.5 IQR beyond them."""
-    iqr = F.col("q3") - F.col("q1")
-    return _quartiles(base, ["product"], (0.25, 0.75)).select("product", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")) \
-        .withColumns({"lower_fence": F.col("q1") - 1.5 * iqr, "upper_fence": F.col("q3") + 1.5 * iqr})
+def _with_fences(df: DataFrame) -> DataFrame:
+    """Q1 and Q3, the first and last of ``_q``, and the fences 1.5 times their distance beyond them."""
+    q1, q3 = F.col("_q")[0], F.element_at("_q", -1)
+    return df.withColumns({"q1": q1, "q3": q3, "lower_fence": q1 - 1.5 * (q3 - q1), "upper_fence": q3 + 1.5 * (q3 - q1)})
 
 
 def iqr_fences(quotes: DataFrame) -> DataFrame:
     """Per product: linear-interpolated Q1 and Q3 of positive prices, 1.5 IQR fences, outlier count."""
-    base = positive_prices(quotes)
-    fences = bounded_small_side(_fences(base))
     outside = (_price() < F.col("lower_fence")) | (_price() > F.col("upper_fence"))
-    counts = base.select("product", "price").join(fences, "product") \
-        .groupBy("product").agg(F.count_if(outside).alias("n_outliers"))
-    return fences.join(counts, "product").select(
-        "product", "q1", "q3", "lower_fence", "upper_fence", "n_outliers")
+    return _with_fences(_counted(positive_prices(quotes), ["product"], (0.25, 0.75))).groupBy("product").agg(
+        *(F.first(c).alias(c) for c in ("q1", "q3", "lower_fence", "upper_fence")), F.sum(F.when(outside, F.col("n")).otherwise(0)).alias("n_outliers"))
 
 
 def iqr_outliers(quotes: DataFrame) -> DataFrame:
     """Positive-price quotes strictly outside their product's IQR fences, with the side."""
     base = positive_prices(quotes)
-    joined = join_small(base, _fences(base).select("product", "lower_fence", "upper_fence"), "product")
+    joined = join_small(base, iqr_fences(quotes).select("product", "lower_fence", "upper_fence"), "product")
     side = F.when(_price() < F.col("lower_fence"), "low").when(_price() > F.col("upper_fence"), "high")
     return joined.withColumn("side", side).filter(F.col("side").isNotNull()) \
         .select("quote_id", "product", "region", "ref_date", "price", "side")
@@ -70,19 +69,11 @@ def approx_iqr_fences(quotes: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def box_stats(df: DataFrame, keys: list[str]) -> DataFrame:
     """Box-plot figures per group: quartiles, whiskers at the furthest prices inside the fences, fliers."""
-    q = _quartiles(df, keys).select(
-        *keys, "n_quotes", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"))
-    q = q.withColumn("_lf", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
-        .withColumn("_uf", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
-    q = bounded_small_side(q)
-    joined = df.select(*keys, "price").join(q.select(*keys, "_lf", "_uf"), keys)
-    inside = (_price() >= F.col("_lf")) & (_price() <= F.col("_uf"))
-    whiskers = joined.groupBy(*keys).agg(
+    inside = (_price() >= F.col("lower_fence")) & (_price() <= F.col("upper_fence"))
+    return _with_fences(_counted(df, keys)).groupBy(*keys).agg(
+        F.sum("n").alias("n_quotes"), F.first("q1").alias("q1"), F.first(F.col("_q")[1]).alias("median"), F.first("q3").alias("q3"),
         F.min(F.when(inside, _price())).alias("whisker_low"), F.max(F.when(inside, _price())).alias("whisker_high"),
-        F.count_if(~inside).alias("n_fliers"))
-    return q.join(whiskers, keys).select(
-        *keys, "n_quotes", "q1", "median", "q3", "whisker_low", "whisker_high", "n_fliers")
+        F.sum(F.when(inside, 0).otherwise(F.col("n"))).alias("n_fliers"))
 
 
 def box_stats_by_product(quotes: DataFrame) -> DataFrame:

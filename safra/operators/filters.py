@@ -88,16 +88,13 @@ def dashboard_filter(quotes: DataFrame, term: str | None = None, literal: bool =
 
 def filter_domains(quotes: DataFrame) -> DataFrame:
     """Filter choices as (kind, value): distinct products and regions, first and last date."""
-    products = quotes.select(F.lit("product").alias("kind"), F.col("product").alias("value")) \
-        .filter(F.col("value").isNotNull()).distinct()
-    regions = quotes.select(F.lit("region").alias("kind"), F.col("region").alias("value")) \
-        .filter(F.col("value").isNotNull()).distinct()
-    bounds = quotes.agg(F.min("ref_date").alias("lo"), F.max("ref_date").alias("hi"))
-    dates = bounds.select(F.explode(F.array(
-        F.struct(F.lit("first_date").alias("kind"), F.date_format("lo", "yyyy-MM-dd").alias("value")),
-        F.struct(F.lit("last_date").alias("kind"), F.date_format("hi", "yyyy-MM-dd").alias("value")),
-    )).alias("kv")).select("kv.kind", "kv.value").filter(F.col("value").isNotNull())
-    return products.unionByName(regions).unionByName(dates).orderBy("kind", "value")
+    # One scan: the table is reduced to its distinct pairs, with the dates they span, before anything else.
+    found = quotes.groupBy("product", "region").agg(F.min("ref_date").alias("lo"), F.max("ref_date").alias("hi"))
+    named = [F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("value"), F.lit(None).cast("date").alias("day")) for kind in ("product", "region")]
+    dated = [F.struct(F.lit(kind).alias("kind"), F.lit(None).cast("string").alias("value"), F.col(day).alias("day")) for kind, day in (("first_date", "lo"), ("last_date", "hi"))]
+    choices = found.select(F.inline(F.array(*named, *dated))).groupBy("kind", "value").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    day = F.date_format(F.when(F.col("kind") == "first_date", F.col("lo")).otherwise(F.col("hi")), "yyyy-MM-dd")
+    return choices.select("kind", F.coalesce("value", day).alias("value")).where("value is not null").orderBy("kind", "value")
 
 
 # Expected results as DuckDB SQL over the quote table, for tests of the filters above

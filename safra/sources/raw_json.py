@@ -84,7 +84,7 @@ def split_records(text: str) -> list[str]:
     """
     at = _SPACE.match(text).end()
     if text[at:at + 1] != "[":
-        return [line for line in text.splitlines() if line.strip()]
+        return [line for line in text.split("\n") if line.strip()]  # JSON texts may hold other line breaks
     records, decode = [], json.JSONDecoder().raw_decode
     at = _SPACE.match(text, at + 1).end()
     while text[at:at + 1] != "]":

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from safra.operators.aggregates import latest_snapshot_rows
 from safra.schemas import SNAPSHOT, SNAPSHOT_COLUMNS
 from safra.sources.csv_format import READ_OPTIONS, WRITE_OPTIONS
 from safra.sources.files import list_dirs, path_exists
@@ -72,5 +73,4 @@ def read_latest_snapshot_dir(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
     """Rows of a stacked snapshot table with the greatest ``snapshot_id``, without the stamp."""
-    latest = snapshots.agg(F.max("snapshot_id").alias("snapshot_id"))
-    return snapshots.join(F.broadcast(latest), "snapshot_id", "left_semi").select(*SNAPSHOT_COLUMNS)
+    return latest_snapshot_rows(snapshots).select(*SNAPSHOT_COLUMNS)

@@ -12,7 +12,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["quotes", "raw_quotes", "fetched_pages", "processed_snapshots", "commodity_dim", "region_dim", "traded_prices"]
+TABLES = ["quotes", "raw_quotes", "fetched_pages", "processed_snapshots", "commodity_dim", "region_dim", "traded_prices", "scanned_quotes"]
 
 
 def data_root() -> Path:

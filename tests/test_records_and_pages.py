@@ -42,11 +42,23 @@ def test_collected_at_needs_date_and_time(spark):
 def test_page_text_depth_and_spans():
     page = page_structure("<table><caption>Preço < 10</caption><tr><th colspan='99999999999'>a<!-- x --> b</th></tr></table>" + "<p>x <a href='u'>l</a>" * 3000)
     assert page["tables"][0]["caption"] == "Preço < 10"
-    assert page["tables"][0]["header_cells"] == [{"text": "ab", "span": 1}]
+    assert page["tables"][0]["header_cells"] == [{"text": "ab", "span": 1000}]
     assert len(page["anchors"]) == 3000
     assert page_structure("<div>" * 5000 + "<a href='u'>deep</a>")["anchors"] == [{"href": "u", "text": "deep"}]
 
 
+def test_an_unclosed_link_ends_at_the_next():
+    page = page_structure('<a href="/n.html">Noticias <a href="/y.html">soja</a> mais<![if x]><a href="/z.html">milho</a>')
+    assert page["anchors"] == [{"href": "/n.html", "text": "Noticias"}, {"href": "/y.html", "text": "soja"}, {"href": "/z.html", "text": "milho"}]
+
+
+def test_records_keep_unusual_line_breaks(spark, folder):
+    texts = [f"SERRA{c}AZULINA - MT" for c in "\x85\u2028\u2029\x0b\x0c\x1c"]  # made up; JSON allows these inside a text or escapes them
+    spark.createDataFrame([(t,) for t in texts], "regiao string").coalesce(1).write.json(f"{folder}/product=soja/run_id=1")
+    landed = raw_json.read_landed_records(spark, folder).collect()
+    assert sorted(r.regiao for r in landed) == sorted(texts)
+
+
 def test_a_price_on_an_edge_belongs_to_the_upper_bin(spark):
     quotes = spark.createDataFrame(quote_rows([("soja", "A - MT", "2024-01-01", p) for p in ("1.00", "1.10", "1.20", "4.00")]), QUOTE_DDL)
     got = {r["bin"]: r for r in distribution.price_histogram(quotes).collect()}
