@@ -502,7 +502,7 @@ def dashboard_views(spark, base_dir, term=SEARCH_TERM, products=tuple(MEMBER_PRO
     from safra.session import new_run_dir
     chosen = {"term": term, "products": products, "regions": regions, "date_from": date_from, "date_to": date_to}
     table = dashboard_table(spark, base_dir, **chosen)
-    return run(_q(spark, base_dir), new_run_dir(spark, "dashboard_views"), **chosen, more={"dashboard_table": table})
+    return run(_q(spark, base_dir), new_run_dir(spark, "dashboard_views"), **chosen, more={"dashboard_table": table}, summary=aggregates.price_summary(_snaps(spark, base_dir)))
 
 
 def dashboard_table(spark, base_dir, term=SEARCH_TERM, products=tuple(MEMBER_PRODUCTS), regions=tuple(MEMBER_REGIONS), date_from=PERIOD[0], date_to=PERIOD[1]):
@@ -604,3 +604,23 @@ def period_price_quantiles(spark, base_dir, periods=tuple(QUANTILE_PERIODS)):
 
 def dashboard_totals(spark, base_dir):
     return aggregates.dashboard_totals(_q(spark, base_dir))
+
+
+# ---- reports without quotes, landed files -------------------------------------------------------
+
+def dashboard_from_summary(spark, base_dir):
+    from safra.plans.reporting import dashboard_from_summary as run
+    return run(aggregates.price_summary(_snaps(spark, base_dir)))
+
+
+def trade_report(spark, base_dir):
+    from safra.plans.reporting import trade_report as run
+    from safra.session import new_run_dir
+    return run(tables.read_table(spark, base_dir, "traded_prices"), tables.commodity_dim(spark, base_dir), new_run_dir(spark, "trade_report"))
+
+
+def curate_landed_files(spark, base_dir, snapshot_id: str = RUN_STAMP):
+    """Here ``base_dir`` is the folder of landed JSON files itself, not a folder of tables."""
+    from safra.plans.curation import curate_landed_files as run
+    from safra.session import new_run_dir
+    return run(spark, base_dir, new_run_dir(spark, "curate_landed_files"), snapshot_id)

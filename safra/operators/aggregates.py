@@ -66,6 +66,12 @@ def product_sigma(quotes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_quotes"), F.avg(p).alias("mean_price"), F.stddev_samp(p).alias("sd_price"))
 
 
+def sample_deviation(n, total, squares):
+    """Sample deviation from exact whole-number sums, subtracted before anything is rounded; null for a single value."""
+    n = n.cast("decimal(20,0)")
+    return F.when(n > 1, F.sqrt((n * squares - total * total).cast("double") / n.cast("double") / (n - 1).cast("double")))
+
+
 def describe_prices(quotes: DataFrame) -> DataFrame:
     """Count, mean, median, sample deviation, min and max of positive prices per product.
 
@@ -75,11 +81,10 @@ def describe_prices(quotes: DataFrame) -> DataFrame:
     c = (F.col("price") * 100).cast("decimal(20,0)")
     counted = positive_prices(quotes).groupBy("product", "price").agg(F.count(F.lit(1)).alias("n"))
     total = counted.groupBy("product").agg(
-        F.sum("n").alias("n_quotes"), F.sum(c * n).cast("double").alias("s1"), F.sum((c * c).cast("decimal(38,0)") * n).cast("double").alias("s2"),
+        F.sum("n").alias("n_quotes"), F.sum(c * n).alias("s1"), F.sum((c * c).cast("decimal(38,0)") * n).alias("s2"),
         F.percentile(p, 0.5, n).alias("median_price"), F.min(p).alias("min_price"), F.max(p).alias("max_price"))
-    variance = (F.col("s2") - F.col("s1") * F.col("s1") / F.col("n_quotes")) / (F.col("n_quotes") - 1)
-    return total.select("product", "n_quotes", (F.col("s1") / F.col("n_quotes") / 100).alias("mean_price"), "median_price",
-                        F.when(F.col("n_quotes") > 1, F.sqrt(F.greatest(variance, F.lit(0.0))) / 100).alias("sd_price"), "min_price", "max_price")
+    return total.select("product", "n_quotes", (F.col("s1").cast("double") / F.col("n_quotes") / 100).alias("mean_price"), "median_price",
+                        (sample_deviation(F.col("n_quotes"), F.col("s1"), F.col("s2")) / 100).alias("sd_price"), "min_price", "max_price")
 
 
 def latest_snapshot_rows(snapshots: DataFrame) -> DataFrame:

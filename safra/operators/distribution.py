@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from safra.operators.aggregates import sample_deviation
 from safra.operators.filters import positive_prices
 from safra.operators.joins import bounded_small_side, join_small
 from safra.session import checkpoint_root
@@ -42,6 +43,18 @@ def iqr_fences(quotes: DataFrame) -> DataFrame:
         *(F.first(c).alias(c) for c in ("q1", "q3", "lower_fence", "upper_fence")), F.sum(F.when(outside, F.col("n")).otherwise(0)).alias("n_outliers"))
 
 
+def trade_statistics(trades: DataFrame) -> DataFrame:
+    """Per product id of trades with a positive price: count, mean, median, sample deviation, least and greatest price, and prices outside the 1.5 IQR fences."""
+    cents, n = (F.col("price") * 100).cast("decimal(20,0)"), F.col("n")
+    outside = (_price() < F.col("lower_fence")) | (_price() > F.col("upper_fence"))
+    total = _with_fences(_counted(positive_prices(trades), ["product_id"])).groupBy("product_id").agg(
+        F.sum("n").alias("n_trades"), F.sum(cents * n).alias("s1"), F.sum((cents * cents).cast("decimal(38,0)") * n).alias("s2"), F.first(F.col("_q")[1]).alias("median_price"),
+        F.min("price").alias("min_price"), F.max("price").alias("max_price"), F.sum(F.when(outside, n).otherwise(0)).alias("n_outliers"),
+        F.first("lower_fence").alias("lower_fence"), F.first("upper_fence").alias("upper_fence"))
+    return total.select("product_id", "n_trades", (F.col("s1").cast("double") / F.col("n_trades") / 100).alias("mean_price"), "median_price",
+                        (sample_deviation(F.col("n_trades"), F.col("s1"), F.col("s2")) / 100).alias("sd_price"), "min_price", "max_price", "n_outliers", "lower_fence", "upper_fence")
+
+
 def iqr_outliers(quotes: DataFrame) -> DataFrame:
     """Positive-price quotes strictly outside their product's IQR fences, with the side."""
     base = positive_prices(quotes)

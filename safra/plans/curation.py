@@ -12,12 +12,13 @@ Layout under the output root::
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from safra.operators.aggregates import summarise
 from safra.operators.cleaning import cleaning_audit, clean_quotes, quarantine_raw_records
 from safra.schemas import SUMMARY
 from safra.session import checkpoint_root
+from safra.sources.raw_json import read_landed_json_dir
 from safra.sources.snapshots import read_snapshot, write_snapshot
 from safra.sources.summary_csv import read_summary_csv, write_summary_csv
 
@@ -55,3 +56,11 @@ def raw_to_curated(raw: DataFrame, root: str, snapshot_id: str) -> DataFrame:
     published = read_snapshot(spark, processed_root(root), snapshot_id)
     write_summary_csv(summarise(published), summary_path(root))
     return read_summary_csv(spark, summary_path(root))
+
+
+def curate_landed_files(spark: SparkSession, folder: str, root: str, snapshot_id: str) -> DataFrame:
+    """Curate every ``.json`` file in ``folder``, whoever landed it: arrays of records and files with one record a line.
+
+    Writes and returns what :func:`raw_to_curated` does. A folder without such files writes and returns nothing.
+    """
+    return raw_to_curated(read_landed_json_dir(spark, folder), root, snapshot_id)
