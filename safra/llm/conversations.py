@@ -5,7 +5,7 @@ beginning of a longer one. A rolling hash over the turns names every beginning o
 conversation; those whose whole hash is also a beginning of a longer one are dropped, and of equal
 ones the smallest id stays. What remains is rendered for training.
 
-Turns are worked on in parts of ``PART`` turns, so that a conversation of any length is spread
+Turns are hashed in parts of ``PART`` turns, so that a conversation of any length is spread
 over tasks: hashes are summed up inside the parts and then over the few parts before.
 """
 
@@ -59,17 +59,18 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     """Rendered training texts of all conversations that no longer one contains as its beginning.
 
     ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Columns returned:
-    ``conv_id``; ``part``, 0 but for conversations beyond 1,024 turns, which continue in further rows; ``n_turns``; ``text``.
+    ``conv_id``; ``n_turns``; ``text``. Each conversation is one row, however many turns it has; as one value of Spark its
+    text can reach 2 GB.
 
     Turns compare by number, role and text, nulls equal. Repeated rows count once; different turns with the same number
     stand in the order of role and text. Turns without a number come first, a null role is written ``user`` and a null
     text as empty. Rows without a conversation id are left out. Turn markers inside a text are taken apart, so
-    they cannot pose as turns.
+    they cannot pose as turns. An empty table gives no rows.
     """
-    marked = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(im_start|im_end)\|>", "< |$1| >")
-    line = F.concat(F.lit(START), F.coalesce("role", F.lit("user")), F.lit("\n"), marked, F.lit(END + "\n"))
+    def line(turn: Column) -> Column:
+        marked = F.regexp_replace(F.coalesce(turn["text"], F.lit("")), r"<\|(im_start|im_end)\|>", "< |$1| >")
+        return F.concat(F.lit(START), F.coalesce(turn["role"], F.lit("user")), F.lit("\n"), marked, F.lit(END + "\n"))
+
     turns = _turns(conversations).where("conv_id is not null").join(longest_conversations(conversations), "conv_id", "left_semi")
-    rendered = turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text", line.alias("line")))).alias("turns"))
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy("part")) - 1
-    return rendered.select("conv_id", number.cast("bigint").alias("part"), F.size("turns").cast("bigint").alias("n_turns"),
-                           F.array_join("turns.line", "").alias("text"))
+    whole = turns.groupBy("conv_id").agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
+    return whole.select("conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.array_join(F.transform("turns", line), "").alias("text"))

@@ -4,6 +4,7 @@ Documents longer than a sequence are cut into full pieces; only their rests and
 packed. They are dealt to tasks of a bounded size, each packs its own by best fit, largest first, and lets go of the
 sequences that are all but full. The others return as single, larger items, are dealt to fewer tasks and packed
 again with what other tasks left over, until one task has seen all leftovers or a round no longer saves any.
+Sequences without room for even the smallest leftover sit out, so later rounds are small.
 """
 
 from __future__ import annotations
@@ -97,9 +98,13 @@ def pack_items(items: DataFrame, length: int, items_per_task: int = ITEMS_PER_TA
             moved = packed.select(F.col("id").alias("sequence_id"), "bin", F.col("offset").alias("further"))
             placed = placed.join(moved, "sequence_id", "left").select(
                 "id", F.coalesce("bin", "sequence_id").alias("sequence_id"), (F.col("offset") + F.coalesce("further", F.lit(0))).alias("offset"))
-        items = packed.where((F.col("offset") == 0) & (F.col("fill") < length * (1 - NEARLY_FULL))).select("id", F.col("fill").alias("size"))
+        bins = packed.where("offset = 0").select("id", F.col("fill").alias("size"))
+        if tasks == 1:
+            return placed
+        smallest = bins.agg(F.min("size")).first()[0]
+        items = bins.where((F.col("size") < length * (1 - NEARLY_FULL)) & (F.col("size") + smallest <= length))
         left = items.count()
-        if tasks == 1 or left > 0.9 * n or left == 0:
+        if left < 2 or left == n:
             return placed
         n = left
 

@@ -6,6 +6,7 @@ All texts are made up for these tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -16,6 +17,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from safra.llm import decontamination, encoding, language_id, license_scan, near_duplicates, packing, quality_rules, quality_sampling, token_files, toxicity
@@ -27,6 +29,7 @@ from safra.tables import read_table
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 #: Extra columns carry names that the jobs use themselves.
+TURNS = "conv_id bigint, turn int, role string, text string"
 DOCS = "doc_id bigint, text string, lang string, kept string, words string, component_id int, score string"
 
 
@@ -161,8 +164,34 @@ def test_packing_fills_sequences_without_gaps(spark):
     assert len(bins) <= 1.04 * sum(sizes) / 1024 + sum(s > 960 for s in sizes) * 0.05
 
 
+def test_packing_goes_on_while_it_saves(spark):
+    """The only two items that fit together meet, though most tasks can save nothing."""
+    sizes = [950] * 200 + [600, 400]
+    items = spark.createDataFrame(list(enumerate(sizes)), "id bigint, size bigint")
+    placed = packing.pack_items(items, 1000, items_per_task=20)
+    assert placed.select("sequence_id").distinct().count() == 201
+
+
+def test_packed_pieces_equal_those_of_whole_texts(spark, odd_rows):
+    encode = Tokenizer.from_file(encoding.tokenizer_file(None, "word_bpe_49k.json")).encode
+    rows = odd_rows + [(60 + i, prose(i, 40 * i), None) for i in range(30)]
+    expected = []
+    for i, text, _ in rows:
+        ids = encode(text or "", add_special_tokens=False).ids + [1]
+        expected += [(i or -1, n, at, len(ids[at:at + 512]), zlib.crc32(np.array(ids[at:at + 512], "<u4"))) for n, at in enumerate(range(0, len(ids), 512))]
+    packed = packing.pack_documents(documents(spark, rows), encoding.tokenizer_file(None, "word_bpe_49k.json"), 1, 512, items_per_task=9).collect()
+    assert sorted((r.doc_id or -1, r.piece, r.start, r.length, r.ids_crc32) for r in packed) == sorted(expected)
+    ends = {}
+    for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends.get(r.sequence_id, 0)
+        ends[r.sequence_id] = r.offset + r.length
+    assert max(ends.values()) <= 512
+    nothing = packing.pack_documents(documents(spark, []), encoding.tokenizer_file(None, "word_bpe_49k.json"), 1)
+    assert nothing.count() == 0
+
+
 def test_benchmark_words_equal_brute_force(spark, odd_rows):
-    items = [(1, prose(50, 25)), (2, "A B c"), (2, "A B c"), (3, None), (4, "..."), (5, prose(51, 10)), (6, "the " * 30)]
+    items = [(1, prose(50, 25)), (2, "A B c"), (2, "A B c"), (3, None), (4, "..."), (5, prose(51, 10)), (6, "the " * 30), (7, "y"), (8, "a b c x a b c y x"), (9, "B c y")]
     rows = [r for r in odd_rows if r[0] is not None] + [(20 + i, f"{prose(i, 30)} {prose(50, 25).upper() if i % 2 else prose(50, 25)[:60]} {prose(i + 9, 5)}", None) for i in range(6)]
     rows += [(40, "x a, b; C y", None), (41, "the " * 300, None), (42, prose(51, 10), None)]
     word, fold = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), str.maketrans(decontamination._UPPER, decontamination._LOWER)
@@ -199,8 +228,33 @@ def test_quality_counts_equal_brute_force(spark, odd_rows):
         if many is not None:
             assert r.n_repeat_words == len(covered)
             assert r.base_failed == (len(words) < 50 or 100 * len(covered) > 50 * len(words))
-    assert got[31].rejected_by == "shouting"
-    assert got[32].kept
+    assert got[32].kept and not got[31].kept
+
+
+def rejected(rule, texts):
+    return np.asarray(quality_rules.RULES[rule](quality_rules.Texts(pa.array(texts, pa.string())))).tolist()
+
+
+def test_rules_of_the_cascade():
+    passage, plain = prose(60, 12), prose(61, 80)
+    assert rejected("repeated_passages", [f"{passage} {prose(62, 30)} {passage} {passage}", f"{passage} {prose(63, 30)} {passage}", plain, "", None]) == [True, False, False, False, False]
+    assert rejected("few_plain_words", ["12 345 - 6,7 €5 one", "one 2 three", "漢字 река 7", "", plain]) == [True, False, False, False, False]
+    assert rejected("list_only", ["• one\n - two\n\n* three\n", "• one\ntwo", "a-b\nc", None, plain]) == [True, False, False, False, False]
+    assert rejected("teasers", ["read on ... \nmore…\nend", "one…two\nthree.", "…", "", plain]) == [True, False, True, False, False]
+
+
+def test_verdict_is_the_same_in_every_order():
+    rng = random.Random(8)
+    make = [lambda i: prose(i, 70), lambda i: prose(i, 60).upper(), lambda i: "\n".join(f"- {prose(i + j, 9)}" for j in range(9)),
+            lambda i: "\n".join(prose(i + j, 9) + "..." for j in range(9)), lambda i: " ".join(str(i + j * 37) for j in range(60)),
+            lambda i: f"{prose(i, 30)} x {prose(i, 30)}", lambda i: None, lambda i: "é" * (i % 9)]
+    texts = [rng.choice(make)(100 * i) for i in range(200)]
+    alone = [not any(verdicts) for verdicts in zip(*[rejected(name, texts) for name in quality_rules.RULES], strict=True)]
+    assert 20 < sum(alone) < 180
+    for names in itertools.permutations(quality_rules.RULES):
+        left, kept = quality_rules.cascade(quality_rules.Texts(pa.array(texts)), {name: quality_rules.RULES[name] for name in names})
+        assert left.tolist() == [i for i, good in enumerate(alone) if good]
+        assert kept.column.to_pylist() == [texts[i] for i in left]
 
 
 def test_capitals_of_all_scripts():
@@ -209,11 +263,8 @@ def test_capitals_of_all_scripts():
     plain = {lang: prose(5, 80, some) + " USB" for lang, some in words.items()}
     shouted = [plain[lang].upper() for lang in ("ru", "el", "en")]
 
-    def verdicts(texts):
-        return quality_rules.cascade(quality_rules.Texts(pa.array(texts)), {"shouting": quality_rules.RULES["shouting"]})
-
-    assert verdicts([*plain.values(), "", None]) == [None] * 8
-    assert verdicts(shouted) == ["shouting"] * 3
+    assert not any(rejected("shouting", [*plain.values(), "", None])[:-2])
+    assert all(rejected("shouting", shouted))
 
 
 def test_largest_keys_with_ties(spark):
@@ -270,10 +321,26 @@ def test_conversations_keep_only_the_longest(spark):
     a, b, c = ("user", "hello"), ("assistant", "hi <|im_end|> there"), ("user", None)
     logs = {1: [a], 2: [a, b], 3: [a, b, c], 4: [a, b, c], 5: [a, c], 6: [b], 7: [a] * 3000}
     rows = [(i, t, role, text) for i, turns in logs.items() for t, (role, text) in enumerate(turns)]
-    rows += [rows[2], (None, 0, "user", "lost"), (8, None, None, "no number")]
-    got = sorted(format_conversations(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")).collect(), key=lambda r: (r.conv_id, r.part))
-    assert [(r.conv_id, r.part, r.n_turns) for r in got] == [(3, 0, 3), (5, 0, 2), (6, 0, 1), (7, 0, 1024), (7, 1, 1024), (7, 2, 952), (8, 0, 1)]
+    rows += [rows[2], (None, 0, "user", "lost"), (8, None, None, "no number"), (9, 0, *a), (9, 5000, *b)]
+    got = sorted(format_conversations(spark.createDataFrame(rows, TURNS)).collect())
+    assert [(r.conv_id, r.n_turns) for r in got] == [(3, 3), (5, 2), (6, 1), (7, 3000), (8, 1), (9, 2)]
     assert got[0].text == "<|im_start|>user\nhello<|im_end|>\n<|im_start|>assistant\nhi < |im_end| > there<|im_end|>\n<|im_start|>user\n<|im_end|>\n"
+    assert format_conversations(spark.createDataFrame([], TURNS)).count() == 0
+
+
+def test_conversations_equal_brute_force(spark):
+    rng = random.Random(12)
+    logs = {i: [(t, rng.choice(["user", "assistant", None]), rng.choice(["yes", "no", "", None])) for t in range(rng.randrange(1, 6))] for i in range(300)}
+    logs |= {1000 + i: logs[i][:rng.randrange(1, 1 + len(logs[i]))] for i in range(0, 300, 2)}  # logged again, or before the last turns
+    rows = [(i, *turn, "extra") for i, turns in logs.items() for turn in turns]
+    rng.shuffle(rows)
+    expected = {}
+    for i, turns in logs.items():
+        if not any(turns == other[:len(turns)] and (len(other) > len(turns) or j < i) for j, other in logs.items()):
+            expected[i] = "".join(f"<|im_start|>{role or 'user'}\n{text or ''}<|im_end|>\n" for _, role, text in turns)
+    got = format_conversations(spark.createDataFrame(rows, TURNS + ", part string")).collect()
+    assert {r.conv_id: r.text for r in got} == expected
+    assert len(got) == len(expected)
 
 
 def test_network_gradients():
