@@ -13,6 +13,7 @@ import random
 import re
 import textwrap
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -378,6 +379,24 @@ def test_pipeline(spark, sf001):
     assert packed.groupBy("sequence_id").sum("length").agg({"sum(length)": "max"}).first()[0] <= 4096
 
 
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
+def test_pipeline_stages_on_odd_documents(spark, sf001, odd_rows, name):
+    """Null ids, repeated rows, empty and very long texts, and columns named like those that the stages add."""
+    stage = dict(corpus_pipeline.STAGES)[name]
+    docs = documents(spark, odd_rows)
+    kept = stage(spark, docs, sf001)
+    if name == "packing":
+        assert {r.doc_id for r in kept.select("doc_id").collect()} == {i for i, _, _ in odd_rows}
+    else:
+        assert kept.schema.simpleString() == docs.schema.simpleString()
+        before, after = (Counter(map(tuple, df.collect())) for df in (docs, kept))
+        assert all(n == before[row] for row, n in after.items())  # a document stays with all its rows or goes
+        assert any(row[0] is None for row in after)
+        if name == "near-duplicates":
+            assert {row[0] for row in before} - {row[0] for row in after} == {6}
+    assert stage(spark, docs.limit(0), sf001).count() == 0
+
+
 def test_tokenizer_folder_is_a_setting():
     assert encoding.tokenizer_file("/somewhere", "x.json") == "/somewhere/x.json"
     assert encoding.tokenizer_file(None, "x.json").startswith(os.environ["TOKENIZER_DIR"])
