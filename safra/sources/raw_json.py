@@ -102,13 +102,13 @@ def split_records(text: str) -> list[str]:
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for name, path, text in zip(*batch.columns, strict=True):
+        for name, text in zip(*batch.columns, strict=True):
             records = split_records(text.as_py())
             for first in range(0, len(records), 10_000):
                 part = records[first:first + 10_000]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([name.as_py()] * len(part), pa.string()), pa.array(range(first, first + len(part)), pa.int32()),
-                    pa.array(part, pa.string()), pa.array([path.as_py()] * len(part), pa.string())], names=["file_name", "file_pos", "record", "_path"])
+                    pa.array(part, pa.string())], names=["file_name", "file_pos", "record"])
 
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
@@ -118,8 +118,8 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     without any gives no rows. An executor reads each file as one text, up to Spark's 2 GB for a value, and splits it.
     """
     files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json") \
-        .text(path, wholetext=True).select("_metadata.file_name", "_metadata.file_path", "value")
-    return files.mapInArrow(_split_files, "file_name string, file_pos int, record string, _path string")
+        .text(path, wholetext=True).select("_metadata.file_name", "value")
+    return files.mapInArrow(_split_files, "file_name string, file_pos int, record string")
 
 
 def read_landed_json_dir(spark: SparkSession, path: str) -> DataFrame:
@@ -128,7 +128,7 @@ def read_landed_json_dir(spark: SparkSession, path: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], "file_name string, file_pos int, record string")
     try:
-        return read_landed_files(spark, path).drop("_path")
+        return read_landed_files(spark, path)
     except Exception as exc:  # an existing folder with no .json file
         if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], "file_name string, file_pos int, record string")
@@ -136,13 +136,18 @@ def read_landed_json_dir(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_landed_records(spark: SparkSession, path: str) -> DataFrame:
-    """Records landed by the scraper, read back with the product and run of their data set."""
+    """Records landed by the scraper, read back with the product and run of their data set.
+
+    The scraper writes a record a line, so Spark splits files of any size between tasks.
+    """
     from safra.sources.files import path_exists
     cols = ("product string, run_id string, produto string, regiao string, data_referencia string, "
             "preco double, unidade string, data_coleta string")
     if not path_exists(spark, path):
         return spark.createDataFrame([], cols)
-    landed = parse_records(read_landed_files(spark, path)).filter("is_object")
+    # Only a line feed ends a record; other line breaks may stand inside its texts.
+    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").text(path, lineSep="\n")
+    landed = parse_records(lines.select(F.col("value").alias("record"), F.col("_metadata.file_path").alias("_path"))).filter("is_object")
     return landed.select(
         F.regexp_extract("_path", r"/product=([^/]+)/", 1).alias("product"),
         F.regexp_extract("_path", r"/run_id=([^/]+)/", 1).alias("run_id"),
