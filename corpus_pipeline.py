@@ -2,7 +2,11 @@
 
 ``STAGES`` lists the steps in order. Each takes the session, the documents that the step before kept, and the folder of
 tables. All but the last return documents with their columns unchanged, and ``run`` writes every result before the next
-step reads it. Documents without an id are never rejected.
+step reads it.
+
+Every stage takes any documents. Those without an id are never rejected, and rows that share an id stay or go together.
+Null and empty texts count as texts without words. Long texts are judged whole. An empty table gives an empty one, and further columns pass
+through whatever their names.
 """
 
 from __future__ import annotations
