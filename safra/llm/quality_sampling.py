@@ -64,9 +64,9 @@ def importance_sample(docs: DataFrame, labels: DataFrame, k: int | None = None,
     """One row per document: ``doc_id``, ``log_weight``, ``key`` (weight plus Gumbel noise) and ``kept``, true for the ``k`` largest keys.
 
     Without ``k``, as many documents are kept as weigh more than the cut that best parts good from bad ones among
-    the labelled sample (about ``labelled_per_class`` of each label). If no document is labelled bad, all are kept.
+    the labelled sample (about ``labelled_per_class`` of each label). If that sample lacks good or bad ones, all are kept.
 
-    Null and empty texts have weight 0 and take part like others. Null labels and labels without a document are
+    Long texts are weighed whole. Null and empty texts have weight 0 and take part like others. Null labels and labels without a document are
     ignored; a document with several labels counts as good if one of them is 1. Rows with a null id get null noise
     and are not kept. Repeated rows share noise and fate. Other columns are ignored.
     """
