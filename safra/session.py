@@ -27,6 +27,7 @@ def build_session(app_name: str = "safra", master: str | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")  # once nothing refers to them
     )
     return builder.getOrCreate()
 
