@@ -27,7 +27,7 @@ from safra.llm.license_texts import fields, names, templates
 
 #: Every wording has one of these; blocks without them are not compressed.
 CUES = (r"licen[cs]e|redistribut|permission|public domain|\b(?:cc0|cc[ -]by|[al]?gpl)"
-        r"|\bunder\s+(?:the\s+)?(?:mit|isc|bsd|apache|mpl|mozilla|epl|eclipse|bsl|boost)\b")
+        r"|\bunder\s+(?:the\s+)?(?:mit|isc|bsd|apache|mpl|mozilla|epl|eclipse|bsl|boost|0bsd|zlib|wtfpl|eupl|ofl|artistic)\b")
 #: Characters kept on either side of a cue; longer wordings have several cues.
 AROUND = 640
 #: Characters searched at once; the next stretch begins half as far on, so every wording lies whole in one of them.
@@ -40,10 +40,12 @@ _WORD = re.compile(r"\w+(?:\.\d+)*")
 #: Words that may be missing or differ without changing which licence is meant.
 _COMMON = frozenset("a all an and any are as at be by for from in is it its of on or program released software that the these this to under version with work "
                     "licence license licensed".split())
-#: Words that make another licence of a name they stand in.
-_OTHER = frozenset("affero clear lesser library nc nd noncommercial noderivatives sa sharealike".split())
+#: Words that make another licence of a name they stand in, or deny the notice.
+_OTHER = frozenset("affero clear lesser library nc nd never noncommercial noderivatives not sa sharealike".split())
 #: An identifier that goes on after its last word is another one, unless only later versions are allowed or ruled out.
 _GOES_ON = re.compile(r"(?!-only\b|-or-later\b|-licen[cs]ed?\b)[-.]\w")
+#: Before a notice, this turns it into its opposite.
+_DENIED = re.compile(r"(?:\bnot|\bnever|\bnor|n['’]t)\s+(?!only\b)(?:\w+\s+)?\Z", re.IGNORECASE)
 #: A field's name and its value; a heading may take the place of the name if the value fills the next line.
 _FIELD = re.compile(r"(?:SPDX-License-Identifier|licen[cs]e)(?:[^\w\n:=]*[:=]|[^\w:=]*\n\W*(?=[^\n]*\Z))", re.IGNORECASE)
 _BEFORE_NAME = re.compile(r"\W*(?:the\W+)?(?:gnu\W+)?", re.IGNORECASE)
@@ -151,6 +153,8 @@ def counts(wording: Wording, text: str, start: int, end: int, after: int | None)
     """
     if len(wording.words) < 25 and _GOES_ON.match(text, end):
         return False
+    if len(wording.words) < 25 and _DENIED.search(text, max(0, start - 40), start):
+        return False
     if wording.kind == "field":
         line_end = text.find("\n", end)
         value = _FIELD.match(text[start:end])

@@ -42,8 +42,20 @@ NAMES = {
     "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
     "CC0-1.0": ["CC0 1.0", "Creative Commons Zero 1.0 Universal License"],
     "Unlicense": ["Unlicense"],
+    "0BSD": ["Zero-Clause BSD License"],
+    "Zlib": ["zlib License"],
+    "WTFPL": ["WTFPL"],
+    "EUPL-1.2": ["EUPL 1.2", "European Union Public Licence 1.2"],
+    "OFL-1.1": ["SIL Open Font License, Version 1.1"],
+    "Artistic-2.0": ["Artistic License 2.0"],
 }
 
+#: The kinds of Creative Commons licences and how their names go on after "Creative Commons Attribution".
+_CREATIVE_COMMONS = {"BY": "", "BY-SA": "-ShareAlike", "BY-ND": "-NoDerivatives", "BY-NC": "-NonCommercial", "BY-NC-SA": "-NonCommercial-ShareAlike",
+                     "BY-NC-ND": "-NonCommercial-NoDerivatives"}
+NAMES |= {f"CC-{kind}-{version}": [f"CC {kind} {version}", f"Creative Commons Attribution{more} {version} License"]
+          for version in ("2.0", "2.5", "3.0") for kind, more in _CREATIVE_COMMONS.items()}
+
 #: Shorter names, besides the identifiers themselves.
 SHORT_NAMES = {
     "Apache-2.0": ["Apache License 2.0", "Apache 2"],
@@ -96,6 +108,7 @@ def fields() -> list[tuple[str, str]]:
 
 
 def templates() -> list[tuple[str, str]]:
-    """(SPDX identifier, wording) of every notice and permission text."""
+    """(SPDX identifier, wording) of every notice, link to a licence and permission text."""
     notices = [(spdx, f"{opening} {name}.") for spdx, name in names() for opening in OPENINGS]
-    return notices + list(PERMISSIONS.items())
+    links = [(f"CC-{kind}-{version}", f"creativecommons.org/licenses/{kind.lower()}/{version}") for version in ("2.0", "2.5", "3.0", "4.0") for kind in _CREATIVE_COMMONS]
+    return notices + links + list(PERMISSIONS.items())

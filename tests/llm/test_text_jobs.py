@@ -310,7 +310,7 @@ def test_every_licence_of_a_block_is_found():
     ("Released under MIT.", ["MIT"]),
     ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
     ("SPDX-License-Identifier: MIT-0", []),
-    ("License: CC BY-SA 3.0", []),
+    ("License: CC BY-SA 3.0", ["CC-BY-SA-3.0"]), ("License: CC BY-SA 3.7", []),
     ("He has a license. MIT students need none, and the MIT License is one of many that people discuss.", []),
 ])
 def test_short_notices(text, licenses):
@@ -318,6 +318,15 @@ def test_short_notices(text, licenses):
     assert [x["license"] for x in license_scan.scan_text(f"{prose(1, 300)}\n{text}\n{prose(2, 300)}")] == licenses
 
 
+@pytest.mark.parametrize(("text", "licenses"), [
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", ["CC-BY-SA-3.0"]),
+    ("Terms: https://creativecommons.org/licenses/by-nc/2.5/ apply.", ["CC-BY-NC-2.5"]), ("Released under the zlib license", ["Zlib"]),
+    ("SPDX-License-Identifier: 0BSD", ["0BSD"]), ("License: WTFPL", ["WTFPL"]), ("Licensed under the EUPL 1.2", ["EUPL-1.2"]),
+    ("This code is not licensed under the MIT License.", []), ("It isn't released under the MIT License.", []), ("It was never distributed under GPLv3.", [])])
+def test_more_licences_and_denials(text, licenses):
+    assert [x["license"] for x in license_scan.scan_text(text)] == licenses
+
+
 def test_conversations_keep_only_the_longest(spark):
     a, b, c = ("user", "hello"), ("assistant", "hi <|im_end|> there"), ("user", None)
     logs = {1: [a], 2: [a, b], 3: [a, b, c], 4: [a, b, c], 5: [a, c], 6: [b], 7: [a] * 3000}
