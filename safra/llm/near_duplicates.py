@@ -13,9 +13,10 @@ gives a few pairs per member. Pairs that the sketches call similar are confirmed
 sets, and the confirmed links make groups. Members of a bucket that are then still in different groups
 meet further pivots, until a pass finds no new link.
 
-Pages of one template can all be nearly similar enough, so that most of their buckets hold the whole
-template and few pivots meet the pairs that are. Members of such buckets are banded again without the
-shingles of another member, which leaves what sets them apart; pairs then meet by what only they share.
+Pivots only make this fast, for pages of one template can fill most of their buckets without being similar
+enough, and then a pivot seldom meets the pairs that are. The members of buckets that still hold several groups
+are therefore matched exactly at the end: with the shingles of each text in one common order, rare ones first, two
+texts that are similar enough have one in common among the first few, whatever else they share.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ BANDS = BINS // BAND_ROWS
 PROMISING = 0.55
 #: Members drawn from each bucket that still holds several groups, in every pass after the first.
 LATER_PIVOTS = 2
+#: The order of shingles follows counts in so many slots (a power of two); texts that share a slot only make it less sharp.
+SLOT_BITS = 18
 _U = np.uint64
 _ROUND_SEEDS = mix(np.arange(1, 2 * BINS + 1, dtype=_U) * _U(0xD1342543DE82EF95))
 _LOW = _U((1 << 56) - 1)
@@ -115,17 +118,44 @@ def _confirmed(threshold: int):
     return confirm
 
 
-def _rest_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys of single places for the shingles of the first text that the second lacks; they share few, so longer bands would miss them."""
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> _U(64 - SLOT_BITS)).astype(np.intp)
+
+
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
     for batch in batches:
-        for at in range(0, batch.num_rows, 256):
-            part = batch.slice(at, 256)
-            rests = [np.setdiff1d(x, y, assume_unique=True) for x, y in
-                     zip(shingle_sets(part.column(2), SHINGLE_WORDS), shingle_sets(part.column(3), SHINGLE_WORDS), strict=True)]
-            some = [i for i, rest in enumerate(rests) if len(rest)]
-            if some:
-                keys = band_keys(np.stack([sketch(rests[i]) for i in some]), 1).view(np.int64)
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(some)), pa.array(list(keys), pa.list_(pa.int64()))], names=["class_id", "bands"])
+        for found in shingle_sets(batch.column(1), SHINGLE_WORDS):
+            np.add.at(counts, _slots(found), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(counts[used])], names=["slot", "n"])
+
+
+def _first_shingles(counts: np.ndarray, threshold: int):
+    """The rarest shingles of each text, as many as needed to meet every text that is similar enough.
+
+    Texts of sizes m <= n with that similarity share at least ``threshold`` percent of n shingles, and 2t / (1 + t) of m. So one shingle
+    that both have is among the first n - tn + 1 of the larger text and among the first m - 2tm / (1 + t) + 1 of the smaller one.
+    """
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                ids, sizes, places, shingles, small = [], [], [], [], []
+                for doc, found in zip(part.column(0).to_pylist(), shingle_sets(part.column(1), SHINGLE_WORDS), strict=True):
+                    n = len(found)
+                    as_larger, as_smaller = n - (threshold * n - 1) // 100, n - (2 * threshold * n - 1) // (100 + threshold)
+                    if n:
+                        chosen = found[np.lexsort((found, counts[_slots(found)]))[:as_larger]]
+                        ids.append(np.full(len(chosen), doc, np.int64))
+                        sizes.append(np.full(len(chosen), n, np.int64))
+                        places.append(np.arange(len(chosen)))
+                        shingles.append(chosen.view(np.int64))
+                        small.append(np.arange(len(chosen)) < as_smaller)
+                if ids:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (ids, sizes, places, shingles, small)],
+                                                     names=["class_id", "size", "place", "shingle", "small"])
+    return first
 
 
 def _drawn(i: int) -> Column:
@@ -187,19 +217,20 @@ def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
     return _both_sides(pairs, components, "component").where("component_a != component_b").select("a", "b")
 
 
-def keys_without_common(keys: DataFrame, draw: int, texts: DataFrame) -> DataFrame:
-    """New keys (class_id, n_shingles, band) for the members of buckets that hold several components.
-
-    Each member leaves out the shingles of one other, which ``draw`` picks from the largest of its buckets.
-    """
-    buckets = keys.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), _drawn(draw).alias("p")) \
-        .where("low != high and n > 2").select("band", "n", F.col("p.class_id").alias("other"))
-    pairs = keys.join(buckets, "band").groupBy(F.col("class_id").alias("a")).agg(F.max(F.struct("n", "band", "other")).alias("most")) \
-        .select("a", F.col("most.other").alias("b")).where("a != b")
-    rests = _both_sides(pairs, texts, "text").mapInArrow(_rest_keys, "class_id bigint, bands array<bigint>")
-    found = stored(rests.select("class_id", F.explode("bands").alias("band")).distinct(), "rest_keys")
-    shared = found.join(found.groupBy("band").count().where("count > 1"), "band", "left_semi")
-    return stored(shared.join(keys.select("class_id", "n_shingles").distinct(), "class_id").select("class_id", "n_shingles", "band"), "shared_rest_keys")
+def pairs_by_rare_shingles(members: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
+    """Every pair (a < b) of ``members`` (class_id, component) that can be similar enough and lies in different components."""
+    texts = stored(texts.join(members.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi"), "crowded_texts")
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    used = texts.mapInArrow(_slot_counts, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts[used["slot"].to_numpy()] = used["n"].to_numpy()
+    first = texts.mapInArrow(_first_shingles(counts, threshold), "class_id bigint, size bigint, place bigint, shingle bigint, small boolean")
+    first = stored(first.join(members, "class_id"), "first_shingles")
+    mixed = first.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    first = first.join(mixed, "shingle", "left_semi")
+    x, y = first.alias("x"), first.where("small").alias("y")
+    return x.join(y, F.expr(f"""x.shingle = y.shingle AND x.component != y.component AND (y.size < x.size OR y.size = x.size AND y.class_id < x.class_id)
+        AND {100 + threshold} * (least(x.size - x.place, y.size - y.place)) >= {threshold} * (x.size + y.size)""")) \
+        .select(F.least("x.class_id", "y.class_id").alias("a"), F.greatest("x.class_id", "y.class_id").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: int = 75) -> DataFrame:
@@ -231,17 +262,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Buckets of two are done; few keys are in larger ones.
     crowded = stored(keys.join(keys.groupBy("band").count().where("count > 2"), "band", "left_semi"), "crowded")
     draws = range(1, 1 + LATER_PIVOTS)
-    for again in (False, True):
-        if again:
-            crowded = keys_without_common(crowded.join(components, "class_id"), draws.start - LATER_PIVOTS, sides)
-        new_buckets = again
-        while True:
-            similar = _similar(candidate_pairs(crowded.join(components, "class_id"), draws, new_buckets), sketches, tested)
-            links = _links(similar, sides, threshold)
-            tested, draws, new_buckets = tested.union(similar), range(draws.stop, draws.stop + LATER_PIVOTS), False
-            if links.isEmpty():
-                break
-            components = _merged(components, links)
+    while True:
+        similar = _similar(candidate_pairs(crowded.join(components, "class_id"), draws, False), sketches, tested)
+        links = _links(similar, sides, threshold)
+        tested, draws = tested.union(similar), range(draws.stop, draws.stop + LATER_PIVOTS)
+        if links.isEmpty():
+            break
+        components = _merged(components, links)
+    placed = crowded.join(components, "class_id")
+    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    members = stored(placed.join(mixed, "band", "left_semi").select("class_id", "component").distinct(), "mixed_members")
+    similar = _similar(pairs_by_rare_shingles(members, sides, threshold), sketches, tested)
+    components = _merged(components, _links(similar, sides, threshold))
     named = classes.select("digest", "class_id").join(components, "class_id").select("digest", "component")
     return signed.select("doc_id", "n_shingles", "digest").join(named, "digest", "left") \
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")) \

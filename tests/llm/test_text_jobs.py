@@ -92,6 +92,27 @@ def test_similar_pairs_among_pages_of_a_template(spark):
     assert got == {i: i - i % 2 if i < 60 else i for i in range(1500)}
 
 
+def test_similar_pairs_that_share_only_what_many_pages_have(spark):
+    rng, pages = random.Random(5), []
+    blocks = [" ".join(f"b{i}w{j}" for j in range(12)) for i in range(60)]
+    for i in range(400):
+        if i % 2 and i < 40:  # the page before, with one block more left out
+            kept = sorted(rng.sample(kept, len(kept) - 1))
+        else:
+            kept = sorted(rng.sample(range(60), 49))
+        pages.append((i, " ".join(f"{blocks[b]} p{i}x{b} p{i}y{b}" if b % 30 == 0 else blocks[b] for b in kept), None))
+    sets = [{tuple(words[a:a + 5]) for a in range(len(words) - 4)} for words in (text.split() for _, text, _ in pages)]
+    group = list(range(400))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 100 * len(a & sets[j]) >= 75 * len(a | sets[j]):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(documents(spark, pages)).collect()}
+    assert 300 < len(set(group)) < 390
+    assert got == dict(enumerate(group))
+
+
 def test_empty_tables_and_null_ids(spark, odd_rows):
     none, labels = documents(spark, []), spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     path = encoding.tokenizer_file(None, "word_bpe_49k.json")
