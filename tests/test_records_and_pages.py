@@ -5,11 +5,12 @@ from __future__ import annotations
 import json
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 
 from conftest import QUOTE_DDL, assert_same_rows, quote_rows, write_table
 from safra import jobs
-from safra.functions.html import page_structure
+from safra.functions.html import page_structure, parse_pages
 from safra.operators import cleaning, distribution, history, market, rankings
 from safra.sources import raw_json
 
@@ -133,3 +134,29 @@ def test_landing_a_run_again_replaces_it(spark, folder):
         write_raw_json(records, f"{folder}/raw", run)
     landed = raw_json.read_landed_records(spark, f"{folder}/raw").collect()
     assert sorted(r["run_id"] for r in landed) == ["r1", "r2"]
+
+
+def test_landed_files_are_split_from_pieces(spark, tmp_path):
+    # Made-up records, some of them damaged on purpose.
+    texts = {
+        "array": '[{"a": {"b": "}]"}},\n 12 , "x, y" ]', "cut": '[{"a": 1}, {"a": 2', "open": "[", "lines": '{"a": {"b": 1}}\n\n{"a": 2}\n', "last": '{"a": 1}\n{"a": 2',
+        "closed": '{"a": 1}\n{"a": 2}', "damaged": '[{"a": 1}, {"a": tru}, {"a": 3}]', "empty": " "}
+    expected = {
+        "array": ['{"a": {"b": "}]"}}', "12", '"x, y"'], "cut": ['{"a": 1}', '{"a": 2'], "open": ["["], "lines": ['{"a": {"b": 1}}', '{"a": 2}'], "last": ['{"a": 1}', '{"a": 2'],
+        "closed": ['{"a": 1}', '{"a": 2}'], "damaged": ['{"a": 1}', '{"a": tru}, {"a": 3}]'], "empty": []}
+    for name, text in texts.items():
+        (tmp_path / f"{name} 1.json").write_text(text)
+        for size in (1, 3, 100):
+            assert list(raw_json.split_records(text[i:i + size] for i in range(0, len(text), size))) == expected[name]
+    many = [f'{{"n": {i}, "t": "é{{}}"}}' for i in range(30_000)]
+    (tmp_path / "many 1.json").write_text(f"[{', '.join(many)}]", encoding="utf-8")
+    got = {}
+    for row in raw_json.read_landed_json_dir(spark, str(tmp_path)).orderBy("file_name", "file_pos").collect():
+        got.setdefault(row.file_name.removesuffix(" 1.json"), []).append(row.record)
+    assert got == {name: records for name, records in (expected | {"many": many}).items() if records}
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    pages = pd.Series(["<a href='u'>x</a>", None] * 200)
+    parts = list(parse_pages.func(iter([pages])))
+    assert max(map(len, parts)) <= 100 and [a and a[0]["text"] for part in parts for a in part["anchors"]] == ["x", None] * 200
