@@ -8,15 +8,14 @@ Jaccard similarity, as evenly as if the places were independent, and a long text
 one round instead of one per place.
 
 Sketches are cut into bands. Texts that agree in a whole band meet in its bucket, where each is
-paired with a few pivots of the bucket rather than with all others, so a group of many thousand copies
+paired with one pivot of the bucket rather than with all others, so a group of many thousand copies
 gives a few pairs per member. Pairs that the sketches call similar are confirmed on the full shingle
-sets, and the confirmed links make groups. Members of a bucket that are then still in different groups
-meet further pivots, until a pass finds no new link.
+sets, and the confirmed links make groups.
 
-Pivots only make this fast, for pages of one template can fill most of their buckets without being similar
-enough, and then a pivot seldom meets the pairs that are. The members of buckets that still hold several groups
-are therefore matched exactly at the end: with the shingles of each text in one common order, rare ones first, two
-texts that are similar enough have one in common among the first few, whatever else they share.
+The pivot joins most copies but not all, for pages of one template can fill most of their buckets without being similar
+enough. The members of buckets that then still hold several groups are therefore matched exactly: with the shingles of
+each text in one common order, rare ones first, two texts that are similar enough have one in common among the first
+few, whatever else they share.
 """
 
 from __future__ import annotations
@@ -39,8 +38,6 @@ BAND_ROWS = 4
 BANDS = BINS // BAND_ROWS
 #: Share of equal places from which a pair is confirmed on full sets; five deviations below 0.75.
 PROMISING = 0.55
-#: Members drawn from each bucket that still holds several groups, in every pass after the first.
-LATER_PIVOTS = 2
 #: The order of shingles follows counts in so many slots (a power of two); texts that share a slot only make it less sharp.
 SLOT_BITS = 18
 _U = np.uint64
@@ -158,29 +155,13 @@ def _first_shingles(counts: np.ndarray, threshold: int):
     return first
 
 
-def _drawn(i: int) -> Column:
-    """The member that draw ``i`` picks from a bucket. Buckets with much the same members get the same one, so pairs recur and count once."""
-    return F.min(F.struct(F.xxhash64("class_id", F.lit(i)).alias("h"), "class_id", "component"))
+def candidate_pairs(keys: DataFrame) -> DataFrame:
+    """Pairs (a < b) of classes to compare: the members of each bucket with its smallest id, for copies usually their common original.
 
-
-def candidate_pairs(keys: DataFrame, draws: range, new_buckets: bool = True) -> DataFrame:
-    """Pairs (a < b) of classes to compare: members of a bucket with its pivots, where their components differ.
-
-    Each number in ``draws`` picks one member of every bucket. Buckets not searched before have two more pivots: the smallest component, which
-    for copies is usually their common original, and the member with the fewest shingles, to which texts that share only what the whole bucket shares
-    are most similar. These stay the same from pass to pass, so later ones only draw. ``keys`` has a row (class_id, n_shingles,
-    component, band) for each class in each bucket.
+    ``keys`` has a row (class_id, band) for each class in each bucket. Buckets of a group have much the same members, so pairs recur and count once.
     """
-    picks = {f"p{i}": _drawn(i) for i in draws}
-    if new_buckets:
-        picks["small"] = F.min(F.struct("n_shingles", "class_id", "component"))
-    buckets = keys.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), *(c.alias(p) for p, c in picks.items())).where("low != high")
-    pivots = [F.struct(f"{p}.class_id", f"{p}.component") for p in picks]
-    if new_buckets:
-        pivots.append(F.struct(F.col("low").alias("class_id"), F.col("low").alias("component")))
-    return keys.join(buckets.select("band", F.array(*pivots).alias("pivots")), "band") \
-        .select("class_id", "component", F.explode("pivots").alias("pivot")).where("component != pivot.component") \
-        .select(F.least("class_id", "pivot.class_id").alias("a"), F.greatest("class_id", "pivot.class_id").alias("b")).distinct()
+    pivots = keys.groupBy("band").agg(F.min("class_id").alias("a"), F.max("class_id").alias("last")).where("a != last").select("band", "a")
+    return keys.join(pivots, "band").where("a != class_id").select("a", F.col("class_id").alias("b")).distinct()
 
 
 def _both_sides(pairs: DataFrame, rows: DataFrame, value: str) -> DataFrame:
@@ -191,7 +172,7 @@ def _both_sides(pairs: DataFrame, rows: DataFrame, value: str) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, sketches: DataFrame, tested: DataFrame | None) -> DataFrame:
-    """The pairs that the sketches call similar and that no earlier pass tested."""
+    """The pairs that the sketches call similar and that were not tested before."""
     similar = _both_sides(pairs, sketches, "sketch").mapInArrow(_promising, "a bigint, b bigint")
     return stored(similar if tested is None else similar.join(tested, ["a", "b"], "left_anti"), "pairs")
 
@@ -249,26 +230,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     signed = stored(texts.mapInArrow(_sign, "doc_id bigint, n_shingles bigint, digest binary, sketch binary, bands array<bigint>"), "signed")
     classes = stored(signed.where("digest is not null and doc_id is not null").groupBy("digest")
-                     .agg(F.min("doc_id").alias("class_id"), F.first("n_shingles").alias("n_shingles"),
-                          F.first("sketch").alias("sketch"), F.first("bands").alias("bands")), "classes")
+                     .agg(F.min("doc_id").alias("class_id"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands")), "classes")
     sides = texts.where("doc_id is not null")
     sketches, components = classes.select("class_id", "sketch"), classes.select("class_id", F.col("class_id").alias("component"))
-    keys = classes.select("class_id", "n_shingles", F.explode("bands").alias("band"))
-    tested = _similar(candidate_pairs(keys.withColumn("component", F.col("class_id")), range(1)), sketches, None)
+    keys = classes.select("class_id", F.explode("bands").alias("band"))
+    tested = _similar(candidate_pairs(keys), sketches, None)
     # A copy is similar to many others of its group. One link joins it, and then few pairs are left whose texts must be compared.
     first = stored(tested.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "first_pairs")
     components = _merged(components, _links(first, sides, threshold))
     components = _merged(components, _links(stored(_apart(tested.join(first, ["a", "b"], "left_anti"), components), "pairs"), sides, threshold))
     # Buckets of two are done; few keys are in larger ones.
     crowded = stored(keys.join(keys.groupBy("band").count().where("count > 2"), "band", "left_semi"), "crowded")
-    draws = range(1, 1 + LATER_PIVOTS)
-    while True:
-        similar = _similar(candidate_pairs(crowded.join(components, "class_id"), draws, False), sketches, tested)
-        links = _links(similar, sides, threshold)
-        tested, draws = tested.union(similar), range(draws.stop, draws.stop + LATER_PIVOTS)
-        if links.isEmpty():
-            break
-        components = _merged(components, links)
     placed = crowded.join(components, "class_id")
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     members = stored(placed.join(mixed, "band", "left_semi").select("class_id", "component").distinct(), "mixed_members")

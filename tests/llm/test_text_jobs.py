@@ -92,6 +92,23 @@ def test_similar_pairs_among_pages_of_a_template(spark):
     assert got == {i: i - i % 2 if i < 60 else i for i in range(1500)}
 
 
+def test_near_copies_meet_few_others(spark, monkeypatch):
+    """A large group of near copies among pages of its template: pairs to compare stay a few per page."""
+    rng, pages, compared, similar = random.Random(3), [], [], near_duplicates._similar
+    for i in range(300):
+        changed = set(rng.sample(range(300), 2 if i % 2 else 14))
+        pages.append((i, " ".join(f"own{i}x{j}" if j in changed else f"t{j}" for j in range(300)), None))
+
+    def counted(pairs, *more):
+        compared.append(pairs.count())
+        return similar(pairs, *more)
+
+    monkeypatch.setattr(near_duplicates, "_similar", counted)
+    got = near_duplicates.near_duplicate_groups(documents(spark, pages)).where("doc_id % 2 = 1").select("component_id").distinct()
+    assert got.count() == 1
+    assert sum(compared) < 8 * len(pages)
+
+
 def test_similar_pairs_that_share_only_what_many_pages_have(spark):
     rng, pages = random.Random(5), []
     blocks = [" ".join(f"b{i}w{j}" for j in range(12)) for i in range(60)]
