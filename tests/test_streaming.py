@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,3 +144,15 @@ def test_prior_flags_with_tiny_chunks(spark, sf001, monkeypatch):
     quotes = spark.read.parquet(f"{sf001}/quotes.parquet")
     got = sorted((r["quote_id"], r["anomaly"], r["prior_n"]) for r in anomaly_flags.prior_flags(quotes).collect())
     assert got == brute_force_flags(quotes.collect())
+
+
+def test_prior_figures_are_computed_once_and_exactly(spark):
+    """The largest prices that the table can hold, made up for this test."""
+    prices = [Decimal("9999999999.99"), Decimal("0.01"), Decimal("9999999999.97"), Decimal("-1.00")]
+    quotes = spark.createDataFrame([(i, "soja", p) for i, p in enumerate(prices)], "quote_id bigint, product string, price decimal(12,2)")
+    flags = anomaly_flags.prior_flags(quotes)
+    assert flags._jdf.queryExecution().optimizedPlan().toString().count("SQRT(") == 1
+    cents = [int(p * 100) for p in prices[:3]]
+    assert [(r.quote_id, r.prior_n, r.prior_mean) for r in flags.collect()] == [(3, 3, sum(cents) / 3 / 100)]
+    totals = anomaly_flags.batch_totals(quotes).first()
+    assert (totals.n, totals.s1, totals.s2) == (3, sum(cents), sum(c * c for c in cents))
