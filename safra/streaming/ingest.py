@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safra.llm.tables import stored
-from safra.operators.cleaning import clean_quotes, quarantine_raw_records
+from safra.operators.cleaning import clean_quotes, priced_records, quarantine_raw_records
 from safra.operators.ids import with_dense_ids
 from safra.operators.warehouse import new_quotes
 from safra.schemas import QUOTE_COLUMNS, RAW_QUOTES
-from safra.sources.raw_json import parse_records
 from safra.streaming import versions as v
 
 QUOTE_SCHEMA = ("quote_id bigint, product string, region string, ref_date date, price decimal(12,2), "
@@ -53,7 +52,7 @@ def _max_id_before(spark: SparkSession, base_quotes: str, root: str, batch_id: i
 
 def ingest_batch(batch: DataFrame, batch_id: int, base_quotes: str, root: str) -> None:
     spark = batch.sparkSession
-    raw = stored(parse_records(batch.select("file_name", "file_pos", "record")), "parsed_records")
+    raw = stored(priced_records(batch.select("file_name", "file_pos", "record")), "priced_records")
     v.write_version(quarantine_raw_records(raw), f"{root}/quarantine", batch_id)
     clean = clean_quotes(raw).filter(F.col("product").isNotNull()).drop("file_name", "file_pos") \
         .checkpoint(eager=True)

@@ -160,3 +160,30 @@ def test_pages_are_parsed_a_few_at_a_time():
     pages = pd.Series(["<a href='u'>x</a>", None] * 200)
     parts = list(parse_pages.func(iter([pages])))
     assert max(map(len, parts)) <= 100 and [a and a[0]["text"] for part in parts for a in part["anchors"]] == ["x", None] * 200
+
+
+def test_stored_prices_serve_every_cleaning_step(spark):
+    from safra.operators import cleaning
+
+    # Made-up records: two equal quotes, a price in text, one without a price, one without a product, text behind an object.
+    records = ['{"produto": "soja", "regiao": " a - MT", "data_referencia": " 1/2/2024 ", "preco": 1.5}', '{"produto": "Soja", "regiao": "A - MT", "data_referencia": "01/02/2024", "preco": "R$ 1,50"}',
+               '{"produto": "soja", "preco": "1.234,56"}', '{"produto": "soja", "preco": "1.2.3", "x": {}}', '{"preco": 2}', '{"produto": "soja", "preco": 3} }']
+    raw = spark.createDataFrame([("f", i, r) for i, r in enumerate(records)], "file_name string, file_pos int, record string")
+    priced = cleaning.priced_records(raw)
+    assert "v" not in priced.columns and cleaning.priced_records(priced) is priced
+    for rows in (raw, priced):
+        assert sorted((r.file_pos, str(r.ref_date), str(r.price)) for r in cleaning.clean_quotes(rows).collect()) == [(0, "2024-02-01", "1.50"), (2, "None", "1234.56"), (4, "None", "2.00")]
+        assert {r.file_pos: r.reason for r in cleaning.quarantine_raw_records(rows).collect()} == {3: "missing_price", 4: "missing_product", 5: "invalid_json"}
+        audit = cleaning.cleaning_audit(rows).filter("file_name = 'f'").first()
+        assert (audit.rows_in, audit.rows_parsed, audit.rows_priced, audit.rows_kept) == (6, 5, 4, 3)
+
+
+def test_region_texts_are_split_once_each(spark):
+    from safra.operators.warehouse import price_fact
+    quotes = spark.range(50).selectExpr("'soja' AS product", "element_at(array('A - MT', 'B - C - GO', 'D', '', NULL), int(id % 5) + 1) AS region", "date'2024-01-01' AS ref_date",
+                                        "CAST(1 AS decimal(12,2)) AS price")
+    products = spark.createDataFrame([(1, "soja")], "product_id int, name string")
+    regions = spark.createDataFrame([(1, "A", "MT"), (2, "B - C", "GO"), (3, "D", None), (4, "D", None)], "region_id int, name string, state string")
+    fact = price_fact(quotes, products, regions, "test", None)
+    assert sorted(r.region_id or 0 for r in fact.collect()) == [0, 1, 2, 3]
+    assert "regexp" not in fact._jdf.queryExecution().optimizedPlan().toString()
