@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from decimal import Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import QUOTE_DDL, assert_same_rows, quote_rows, write_table
 from safra import jobs
-from safra.functions.html import page_structure, parse_pages
-from safra.operators import cleaning, distribution, history, market, rankings
+from safra.functions.html import PAGE_STRUCTURE, PAGES_AT_ONCE, page_structure, parse_pages
+from safra.operators import cleaning, distribution, history, market, pages as page_steps, rankings
 from safra.sources import raw_json
 
 
@@ -162,6 +164,21 @@ def test_pages_are_parsed_a_few_at_a_time():
     assert max(map(len, parts)) <= 100 and [a and a[0]["text"] for part in parts for a in part["anchors"]] == ["x", None] * 200
 
 
+def test_workers_get_few_pages_at_once(spark, monkeypatch):
+    @F.pandas_udf(PAGE_STRUCTURE)
+    def batch_sizes(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for html in batches:
+            yield pd.DataFrame({"anchors": [[{"href": str(len(html)), "text": ""}]] * len(html), "tables": [[]] * len(html)})
+
+    monkeypatch.setattr(page_steps, "parse_pages", batch_sizes)
+    setting = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    pages = spark.range(0, 2000, 1, 4).selectExpr("id AS page_id", "'u' AS url", "'text/html' AS content_type", "CAST('x' AS BINARY) AS body",
+                                                 "TIMESTAMP_NTZ'2024-03-20 08:00:00' AS fetched_at")
+    sizes = [int(row.anchors[0].href) for row in page_steps.page_elements(pages).collect()]
+    assert len(sizes) == 2000 and max(sizes) <= PAGES_AT_ONCE
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == setting
+
+
 def test_stored_prices_serve_every_cleaning_step(spark):
     from safra.operators import cleaning
 
